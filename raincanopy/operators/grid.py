@@ -72,8 +72,8 @@ def build_lattice_cells(spec: DataFrame, num_partitions: int | None = None) -> D
     n = num_partitions or rows.sparkSession.sparkContext.defaultParallelism
     cells = rows.repartition(n, "grid_row").select(
         F.col("grid_row").cast("int").alias("grid_row"),
-        F.explode(F.sequence("col_min", "col_max")).cast("int").alias("grid_col"),
-    )
+        F.explode(F.sequence("col_min", "col_max")).alias("grid_col"),
+    ).withColumn("grid_col", F.col("grid_col").cast("int"))
     km = LATTICE_CELL_M
     x0 = F.lit(LATTICE_ORIGIN_X) + F.col("grid_col") * km
     y0 = F.lit(LATTICE_ORIGIN_Y) - F.col("grid_row") * km

@@ -154,16 +154,14 @@ def lattice_hourly_rain(
             F.max("value").alias("max_rain"),
         )
     )
-    n_cells = cells.agg(F.count("*").alias("_n"))
-    spark = readings.sparkSession
+    n_cells = cells.agg(F.count("*")).scalar()
     slot0 = first_slot(as_of, days)
-    slots = spark.range(n).select(F.col("id").cast("int").alias("k"))
+    slots = wet.sparkSession.range(n).select(F.col("id").cast("int").alias("k"))
     return (
         slots.join(wet, "k", "left")
-        .crossJoin(F.broadcast(n_cells))
         .select(
             F.timestamp_add("HOUR", F.col("k"), ntz(slot0)).alias("slot_time"),
-            (F.coalesce(F.col("_rain"), F.lit(0.0)) / F.col("_n")).alias("mean_rain"),
+            (F.coalesce(F.col("_rain"), F.lit(0.0)) / n_cells).alias("mean_rain"),
             F.coalesce("wet_cells", F.lit(0)).cast("bigint").alias("wet_cells"),
             F.coalesce("max_rain", F.lit(0)).alias("max_rain"),
         )
@@ -205,13 +203,10 @@ def dry_spells(series: DataFrame, cells: DataFrame, as_of: dt.datetime, days: in
         "'bs', IF(acc.cl + 1 > acc.bl, IF(acc.cl = 0, i, acc.cs), acc.bs)), "
         "named_struct('cl', 0, 'cs', -1, 'bl', acc.bl, 'bs', acc.bs)))"
     ).format(m=n - 1)
-    joined = cells.select(F.col("id").alias("geom_id")).join(series, "geom_id", "left")
-    scanned = joined.select(
-        "geom_id",
-        F.when(F.col("radolan_days").isNull(), F.struct(F.lit(n).alias("bl"), F.lit(0).alias("bs")))
-        .otherwise(F.expr(step))
-        .alias("_r"),
+    joined = cells.select(F.col("id").alias("geom_id")).join(series, "geom_id", "left").select(
+        "geom_id", F.coalesce(F.col("radolan_days"), F.array_repeat(F.lit(0), n)).alias("radolan_days")
     )
+    scanned = joined.select("geom_id", F.expr(step).alias("_r"))
     return scanned.select(
         "geom_id",
         F.col("_r.bl").cast("int").alias("longest_dry_hours"),

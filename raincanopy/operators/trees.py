@@ -85,16 +85,13 @@ def adoption_flags(trees: DataFrame, adoptions: DataFrame) -> DataFrame:
 def trees_in_extent(trees: DataFrame, extent: DataFrame) -> DataFrame:
     """Trees strictly inside the one-row box ``extent``; edges are out.
 
-    The box is a single row, so broadcasting it is bounded.
+    The box is a scalar subquery, evaluated once and applied as a filter.
     """
-    box = F.broadcast(extent.select(
-        F.col("xmin").alias("_x0"), F.col("ymin").alias("_y0"),
-        F.col("xmax").alias("_x1"), F.col("ymax").alias("_y1"),
-    ))
-    return trees.crossJoin(box).where(
-        (F.col("lng") > F.col("_x0")) & (F.col("lng") < F.col("_x1"))
-        & (F.col("lat") > F.col("_y0")) & (F.col("lat") < F.col("_y1"))
-    ).drop("_x0", "_y0", "_x1", "_y1")
+    box = extent.select(F.struct("xmin", "ymin", "xmax", "ymax")).scalar()
+    return trees.where(
+        (F.col("lng") > box["xmin"]) & (F.col("lng") < box["xmax"])
+        & (F.col("lat") > box["ymin"]) & (F.col("lat") < box["ymax"])
+    )
 
 
 def tree_cell_candidates(
@@ -268,11 +265,11 @@ def district_tree_summary(trees: DataFrame) -> DataFrame:
 
 def tree_register_quality(trees: DataFrame, cells: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Counts of trees failing each data-quality check; checks overlap."""
-    ext = F.broadcast(grid_extent(cells))
-    t = trees.crossJoin(ext)
+    box = grid_extent(cells).select(F.struct("xmin", "ymin", "xmax", "ymax")).scalar()
+    t = trees
     inside = (
-        (F.col("lng") > F.col("xmin")) & (F.col("lng") < F.col("xmax"))
-        & (F.col("lat") > F.col("ymin")) & (F.col("lat") < F.col("ymax"))
+        (F.col("lng") > box["xmin"]) & (F.col("lng") < box["xmax"])
+        & (F.col("lat") > box["ymin"]) & (F.col("lat") < box["ymax"])
     )
     days_sum = F.aggregate("radolan_days", F.lit(0).cast("bigint"), lambda a, x: a + F.coalesce(x, F.lit(0)))
     checks = {

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from raincanopy.config import DEFAULT_AS_OF
 from raincanopy.operators import trees as T
 from raincanopy.operators import waterings as W
-from raincanopy.session import new_run_dir, read_table
+from raincanopy.session import new_run_dir, read_table, run_time
 from raincanopy.sources.sinks import export_layer_csv, write_table
 
 
@@ -23,44 +20,43 @@ def _inputs(spark: SparkSession, data_dir: str):
     )
 
 
-def build_layer(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def build_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer rows without any write step."""
     trees, cells, waterings, adoptions = _inputs(spark, data_dir)
-    return T.tree_water_layer(trees, cells, waterings, adoptions, as_of)
+    return T.tree_water_layer(trees, cells, waterings, adoptions, run_time(spark))
 
 
-def tree_water_layer(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+def tree_water_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: one row per tree inside the radar grid with rain, age,
     watering of the last 30 complete days, total water and adoption, written
     as CSV for the tiling step and read back."""
-    out = out_dir or new_run_dir(spark, "tree_water_layer")
-    return export_layer_csv(build_layer(spark, data_dir, as_of), f"{out}/layer_csv")
+    out = new_run_dir(spark, "tree_water_layer")
+    return export_layer_csv(build_layer(spark, data_dir), f"{out}/layer_csv")
 
 
-def layer_csv_export(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def layer_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer written as standard CSV with a header, read back."""
     out = new_run_dir(spark, "layer_csv_export")
-    return export_layer_csv(build_layer(spark, data_dir, as_of), f"{out}/layer_csv")
+    return export_layer_csv(build_layer(spark, data_dir), f"{out}/layer_csv")
 
 
-def watering_flags_update(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def watering_flags_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the layer, then, only if that succeeded, write the watering table
     with the inclusion flag set for exactly the last 30 complete days."""
     out = new_run_dir(spark, "watering_flags_update")
-    layer = export_layer_csv(build_layer(spark, data_dir, as_of), f"{out}/layer_csv")
-    layer.limit(1).count()
+    export_layer_csv(build_layer(spark, data_dir), f"{out}/layer_csv")
     waterings = read_table(spark, data_dir, "tree_waterings")
-    return write_table(W.flag_included_waterings(waterings, as_of), f"{out}/tree_waterings")
+    return write_table(W.flag_included_waterings(waterings, run_time(spark)), f"{out}/tree_waterings")
 
 
-def _true_water_layer(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
+def _true_water_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     trees, cells, waterings, adoptions = _inputs(spark, data_dir)
-    return T.tree_water_layer(trees, cells, waterings, adoptions, as_of, adoption_fanout=False)
+    return T.tree_water_layer(trees, cells, waterings, adoptions, run_time(spark), adoption_fanout=False)
 
 
-def district_water_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def district_water_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district key: layer trees, watered trees, true litres, mean rain, adopted."""
-    layer = _true_water_layer(spark, data_dir, as_of)
+    layer = _true_water_layer(spark, data_dir)
     return layer.groupBy(T.district_key("district").alias("district")).agg(
         F.count("*").alias("n_trees"),
         F.count(F.when(F.col("watering_sum") > 0, 1)).alias("n_watered"),
@@ -70,13 +66,13 @@ def district_water_report(spark: SparkSession, data_dir: str, as_of: dt.datetime
     )
 
 
-def driest_young_trees(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+def driest_young_trees(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Per district key, the ``k`` young trees (age 0..15) with the least water.
 
     The rank filter lets Spark keep only ``k`` rows per district in each map
     task before the shuffle, so a large district never lands whole in a task.
     """
-    layer = _true_water_layer(spark, data_dir, as_of)
+    layer = _true_water_layer(spark, data_dir)
     young = layer.where(F.col("age").between(0, 15)).select(
         T.district_key("district").alias("district"), "id", "age",
         (F.col("radolan_sum") / 10.0 + F.col("watering_sum")).alias("total_liters"),
@@ -86,8 +82,9 @@ def driest_young_trees(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return ranked.select("district", F.col("rank").cast("int"), "id", "age", "total_liters")
 
 
-def hot_tree_fanout_check(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def hot_tree_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layer trees with two or more adoption rows and watering: true vs layer litres."""
+    as_of = run_time(spark)
     trees, cells, waterings, adoptions = _inputs(spark, data_dir)
     layer = T.tree_water_layer(trees, cells, waterings, adoptions, as_of)
     counts = T.adoption_counts(adoptions).where(F.col("_an") >= 2)

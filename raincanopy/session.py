@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raincanopy.config import DEFAULT_AS_OF
+
 
 def build_session(master: str = "local[*]", app_name: str = "raincanopy", **conf: str) -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution.
@@ -28,30 +31,73 @@ def build_session(master: str = "local[*]", app_name: str = "raincanopy", **conf
     return builder.getOrCreate()
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in a folder of Parquet tables."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Scan one Parquet table ``<data_dir>/<name>.parquet`` (a file or a folder)."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream can watch for table ``name``.
+
+    A table stored as a folder is watched as such; a table stored as one
+    file is matched by a glob that names exactly that file, because a file
+    stream needs a folder or a pattern.
+    """
+    path = table_path(data_dir, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        folder, _, base = path.rpartition("/")
+        return f"{folder}/{{{base}}}"
+    return path
+
+
+def run_time(spark: SparkSession) -> _dt.datetime:
+    """The zoneless run time of a job.
+
+    Taken from the session setting ``raincanopy.asOf`` (``YYYY-MM-DD HH:MM``)
+    when present, else :data:`raincanopy.config.DEFAULT_AS_OF`, the clock at
+    which the stored tables were left.  One explicit time drives every
+    window, slot and retention cut of a run.
+    """
+    value = spark.conf.get("raincanopy.asOf", None)
+    if value:
+        return _dt.datetime.fromisoformat(value)
+    return DEFAULT_AS_OF
+
+
+def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh ``path`` and return a scan of it.
+
+    Used to cut lineage at a durable, shared location: a lost executor then
+    re-reads the written files instead of recomputing the whole plan.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for staged tables and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session without
-    one gets a folder of its own, under the system temporary folder.
+    It is the cluster's ``spark.checkpoint.dir``.  Only a local session
+    without one gets a folder of its own, under the system temporary folder,
+    registered as the session's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="raincanopy-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="raincanopy-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
