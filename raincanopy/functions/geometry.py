@@ -145,3 +145,66 @@ def polygon_area_centroid(ring: Column) -> tuple[Column, Column]:
     cx = F.aggregate(steps, zero, lambda acc, i: acc + term(i, "x"))
     cy = F.aggregate(steps, zero, lambda acc, i: acc + term(i, "y"))
     return x0 + cx / (F.lit(3.0) * a2), y0 + cy / (F.lit(3.0) * a2)
+
+
+# Radar cells are quadrilaterals.  Their four corners are unpacked into plain
+# double columns ``qx0..qx3, qy0..qy3`` so that the point tests below are
+# straight arithmetic, compiled with the rest of the stage, instead of
+# interpreted lambdas over nested arrays.  The formulas are the same as in
+# the ring versions above, edge by edge.
+
+
+def quad_columns(ring: Column) -> list[Column]:
+    """The first four vertices of a closed ring as ``qx0, qy0, .., qx3, qy3``."""
+    cols = []
+    for i in range(4):
+        cols.append(ring[i][0].alias(f"qx{i}"))
+        cols.append(ring[i][1].alias(f"qy{i}"))
+    return cols
+
+
+def _quad_edges():
+    for i in range(4):
+        j = (i + 1) % 4
+        yield F.col(f"qx{i}"), F.col(f"qy{i}"), F.col(f"qx{j}"), F.col(f"qy{j}")
+
+
+def quad_on_boundary(px: Column, py: Column) -> Column:
+    """True when the point lies exactly on one of the four edges."""
+    out = F.lit(False)
+    for ax, ay, bx, by in _quad_edges():
+        on = (
+            ((bx - ax) * (py - ay) - (by - ay) * (px - ax) == 0)
+            & px.between(F.least(ax, bx), F.greatest(ax, bx))
+            & py.between(F.least(ay, by), F.greatest(ay, by))
+        )
+        out = out | on
+    return out
+
+
+def quad_inside(px: Column, py: Column) -> Column:
+    """Even-odd crossing test over the four edges."""
+    crossings = F.lit(0)
+    for ax, ay, bx, by in _quad_edges():
+        straddles = (ay > py) != (by > py)
+        hit = px < (bx - ax) * (py - ay) / (by - ay) + ax
+        crossings = crossings + F.when(straddles & hit, 1).otherwise(0)
+    return crossings % 2 == 1
+
+
+def quad_covers(px: Column, py: Column) -> Column:
+    """Point inside the quadrilateral or on its boundary."""
+    return quad_on_boundary(px, py) | quad_inside(px, py)
+
+
+def quad_boundary_distance(px: Column, py: Column) -> Column:
+    """Planar distance from the point to the nearest of the four edges."""
+    dists = []
+    for ax, ay, bx, by in _quad_edges():
+        dx, dy = bx - ax, by - ay
+        length2 = dx * dx + dy * dy
+        t = F.when(length2 == 0, F.lit(0.0)).otherwise(
+            F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - ax) * dx + (py - ay) * dy) / length2))
+        )
+        dists.append(F.hypot(px - (ax + t * dx), py - (ay + t * dy)))
+    return F.least(*dists)

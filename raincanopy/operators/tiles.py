@@ -60,13 +60,20 @@ def choose_max_zoom(points: DataFrame, share: float = 0.95, top_zoom: int = 22,
     return best.select(F.col("z").cast("int").alias("max_zoom"), F.col("occupied").cast("bigint"))
 
 
-def thin_tiles(tiles: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
+def thin_tiles(tiles: DataFrame, max_features: int = MAX_FEATURES, spread: int = 32) -> DataFrame:
     """Keep, per tile ``(z, x, y)``, the ``max_features`` rows with the smallest
     ``(md5(id), id)``.
 
-    The rank filter is planned as a group limit before the shuffle, so each
-    map task sends at most ``max_features`` rows per tile, and the zoom-0
-    tile holding every point never lands whole in one task.
+    Two rounds keep a crowded tile (zoom 0 holds every point) from landing
+    whole in one task: each tile is first split ``spread`` ways by a hash of
+    the id and capped within each part, then the at most ``spread *
+    max_features`` survivors of a tile are capped together.  The kept rows
+    are the same as a single ranking over the whole tile.
     """
-    w = Window.partitionBy("z", "x", "y").orderBy(F.md5(F.col("id")), F.col("id"))
-    return tiles.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= max_features).drop("_rank")
+    keyed = tiles.withColumn("_h", F.md5(F.col("id"))).withColumn("_part", F.pmod(F.hash("id"), F.lit(spread)))
+    order = [F.col("_h"), F.col("id")]
+    first = Window.partitionBy("z", "x", "y", "_part").orderBy(*order)
+    survivors = keyed.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= max_features)
+    second = Window.partitionBy("z", "x", "y").orderBy(*order)
+    kept = survivors.withColumn("_rank", F.row_number().over(second)).where(F.col("_rank") <= max_features)
+    return kept.drop("_rank", "_h", "_part")

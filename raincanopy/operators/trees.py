@@ -94,26 +94,35 @@ def trees_in_extent(trees: DataFrame, extent: DataFrame) -> DataFrame:
     )
 
 
+def cell_quads(cells: DataFrame) -> DataFrame:
+    """Cells as ``cell_id``, the four corners as plain columns, and the box."""
+    parsed = parse_cells(cells)
+    return parsed.select(
+        F.col("id").alias("cell_id"), *geo.quad_columns(F.col("geom")[0][0]), "xmin", "ymin", "xmax", "ymax"
+    )
+
+
 def tree_cell_candidates(
     trees: DataFrame, cells: DataFrame, tolerance: float = NEARBY_TOLERANCE_DEG
 ) -> DataFrame:
     """Tree and cell pairs within ``tolerance`` degrees, with exact relation.
 
     Returns ``tree_id, cell_id, covered, distance``; ``covered`` is inside or
-    on the boundary, ``distance`` is 0 for covered pairs.
+    on the boundary, ``distance`` is 0 for covered pairs.  Candidates come
+    from a bucket equi-join on padded cell boxes; the exact tests are plain
+    arithmetic on the cell corners.
     """
     pts = trees.select(F.col("id").alias("tree_id"), F.col("lng").alias("_px"), F.col("lat").alias("_py"))
-    polys = parse_cells(cells).select(F.col("id").alias("cell_id"), "geom", "xmin", "ymin", "xmax", "ymax")
-    pairs = point_candidates(pts, polys, "_px", "_py", CELL_BUCKET_DEG, tolerance)
-    covered = geo.covers("geom", "_px", "_py", "tc")
-    rel = pairs.select("tree_id", "cell_id", covered.alias("covered"), "geom", "_px", "_py")
+    pairs = point_candidates(pts, cell_quads(cells), "_px", "_py", CELL_BUCKET_DEG, tolerance)
+    px, py = F.col("_px"), F.col("_py")
+    rel = pairs.select("tree_id", "cell_id", geo.quad_covers(px, py).alias("covered"), *[
+        c for c in pairs.columns if c.startswith("q") or c in ("_px", "_py")
+    ])
     return rel.select(
         "tree_id",
         "cell_id",
         "covered",
-        F.when(F.col("covered"), F.lit(0.0))
-        .otherwise(F.expr(geo.boundary_distance_sql("geom", "_px", "_py", "td")))
-        .alias("distance"),
+        F.when(F.col("covered"), F.lit(0.0)).otherwise(geo.quad_boundary_distance(px, py)).alias("distance"),
     ).where(F.col("distance") <= tolerance)
 
 
