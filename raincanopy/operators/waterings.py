@@ -71,11 +71,16 @@ def watering_quality_check(waterings: DataFrame, trees: DataFrame, as_of: dt.dat
     """All waterings with the first failing rule as ``reason`` (NULL when clean).
 
     Order: unknown_tree, null_amount, nonpositive_amount, excessive_amount, future.
+    Unknown tree ids are found on the distinct ids first; only that small set
+    meets the watering rows, so the hot tree never drives a skewed join.
     """
-    ids = trees.select(F.col("id").alias("_tid"), F.lit(True).alias("_known"))
-    j = waterings.join(ids, F.col("tree_id") == F.col("_tid"), "left")
+    ids = waterings.select("tree_id").distinct()
+    unknown = ids.join(trees.select(F.col("id").alias("tree_id")), "tree_id", "left_anti").withColumn(
+        "_unknown", F.lit(True)
+    )
+    j = waterings.join(unknown, "tree_id", "left")
     reason = (
-        F.when(F.col("_known").isNull(), "unknown_tree")
+        F.when(F.col("_unknown") | F.col("tree_id").isNull(), "unknown_tree")
         .when(F.col("amount").isNull(), "null_amount")
         .when(F.col("amount") <= 0, "nonpositive_amount")
         .when(F.col("amount") > 1000, "excessive_amount")
@@ -97,34 +102,46 @@ def user_watering_activity(waterings: DataFrame, as_of: dt.datetime) -> DataFram
     )
 
 
-def _district_waterings(waterings: DataFrame, trees: DataFrame, as_of: dt.datetime) -> DataFrame:
-    w = waterings.where(
+def _valid_waterings(waterings: DataFrame, as_of: dt.datetime) -> DataFrame:
+    return waterings.where(
         (F.col("timestamp") < ntz(_midnight(as_of))) & F.col("amount").isNotNull() & (F.col("amount") > 0)
-    ).select("tree_id", "uuid", "amount", "timestamp")
-    t = trees.select(F.col("id").alias("tree_id"), district_key("bezirk").alias("district"))
-    return w.join(t, "tree_id", "inner")
+    )
+
+
+def _tree_districts(trees: DataFrame) -> DataFrame:
+    return trees.select(F.col("id").alias("tree_id"), district_key("bezirk").alias("district"))
 
 
 def watering_daily_by_district(waterings: DataFrame, trees: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Litres, waterings and distinct trees per district key and day.
 
-    Waterings are joined to their tree on narrow rows; the hot tree's rows
-    stay spread over map tasks until the partial aggregation.
+    Waterings are first reduced to one row per (tree, day), so the tree that
+    holds a tenth of all rows meets the tree table as a few hundred rows; a
+    (tree, day) row then stands for exactly one distinct tree.
     """
-    j = _district_waterings(waterings, trees, as_of)
-    return j.groupBy("district", F.to_date("timestamp").alias("day")).agg(
-        F.sum("amount").alias("liters"),
-        F.count("*").alias("n_waterings"),
-        F.count_distinct("tree_id").alias("n_trees"),
+    per_tree_day = _valid_waterings(waterings, as_of).groupBy("tree_id", F.to_date("timestamp").alias("day")).agg(
+        F.sum("amount").alias("_l"), F.count("*").alias("_n")
+    )
+    j = per_tree_day.join(_tree_districts(trees), "tree_id", "inner")
+    return j.groupBy("district", "day").agg(
+        F.sum("_l").alias("liters"),
+        F.sum("_n").cast("bigint").alias("n_waterings"),
+        F.count("*").cast("bigint").alias("n_trees"),
     )
 
 
 def approx_distinct_waterers(waterings: DataFrame, trees: DataFrame, as_of: dt.datetime, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users (HyperLogLog++) per district key and month."""
-    j = _district_waterings(waterings, trees, as_of)
-    return j.groupBy("district", F.trunc(F.to_date("timestamp"), "month").alias("month")).agg(
+    """Approximate distinct users (HyperLogLog++) per district key and month.
+
+    Waterings are reduced to (tree, month, user) rows with their count before
+    the join; the sketch then merges per district and month.
+    """
+    month = F.trunc(F.to_date("timestamp"), "month").alias("month")
+    per_tree = _valid_waterings(waterings, as_of).groupBy("tree_id", month, "uuid").agg(F.count("*").alias("_n"))
+    j = per_tree.join(_tree_districts(trees), "tree_id", "inner")
+    return j.groupBy("district", "month").agg(
         F.approx_count_distinct("uuid", rsd).alias("n_users"),
-        F.count("*").alias("n_waterings"),
+        F.sum("_n").cast("bigint").alias("n_waterings"),
     )
 
 
