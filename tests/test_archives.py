@@ -181,3 +181,28 @@ def test_archive_fetch_status(spark, data_root):
                 expected.add((tile, day, chosen[(tile, day)][0], "ok"))
     got = {(r.tile, r.day, r.archive_id, r.status) for r in rain.archive_fetch_status(spark, path).collect()}
     assert got == expected
+
+
+def test_ingest_and_refresh_are_repeatable(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    first = {tuple(r) for r in rain.radar_archive_ingest(spark, path).collect()}
+    second = {tuple(r) for r in rain.radar_archive_ingest(spark, path).collect()}
+    assert first == second
+    a = {(r.id, r.radolan_sum, None if r.radolan_days is None else tuple(r.radolan_days))
+         for r in rain.tree_rainfall_refresh(spark, path).collect()}
+    b = {(r.id, r.radolan_sum, None if r.radolan_days is None else tuple(r.radolan_days))
+         for r in rain.tree_rainfall_refresh(spark, path).collect()}
+    assert a == b
+
+
+def test_refresh_equals_ingest_then_update(spark, data_root, scratch):
+    import shutil
+
+    path = f"{data_root}/sf0.01"
+    ingested = rain.radar_archive_ingest(spark, path)
+    for name in ("street_trees", "grid_cells"):
+        shutil.copy(f"{path}/{name}.parquet", f"{scratch}/{name}.parquet")
+    ingested.write.parquet(f"{scratch}/rain_readings.parquet")
+    stepwise = {(r.id, r.radolan_sum) for r in rain.tree_rain_update(spark, scratch).collect()}
+    whole = {(r.id, r.radolan_sum) for r in rain.tree_rainfall_refresh(spark, path).collect()}
+    assert stepwise == whole
