@@ -208,3 +208,25 @@ def quad_boundary_distance(px: Column, py: Column) -> Column:
         )
         dists.append(F.hypot(px - (ax + t * dx), py - (ay + t * dy)))
     return F.least(*dists)
+
+
+def geometry_wkt(geom: Column, decimals: int = 5) -> Column:
+    """WKT text of a nested-array geometry, coordinates rounded to ``decimals``.
+
+    One part gives a POLYGON, several a MULTIPOLYGON.
+    """
+    fmt = f"%.{decimals}f %.{decimals}f"
+
+    def ring_text(ring):
+        return F.concat(
+            F.lit("("),
+            F.array_join(F.transform(ring, lambda v: F.format_string(fmt, F.round(v[0], decimals), F.round(v[1], decimals))), ", "),
+            F.lit(")"),
+        )
+
+    def part_text(part):
+        return F.concat(F.lit("("), F.array_join(F.transform(part, ring_text), ", "), F.lit(")"))
+
+    return F.when(F.size(geom) == 1, F.concat(F.lit("POLYGON "), part_text(geom[0]))).otherwise(
+        F.concat(F.lit("MULTIPOLYGON ("), F.array_join(F.transform(geom, part_text), ", "), F.lit(")"))
+    )

@@ -46,20 +46,21 @@ def read_tar_members(content: bytes) -> list[tuple[str, int, str]]:
 
 
 def _expand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["archive_id", "readable", "error", "member", "size", "text"]
     for pdf in batches:
-        rows = []
         for archive_id, content in zip(pdf["id"], pdf["content"]):
             if content is None:
-                rows.append((archive_id, False, "no content", None, None, None))
-                continue
-            try:
-                members = read_tar_members(bytes(content))
-            except Exception as exc:  # any decoding failure makes the archive unreadable
-                rows.append((archive_id, False, f"{type(exc).__name__}: {exc}", None, None, None))
-                continue
-            rows.append((archive_id, True, None, None, None, None))
-            rows.extend((archive_id, True, None, m, s, t) for m, s, t in members)
-        yield pd.DataFrame(rows, columns=["archive_id", "readable", "error", "member", "size", "text"])
+                rows = [(archive_id, False, "no content", None, None, None)]
+            else:
+                try:
+                    members = read_tar_members(bytes(content))
+                except Exception as exc:  # any decoding failure makes the archive unreadable
+                    rows = [(archive_id, False, f"{type(exc).__name__}: {exc}", None, None, None)]
+                else:
+                    rows = [(archive_id, True, None, None, None, None)]
+                    rows.extend((archive_id, True, None, m, s, t) for m, s, t in members)
+            # One archive per output batch keeps memory bounded by the largest archive.
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:

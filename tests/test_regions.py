@@ -117,3 +117,48 @@ def test_region_cell_values_equal_wet_pixel_on_own_cell(spark, data_root):
     }
     got = {tuple(r) for r in regions.region_cell_values(spark, path).collect()}
     assert got == wet
+
+
+def test_polygon_join_equals_pixel_lookup(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from raincanopy.operators import grid as G
+    from raincanopy.operators.rasters import raster_pixels
+    from raincanopy.plans.rain import readable_members
+
+    path = f"{data_root}/sf0.01"
+    members, _ = readable_members(spark, path, "region_join_check")
+    pixels = raster_pixels(members)
+    regions_df = Rg.rain_regions(pixels, with_rings=True)
+    stereo, _ = Rg.ring_geometry("rings")
+    shaped = regions_df.select("archive_id", "measured_at", "value", stereo.alias("stereo_rings"))
+    cells = spark.read.parquet(f"{path}/grid_cells.parquet")
+    centres = G.cell_centres(cells).select(
+        F.col("id").alias("geom_id"), F.col("centroid_x").alias("lon"), F.col("centroid_y").alias("lat")
+    )
+    by_polygon = {tuple(r) for r in Rg.join_regions_to_cells(shaped, centres).collect()}
+    by_pixel = {tuple(r) for r in regions.region_cell_values(spark, path).collect()}
+    assert by_polygon == by_pixel
+
+
+def test_feature_readers_and_wkt(spark, scratch):
+    import json
+
+    from raincanopy.functions.geometry import geometry_wkt
+    from raincanopy.sources.features import read_feature_collection, read_geojson_lines
+
+    square = [[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [0.0, 0.0]]]
+    feats = [
+        {"type": "Feature", "properties": {"name": "a"}, "geometry": {"type": "Polygon", "coordinates": square}},
+        {"type": "Feature", "properties": {"name": "b"}, "geometry": {"type": "MultiPolygon", "coordinates": [square, square]}},
+    ]
+    with open(f"{scratch}/lines.geojson", "w") as handle:
+        handle.write("\n".join(json.dumps(f) for f in feats))
+    with open(f"{scratch}/all.geojson", "w") as handle:
+        json.dump({"type": "FeatureCollection", "features": feats}, handle)
+    for df in (read_geojson_lines(spark, f"{scratch}/lines.geojson"), read_feature_collection(spark, f"{scratch}/all.geojson")):
+        rows = df.select("properties", geometry_wkt(df["geom"]).alias("wkt"), "xmax").orderBy("properties").collect()
+        assert [json.loads(r.properties)["name"] for r in rows] == ["a", "b"]
+        assert rows[0].wkt == "POLYGON ((0.00000 0.00000, 1.00000 0.00000, 1.00000 1.00000, 0.00000 1.00000, 0.00000 0.00000))"
+        assert rows[1].wkt.startswith("MULTIPOLYGON (((0.00000 0.00000")
+        assert rows[0].xmax == 1.0
