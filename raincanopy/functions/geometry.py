@@ -151,7 +151,8 @@ def polygon_area_centroid(ring: Column) -> tuple[Column, Column]:
 # double columns ``qx0..qx3, qy0..qy3`` so that the point tests below are
 # straight arithmetic, compiled with the rest of the stage, instead of
 # interpreted lambdas over nested arrays.  The formulas are the same as in
-# the ring versions above, edge by edge.
+# the ring versions above, edge by edge; they are built as SQL text so the
+# whole expression crosses into the JVM in one call.
 
 
 def quad_columns(ring: Column) -> list[Column]:
@@ -166,48 +167,48 @@ def quad_columns(ring: Column) -> list[Column]:
 def _quad_edges():
     for i in range(4):
         j = (i + 1) % 4
-        yield F.col(f"qx{i}"), F.col(f"qy{i}"), F.col(f"qx{j}"), F.col(f"qy{j}")
+        yield f"qx{i}", f"qy{i}", f"qx{j}", f"qy{j}"
 
 
-def quad_on_boundary(px: Column, py: Column) -> Column:
-    """True when the point lies exactly on one of the four edges."""
-    out = F.lit(False)
-    for ax, ay, bx, by in _quad_edges():
-        on = (
-            ((bx - ax) * (py - ay) - (by - ay) * (px - ax) == 0)
-            & px.between(F.least(ax, bx), F.greatest(ax, bx))
-            & py.between(F.least(ay, by), F.greatest(ay, by))
-        )
-        out = out | on
-    return out
+def quad_on_boundary_sql(px: str, py: str) -> str:
+    """SQL: true when the point lies exactly on one of the four edges."""
+    terms = [
+        f"(({bx} - {ax}) * ({py} - {ay}) - ({by} - {ay}) * ({px} - {ax}) = 0"
+        f" AND {px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx})"
+        f" AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))"
+        for ax, ay, bx, by in _quad_edges()
+    ]
+    return "(" + " OR ".join(terms) + ")"
+
 
+def quad_inside_sql(px: str, py: str) -> str:
+    """SQL: even-odd crossing test over the four edges."""
+    terms = [
+        f"IF(({ay} > {py}) != ({by} > {py}) AND {px} < ({bx} - {ax}) * ({py} - {ay}) / ({by} - {ay}) + {ax}, 1, 0)"
+        for ax, ay, bx, by in _quad_edges()
+    ]
+    return "((" + " + ".join(terms) + ") % 2 = 1)"
 
-def quad_inside(px: Column, py: Column) -> Column:
-    """Even-odd crossing test over the four edges."""
-    crossings = F.lit(0)
+
+def quad_boundary_distance_sql(px: str, py: str) -> str:
+    """SQL: planar distance from the point to the nearest of the four edges."""
+    dists = []
     for ax, ay, bx, by in _quad_edges():
-        straddles = (ay > py) != (by > py)
-        hit = px < (bx - ax) * (py - ay) / (by - ay) + ax
-        crossings = crossings + F.when(straddles & hit, 1).otherwise(0)
-    return crossings % 2 == 1
+        dx, dy = f"({bx} - {ax})", f"({by} - {ay})"
+        length2 = f"({dx} * {dx} + {dy} * {dy})"
+        t = f"IF({length2} = 0, 0D, greatest(0D, least(1D, (({px} - {ax}) * {dx} + ({py} - {ay}) * {dy}) / {length2})))"
+        dists.append(f"hypot({px} - ({ax} + {t} * {dx}), {py} - ({ay} + {t} * {dy}))")
+    return "least(" + ", ".join(dists) + ")"
 
 
-def quad_covers(px: Column, py: Column) -> Column:
+def quad_covers(px: str, py: str) -> Column:
     """Point inside the quadrilateral or on its boundary."""
-    return quad_on_boundary(px, py) | quad_inside(px, py)
+    return F.expr(f"{quad_on_boundary_sql(px, py)} OR {quad_inside_sql(px, py)}")
 
 
-def quad_boundary_distance(px: Column, py: Column) -> Column:
+def quad_boundary_distance(px: str, py: str) -> Column:
     """Planar distance from the point to the nearest of the four edges."""
-    dists = []
-    for ax, ay, bx, by in _quad_edges():
-        dx, dy = bx - ax, by - ay
-        length2 = dx * dx + dy * dy
-        t = F.when(length2 == 0, F.lit(0.0)).otherwise(
-            F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - ax) * dx + (py - ay) * dy) / length2))
-        )
-        dists.append(F.hypot(px - (ax + t * dx), py - (ay + t * dy)))
-    return F.least(*dists)
+    return F.expr(quad_boundary_distance_sql(px, py))
 
 
 def geometry_wkt(geom: Column, decimals: int = 5) -> Column:

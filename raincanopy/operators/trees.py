@@ -114,15 +114,14 @@ def tree_cell_candidates(
     """
     pts = trees.select(F.col("id").alias("tree_id"), F.col("lng").alias("_px"), F.col("lat").alias("_py"))
     pairs = point_candidates(pts, cell_quads(cells), "_px", "_py", CELL_BUCKET_DEG, tolerance)
-    px, py = F.col("_px"), F.col("_py")
-    rel = pairs.select("tree_id", "cell_id", geo.quad_covers(px, py).alias("covered"), *[
+    rel = pairs.select("tree_id", "cell_id", geo.quad_covers("_px", "_py").alias("covered"), *[
         c for c in pairs.columns if c.startswith("q") or c in ("_px", "_py")
     ])
     return rel.select(
         "tree_id",
         "cell_id",
         "covered",
-        F.when(F.col("covered"), F.lit(0.0)).otherwise(geo.quad_boundary_distance(px, py)).alias("distance"),
+        F.when(F.col("covered"), F.lit(0.0)).otherwise(geo.quad_boundary_distance("_px", "_py")).alias("distance"),
     ).where(F.col("distance") <= tolerance)
 
 

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from raincanopy.config import DEFAULT_AS_OF
+from raincanopy.schemas import TABLE_SCHEMAS
 
 
 def build_session(master: str = "local[*]", app_name: str = "raincanopy", **conf: str) -> SparkSession:
@@ -38,8 +39,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one Parquet table ``<data_dir>/<name>.parquet`` (a file or a folder)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Scan one Parquet table ``<data_dir>/<name>.parquet`` (a file or a folder).
+
+    Known input tables are read with their declared schema.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_path(data_dir: str, name: str) -> str:
@@ -81,7 +88,7 @@ def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_root(spark: SparkSession) -> str:
