@@ -37,8 +37,3 @@ STEREO_MERIDIAN = 10.0
 
 # Web Mercator (EPSG:3857) sphere radius in metres.
 MERCATOR_RADIUS_M = 6378137.0
-
-
-def as_date(as_of: _dt.datetime) -> _dt.date:
-    """Calendar day of a run time."""
-    return as_of.date()

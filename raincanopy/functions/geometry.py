@@ -47,7 +47,7 @@ def bbox_columns(geom: Column) -> dict[str, Column]:
     }
 
 
-def _edges(ring: str, i: str) -> str:
+def _edges(ring: str) -> str:
     return f"IF(size({ring}) < 2, array(), sequence(1, size({ring}) - 1))"
 
 
@@ -68,7 +68,7 @@ def inside_sql(geom: str, px: str, py: str, tag: str = "") -> str:
     """
     p, r, i, a, b = (f"{n}_{tag}" for n in ("p", "r", "i", "a", "b"))
     ring_count = (
-        f"aggregate({_edges(r, i)}, 0, ({a}, {i}) -> {a} + {_crossing(r, i, px, py)})"
+        f"aggregate({_edges(r)}, 0, ({a}, {i}) -> {a} + {_crossing(r, i, px, py)})"
     )
     return f"exists({geom}, {p} -> aggregate({p}, 0, ({b}, {r}) -> {b} + {ring_count}) % 2 = 1)"
 
@@ -83,7 +83,7 @@ def on_boundary_sql(geom: str, px: str, py: str, tag: str = "") -> str:
         f" AND {px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx})"
         f" AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))"
     )
-    return f"exists({geom}, {p} -> exists({p}, {r} -> exists({_edges(r, i)}, {i} -> {on_seg})))"
+    return f"exists({geom}, {p} -> exists({p}, {r} -> exists({_edges(r)}, {i} -> {on_seg})))"
 
 
 def boundary_distance_sql(geom: str, px: str, py: str, tag: str = "") -> str:
@@ -98,7 +98,7 @@ def boundary_distance_sql(geom: str, px: str, py: str, tag: str = "") -> str:
         f"(({px} - {ax}) * {dx} + ({py} - {ay}) * {dy}) / {length2})))"
     )
     dist = f"hypot({px} - ({ax} + {t} * {dx}), {py} - ({ay} + {t} * {dy}))"
-    segs = f"transform({p}, {r} -> transform({_edges(r, i)}, {i} -> {dist}))"
+    segs = f"transform({p}, {r} -> transform({_edges(r)}, {i} -> {dist}))"
     return f"array_min(flatten(flatten(transform({geom}, {p} -> {segs}))))"
 
 
