@@ -176,14 +176,26 @@ def update_tree_rain(
     series: DataFrame,
     tolerance: float = NEARBY_TOLERANCE_DEG,
     refresh_nearby: bool = False,
+    include_dry_cells: bool = False,
 ) -> DataFrame:
     """Next tree table: matched trees take their cell's series and total.
 
-    Only cells with a series take part.  Other trees keep their stored values.
+    Only cells with a series take part, so a tree whose cell had no wet hour
+    in the window keeps its stored values; ``include_dry_cells=True`` gives
+    every cell a series (all zeros when dry) so such trees drop to 0.
+    Other trees keep their stored values.
     All other columns are unchanged; a ``_source`` column tells which rule set
     the rain (``covered``, ``nearby`` or ``kept``).  Tree and cell are resolved
     on narrow rows first; the 720-value arrays are attached last.
     """
+    if include_dry_cells:
+        n = series.select(F.size("radolan_days")).limit(1)
+        zeros = F.array_repeat(F.lit(0), n.scalar())
+        series = cells.select(F.col("id").alias("geom_id")).join(series, "geom_id", "left").select(
+            "geom_id",
+            F.coalesce("radolan_days", zeros).alias("radolan_days"),
+            F.coalesce("radolan_sum", F.lit(0).cast("bigint")).alias("radolan_sum"),
+        )
     live = cells.join(series.select(F.col("geom_id").alias("id")), "id", "left_semi")
     assigned = assign_cells(trees, live, tolerance, refresh_nearby)
     rain = series.select(
