@@ -94,3 +94,42 @@ def test_archive_stream_in_batches_equals_one_batch(spark, data_root, scratch):
     assert batched == whole
     unreadable = spark.read.parquet(f"{scratch}/bad").collect()
     assert len(unreadable) >= 1
+
+
+def test_weather_stream_restart_and_arrival_order(spark, data_root, scratch):
+    from raincanopy.streaming.weather import start_weather_stream, weather_state
+
+    path = f"{data_root}/sf0.01"
+    responses = spark.read.parquet(f"{path}/weather_responses.parquet")
+    stored = spark.read.parquet(f"{path}/weather_days.parquet")
+    ids = [r.id for r in responses.select("id").orderBy(F.desc("fetched_at")).collect()]
+    source = f"{scratch}/responses"
+
+    def add(chunk, stamp):
+        folder = f"{source}/r{stamp:03d}"
+        responses.where(F.col("id").isin(chunk)).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            os.utime(f"{folder}/{name}", (stamp, stamp))
+
+    def run():
+        stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/*")
+        start_weather_stream(stream, f"{scratch}/log", f"{scratch}/cp", AS_OF.date()).awaitTermination()
+
+    # Newest fetches arrive first, so later batches carry older fetches.
+    third = max(1, len(ids) // 3)
+    add(ids[:third], 1)
+    run()
+    add(ids[third:2 * third], 2)
+    add(ids[2 * third:], 3)
+    run()
+    run()
+    cols = ["location_id", "measure_day", "day_finished", "sum_precipitation_mm_per_sqm", "source_dwd_station_ids"]
+    batched = {
+        (r[0], r[1], r[2], round(r[3], 9), tuple(r[4]))
+        for r in weather_state(spark, stored, f"{scratch}/log", AS_OF.date()).select(*cols).collect()
+    }
+    whole = {
+        (r[0], r[1], r[2], round(r[3], 9), tuple(r[4]))
+        for r in streams.weather_stream_upsert(spark, path).select(*cols).collect()
+    }
+    assert batched == whole
