@@ -40,68 +40,35 @@ def duplicate_waterings(waterings: DataFrame, gap_seconds: float = 10.0) -> Data
     """Double submissions: the previous row of the same tree, user and amount
     at most ``gap_seconds`` earlier, in (timestamp, id) order.
 
-    Rows are windowed per (tree, user, amount, hour).  The first row of an
-    hour can only repeat a row of the previous hour, so its predecessor is the
-    last row of that bucket, found by an aggregation and an equi-join.
-    Returns ``id, repeat_of, gap_seconds``.
+    Rows are windowed per (tree, user, amount, hour), so even one account
+    flooding one tree is spread over many tasks.  A row in the last
+    ``gap_seconds`` of its hour is also carried into the next hour's
+    partition, so the first row of an hour still sees a predecessor close
+    enough to matter; one shuffle and one window pass, no join.  Returns
+    ``id, repeat_of, gap_seconds``.
     """
     keys = ["tree_id", "uuid", "amount"]
     base = waterings.where(
         F.col("tree_id").isNotNull() & F.col("uuid").isNotNull() & F.col("amount").isNotNull()
-    ).select("id", *keys, "timestamp", F.date_trunc("hour", "timestamp").alias("_h"))
+    ).select("id", *keys, "timestamp", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("_h"))
+    next_hour = F.timestamp_add("HOUR", F.lit(1), F.col("_h"))
+    tail_start = F.timestamp_add("MICROSECOND", F.lit(-int(gap_seconds * MICROS)), next_hour)
+    carried = base.where(F.col("timestamp") >= tail_start).select(
+        "id", *keys, "timestamp", next_hour.alias("_h"), F.lit(True).alias("_carry")
+    )
+    both = base.withColumn("_carry", F.lit(False)).unionByName(carried)
     w = Window.partitionBy(*keys, "_h").orderBy("timestamp", "id")
-    inner = base.select(
-        "id", *keys, "timestamp", "_h",
+    win = both.select(
+        "id", "timestamp", "_carry",
         F.lag("id").over(w).alias("_pid"),
         F.lag("timestamp").over(w).alias("_pts"),
-    )
-    lasts = base.groupBy(*keys, "_h").agg(F.max_by(F.struct("timestamp", "id"), F.struct("timestamp", "id")).alias("_last"))
-    lasts = lasts.select(*keys, F.timestamp_add("HOUR", F.lit(1), F.col("_h")).alias("_h"), "_last")
-    firsts = inner.where(F.col("_pid").isNull()).drop("_pid", "_pts").join(lasts, keys + ["_h"], "inner").select(
-        "id", "timestamp", F.col("_last.id").alias("_pid"), F.col("_last.timestamp").alias("_pts")
-    )
-    pairs = inner.where(F.col("_pid").isNotNull()).select("id", "timestamp", "_pid", "_pts").unionByName(firsts)
+    ).where(~F.col("_carry") & F.col("_pid").isNotNull())
     gap = F.timestamp_diff("MICROSECOND", F.col("_pts"), F.col("timestamp")) / F.lit(float(MICROS))
-    return pairs.select("id", F.col("_pid").alias("repeat_of"), gap.alias("gap_seconds")).where(
+    return win.select("id", F.col("_pid").alias("repeat_of"), gap.alias("gap_seconds")).where(
         F.col("gap_seconds") <= gap_seconds
     )
 
 
-def watering_quality_check(waterings: DataFrame, trees: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """All waterings with the first failing rule as ``reason`` (NULL when clean).
-
-    Order: unknown_tree, null_amount, nonpositive_amount, excessive_amount, future.
-    Unknown tree ids are found on the distinct ids first; only that small set
-    meets the watering rows, so the hot tree never drives a skewed join.
-    """
-    ids = waterings.select("tree_id").distinct()
-    unknown = ids.join(trees.select(F.col("id").alias("tree_id")), "tree_id", "left_anti").withColumn(
-        "_unknown", F.lit(True)
-    )
-    j = waterings.join(unknown, "tree_id", "left")
-    reason = (
-        F.when(F.col("_unknown") | F.col("tree_id").isNull(), "unknown_tree")
-        .when(F.col("amount").isNull(), "null_amount")
-        .when(F.col("amount") <= 0, "nonpositive_amount")
-        .when(F.col("amount") > 1000, "excessive_amount")
-        .when(F.col("timestamp") >= ntz(as_of), "future")
-    )
-    return j.select(*waterings.columns, reason.alias("reason"))
-
-
-def user_watering_activity(waterings: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per user over the whole history before today: count, litres, trees, days, span."""
-    w = waterings.where(F.col("uuid").isNotNull() & (F.col("timestamp") < ntz(_midnight(as_of))))
-    return w.groupBy("uuid").agg(
-        F.count("*").alias("n_waterings"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("liters"),
-        F.count_distinct("tree_id").alias("n_trees"),
-        F.count_distinct(F.to_date("timestamp")).alias("n_days"),
-        F.min("timestamp").alias("first_at"),
-        F.max("timestamp").alias("last_at"),
-    )
-
-
 def _valid_waterings(waterings: DataFrame, as_of: dt.datetime) -> DataFrame:
     return waterings.where(
         (F.col("timestamp") < ntz(_midnight(as_of))) & F.col("amount").isNotNull() & (F.col("amount") > 0)

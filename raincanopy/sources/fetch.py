@@ -5,6 +5,11 @@ standard library, inside pandas batches, so many fetches run in parallel
 across tasks.  A failed fetch becomes a row with its status and error rather
 than an exception, so a day that fails is reported and can be retried.
 ``file://`` locations work the same way as ``https://`` ones.
+
+A fetch is not repeatable (the remote side and ``fetched_at`` change), so
+write the fetched rows to a table before using them more than once; a
+partition recomputed after a lost executor then re-reads the written rows
+instead of fetching again.
 """
 
 from __future__ import annotations
