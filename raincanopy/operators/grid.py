@@ -143,3 +143,10 @@ def reproject_points(df: DataFrame, lon: str = "lng", lat: str = "lat") -> DataF
     sx, sy = to_stereo(F.col(lon), F.col(lat))
     mx, my = to_mercator(F.col(lon), F.col(lat))
     return df.select("*", sx.alias("stereo_x"), sy.alias("stereo_y"), mx.alias("merc_x"), my.alias("merc_y"))
+
+
+def lattice_cell_table(spec: DataFrame) -> DataFrame:
+    """Lattice cells in the shape of the stored cell table:
+    ``id, grid_row, grid_col, geometry`` with the polygon as GeoJSON text."""
+    cells = build_lattice_cells(spec)
+    return cells.select("id", "grid_row", "grid_col", geom_to_geojson("geom").alias("geometry"))

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raincanopy.functions.geometry import geometry_wkt
+from raincanopy.operators.grid import geom_to_geojson
+
 LAYER_COLUMNS = [
     "id",
     "lat",
@@ -75,3 +78,22 @@ def export_geojson_features(df: DataFrame, path: str, geometry: str, properties:
     )
     df.select(line.alias("value")).write.mode("overwrite").text(path)
     return df.sparkSession.read.text(path)
+
+
+def export_features(df: DataFrame, path: str, geom: str = "geom", properties: list[str] | None = None,
+                    fmt: str = "geojson", decimals: int = 5) -> DataFrame:
+    """Write a feature table with a nested-array geometry column.
+
+    ``fmt="geojson"`` writes one GeoJSON Feature per line; ``fmt="wkt"``
+    writes ``wkt`` text (coordinates rounded to ``decimals``) beside the
+    properties as CSV with a header.  Returns the written rows read back.
+    """
+    props = properties or [c for c in df.columns if c != geom]
+    if fmt == "geojson":
+        shaped = df.select(*props, geom_to_geojson(geom).alias("_geojson"))
+        return export_geojson_features(shaped, path, "_geojson", props)
+    if fmt == "wkt":
+        shaped = df.select(*props, geometry_wkt(F.col(geom), decimals).alias("wkt"))
+        shaped.write.mode("overwrite").option("header", True).csv(path)
+        return df.sparkSession.read.option("header", True).csv(path)
+    raise ValueError(f"unknown feature format: {fmt}")
