@@ -150,3 +150,14 @@ def lattice_cell_table(spec: DataFrame) -> DataFrame:
     ``id, grid_row, grid_col, geometry`` with the polygon as GeoJSON text."""
     cells = build_lattice_cells(spec)
     return cells.select("id", "grid_row", "grid_col", geom_to_geojson("geom").alias("geometry"))
+
+
+def prepare_cells(spec: DataFrame, districts: DataFrame, buffer_m: float = AREA_BUFFER_M) -> DataFrame:
+    """From a block of lattice rows and columns and the district boundaries to the
+    cell table of the area of interest: lattice cells whose centre lies inside or
+    within ``buffer_m`` Web-Mercator metres of a district, with polygon and centre."""
+    cells = lattice_cell_table(spec)
+    mask = area_mask(cells, districts, buffer_m)
+    return mask.join(cells.select("id", "geometry"), "id", "inner").select(
+        "id", "grid_row", "grid_col", "geometry", "centroid_x", "centroid_y"
+    )

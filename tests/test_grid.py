@@ -52,3 +52,16 @@ def test_feature_export_round_trip(spark, data_root, scratch):
     assert got == stored
     wkt = export_features(table, f"{scratch}/wkt", "geom", ["id"], fmt="wkt").collect()
     assert len(wkt) == len(stored) and all(r.wkt.startswith("POLYGON ((") for r in wkt)
+
+
+def test_prepare_from_lattice_equals_prepare_from_stored_cells(spark, data_root):
+    from raincanopy.functions.geometry import parse_geojson
+    from raincanopy.plans import grid as jobs
+
+    path = f"{data_root}/sf0.01"
+    cells = spark.read.parquet(f"{path}/grid_cells.parquet")
+    bounds = spark.read.parquet(f"{path}/district_bounds.parquet")
+    districts = bounds.select("id", "name", parse_geojson(F.col("geometry")).alias("geom"))
+    built = {(r.id, round(r.centroid_x, 9), round(r.centroid_y, 9)) for r in G.prepare_cells(G.lattice_spec(cells), districts).collect()}
+    stored = {(r.id, round(r.centroid_x, 9), round(r.centroid_y, 9)) for r in jobs.prepare_grid(spark, path).collect()}
+    assert built == stored
