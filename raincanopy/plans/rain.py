@@ -120,7 +120,7 @@ def archive_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ingest(spark: SparkSession, data_dir: str, out: str, as_of: dt.datetime, days: int) -> DataFrame:
+def incremental_ingest(spark: SparkSession, data_dir: str, out: str, as_of: dt.datetime, days: int) -> DataFrame:
     """Bring the reading store forward; write readings, report, then checkpoint."""
     archives = read_table(spark, data_dir, "radar_archives")
     stored = read_table(spark, data_dir, "rain_readings")
@@ -154,7 +154,7 @@ def radar_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     as_of = run_time(spark)
     out = new_run_dir(spark, "radar_archive_ingest")
-    return _ingest(spark, data_dir, out, as_of, RAIN_DAYS)
+    return incremental_ingest(spark, data_dir, out, as_of, RAIN_DAYS)
 
 
 def rebuild_readings_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +305,7 @@ def tree_rainfall_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     as_of = run_time(spark)
     out = new_run_dir(spark, "tree_rainfall_refresh")
-    readings = _ingest(spark, data_dir, out, as_of, RAIN_DAYS)
+    readings = incremental_ingest(spark, data_dir, out, as_of, RAIN_DAYS)
     series = R.cell_series(readings, as_of, RAIN_DAYS)
     trees = read_table(spark, data_dir, "street_trees")
     cells = read_table(spark, data_dir, "grid_cells")
