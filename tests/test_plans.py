@@ -16,6 +16,7 @@ JOBS = sorted(
         for name, fn in vars(module).items()
         if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
+        and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:])
         and name not in ("build_layer", "read_stream", "readable_members")
     }.items()
 )
