@@ -206,3 +206,32 @@ def test_refresh_equals_ingest_then_update(spark, data_root, scratch):
     stepwise = {(r.id, r.radolan_sum) for r in rain.tree_rain_update(spark, scratch).collect()}
     whole = {(r.id, r.radolan_sum) for r in rain.tree_rainfall_refresh(spark, path).collect()}
     assert stepwise == whole
+
+
+def test_radar_stream_ingest_final_state(spark, data_root):
+    from raincanopy.plans import streams
+
+    path = f"{data_root}/sf0.01"
+    cells = _cells(path)
+    best = {}
+    for aid, _, _, fetched, status, content in _archives(path):
+        members = _members(content) if status == 200 else None
+        for name, _, text in members or []:
+            ts = _time(name.rsplit("/", 1)[-1])
+            if ts is None:
+                continue
+            for r, c, v in _pixels(text):
+                if v is not None and v > 0 and (r, c) in cells:
+                    key = (cells[(r, c)], ts)
+                    order = (1, fetched, aid, name, 0)
+                    if key not in best or order > best[key][0]:
+                        best[key] = (order, v)
+    stored = duckdb.connect().execute(f"SELECT id, geom_id, value, measured_at FROM '{path}/rain_readings.parquet'").fetchall()
+    for rid, g, v, ts in stored:
+        order = (0, dt.datetime.min, -1, "", rid)
+        if (g, ts) not in best or order > best[(g, ts)][0]:
+            best[(g, ts)] = (order, v)
+    cut = dt.datetime(2024, 1, 1, 0, 1)
+    expected = {(g, ts, v) for (g, ts), (_, v) in best.items() if ts >= cut}
+    got = {(r.geom_id, r.measured_at, r.value) for r in streams.radar_stream_ingest(spark, path).collect()}
+    assert got == expected
