@@ -42,15 +42,13 @@ def _header(key: str) -> Column:
     return F.regexp_extract(F.col("text"), rf"(?im)^\s*{key}\s+(\S+)\s*$", 1)
 
 
-def raster_pixels(members: DataFrame, block: Column | None = None) -> DataFrame:
-    """One row per pixel of every valid raster member.
+def raster_headers(members: DataFrame) -> DataFrame:
+    """One row per valid raster member with its parsed header and data lines.
 
     ``members`` carries ``archive_id``, ``member`` and ``text``.  Returns
-    ``archive_id, member, measured_at, grid_row, grid_col, x, y, value``;
-    ``x, y`` is the pixel centre in stereographic metres and ``value`` is
-    NULL for NODATA.  When ``block`` is a struct column with ``row_min,
-    row_max, col_min, col_max``, raster rows and columns outside it are cut
-    before exploding, so a clip to a small area never materialises the rest.
+    ``archive_id, member, measured_at, ncols, nrows, xll, yll, cs, nodata,
+    rows`` (the non-empty data lines, north first) and ``row0, col0``: the
+    lattice row and column of the raster's north-west pixel.
     """
     stamped = stamp_members(members).where("valid")
     lines = F.split(F.col("text"), r"\r?\n")
@@ -66,13 +64,26 @@ def raster_pixels(members: DataFrame, block: Column | None = None) -> DataFrame:
         _header("nodata_value").cast("double").alias("nodata"),
         F.filter(F.slice(lines, 7, 1 << 30), lambda s: F.trim(s) != "").alias("rows"),
     )
-    based = heads.select(
+    return heads.select(
         "*",
         (F.round((F.lit(LATTICE_ORIGIN_Y) - F.col("yll") - F.col("nrows") * F.col("cs")) / F.col("cs")))
         .cast("int")
         .alias("row0"),
         F.round((F.col("xll") - F.lit(LATTICE_ORIGIN_X)) / F.col("cs")).cast("int").alias("col0"),
     )
+
+
+def raster_pixels(members: DataFrame, block: Column | None = None) -> DataFrame:
+    """One row per pixel of every valid raster member.
+
+    ``members`` carries ``archive_id``, ``member`` and ``text``.  Returns
+    ``archive_id, member, measured_at, grid_row, grid_col, x, y, value``;
+    ``x, y`` is the pixel centre in stereographic metres and ``value`` is
+    NULL for NODATA.  When ``block`` is a struct column with ``row_min,
+    row_max, col_min, col_max``, raster rows and columns outside it are cut
+    before exploding, so a clip to a small area never materialises the rest.
+    """
+    based = raster_headers(members)
     if block is not None:
         based = based.withColumn("_blk", block)
         first_i = F.greatest(F.lit(0), F.col("_blk.row_min") - F.col("row0"))

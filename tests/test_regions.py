@@ -162,3 +162,16 @@ def test_feature_readers_and_wkt(spark, scratch):
         assert rows[0].wkt == "POLYGON ((0.00000 0.00000, 1.00000 0.00000, 1.00000 1.00000, 0.00000 1.00000, 0.00000 0.00000))"
         assert rows[1].wkt.startswith("MULTIPOLYGON (((0.00000 0.00000")
         assert rows[0].xmax == 1.0
+
+
+def test_in_task_labelling_equals_pixel_grouping(spark, data_root):
+    from raincanopy.operators.rasters import raster_headers, raster_pixels
+    from raincanopy.plans.rain import readable_members
+
+    path = f"{data_root}/odd"
+    members, _ = readable_members(spark, path, "region_paths_check")
+    cols = ["archive_id", "member", "measured_at", "first_row", "first_col", "value", "n_pixels", "max_row",
+            "min_col", "max_col", "n_holes"]
+    by_group = {tuple(r) for r in Rg.rain_regions(raster_pixels(members)).select(*cols).collect()}
+    in_task = {tuple(r) for r in Rg.rain_regions_from_rasters(raster_headers(members)).select(*cols).collect()}
+    assert by_group == in_task
