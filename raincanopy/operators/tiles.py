@@ -47,7 +47,7 @@ def choose_max_zoom(points: DataFrame, share: float = 0.95, top_zoom: int = 22,
     A pixel at zoom ``z`` is the tile formula at ``2^z * tile_pixels``.  One
     row: ``max_zoom`` (``top_zoom`` when no zoom reaches the share) and the
     occupied pixels at it.  Distinct positions are counted once, then each
-    zoom's distinct pixels; both are aggregations without a driver step.
+    zoom's distinct pixels; both are distributed aggregations.
     """
     positions = points.where(F.col("lng").isNotNull() & F.col("lat").isNotNull()).select("lng", "lat").distinct()
     total = positions.agg(F.count("*")).scalar()

@@ -19,14 +19,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raincanopy.session import work_root
+
+# Most chosen archive ids sent to every task (8 bytes each); beyond this the
+# chosen archives are found by a shuffled join instead.
+MAX_BROADCAST_IDS = 1_000_000
+
 MEMBER_SCHEMA = (
     "archive_id bigint, readable boolean, error string, member string, size bigint, text string"
 )
 
-CHOSEN_SCHEMA = (
-    "tile string, archive_day date, archive_id bigint, n_fetches int, n_failed int, "
-    "member string, size bigint, text string"
-)
 
 
 def read_tar_members(content: bytes) -> list[tuple[str, int, str]]:
@@ -83,39 +85,63 @@ def base_name(member: str = "member") -> F.Column:
     return F.regexp_extract(F.col(member), r"[^/]*$", 0)
 
 
-def _choose_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["fetched_at", "id"], ascending=False)
-    tile, day = pdf["tile"].iloc[0], pdf["archive_day"].iloc[0]
-    failed = 0
-    for archive_id, status, content in zip(pdf["id"], pdf["http_status"], pdf["content"]):
-        if status != 200 or content is None:
-            failed += 1
-            continue
-        try:
-            members = read_tar_members(bytes(content))
-        except Exception:  # unreadable: try the next older fetch
-            failed += 1
-            continue
-        rows = [(tile, day, archive_id, len(pdf), failed, None, None, None)]
-        rows.extend((tile, day, archive_id, len(pdf), failed, m, s, t) for m, s, t in members)
-        return pd.DataFrame(rows, columns=_CHOSEN_COLUMNS)
-    return pd.DataFrame([(tile, day, None, len(pdf), failed, None, None, None)], columns=_CHOSEN_COLUMNS)
+def _readable_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        flags = []
+        for content in pdf["content"]:
+            try:
+                read_tar_members(bytes(content))
+                flags.append(True)
+            except Exception:  # any decoding failure makes the archive unusable
+                flags.append(False)
+        yield pd.DataFrame({"id": pdf["id"], "readable": flags})
 
 
-_CHOSEN_COLUMNS = ["tile", "archive_day", "archive_id", "n_fetches", "n_failed", "member", "size", "text"]
+def archive_readable(archives: DataFrame) -> DataFrame:
+    """``id, readable`` for every archive with status 200 and content.
+
+    The check decodes each archive where it is stored; no content moves.
+    """
+    candidates = archives.where((F.col("http_status") == 200) & F.col("content").isNotNull())
+    return candidates.select("id", "content").mapInPandas(_readable_batches, "id bigint, readable boolean")
 
 
 def choose_usable_archives(archives: DataFrame) -> DataFrame:
     """Per radar tile and day, the latest fetched archive that is usable.
 
-    Usable: HTTP status 200 and content that decodes completely.  Fetches of
-    one tile and day are tried newest first (ties: highest id); the first
-    usable one is expanded.  Returns one status row per (tile, day) with
-    ``member`` NULL and ``archive_id`` NULL when no fetch was usable, plus
-    the member rows of the chosen archive.  A group holds only the fetches of
-    one tile and day, so its size does not grow with the history.
+    Usable: HTTP status 200 and content that decodes completely; among those
+    the newest fetch wins (ties: highest id).  Returns one status row per
+    (tile, day) with ``member`` NULL, ``archive_id`` NULL when no fetch was
+    usable, and ``n_fetches``/``n_failed``; plus the member rows of each chosen
+    archive.  Only ids and flags are shuffled to make the choice; the chosen
+    archives are then expanded where they are stored.
     """
-    narrow = archives.select(
-        archive_tile().alias("tile"), "archive_day", "id", "fetched_at", "http_status", "content"
+    meta = archives.select(archive_tile().alias("tile"), "archive_day", "id", "fetched_at")
+    flags = archive_readable(archives)
+    tagged = meta.join(flags, "id", "left").withColumn("_ok", F.coalesce(F.col("readable"), F.lit(False)))
+    per_day = tagged.groupBy("tile", "archive_day").agg(
+        F.max_by(F.when(F.col("_ok"), F.col("id")), F.when(F.col("_ok"), F.struct("fetched_at", "id"))).alias("archive_id"),
+        F.count("*").cast("int").alias("n_fetches"),
+        F.count(F.when(~F.col("_ok"), 1)).cast("int").alias("n_failed"),
+    )
+    # The choice is small (one row per tile and day) and is needed twice, so it
+    # is written to the checkpoint folder once; its size decides the join below.
+    work_root(archives.sparkSession)
+    per_day = per_day.checkpoint()
+    status = per_day.select(
+        "tile", "archive_day", "archive_id", "n_fetches", "n_failed",
+        F.lit(None).cast("string").alias("member"), F.lit(None).cast("bigint").alias("size"),
+        F.lit(None).cast("string").alias("text"),
+    )
+    chosen = per_day.where(F.col("archive_id").isNotNull()).select(
+        "tile", "archive_day", "archive_id", "n_fetches", "n_failed"
+    )
+    ids = chosen.select(F.col("archive_id").alias("id"))
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    picked = archives.join(ids, "id", "left_semi")
+    members = expand_archives(picked).where(F.col("member").isNotNull()).select("archive_id", "member", "size", "text")
+    member_rows = members.join(chosen, "archive_id", "inner").select(
+        "tile", "archive_day", "archive_id", "n_fetches", "n_failed", "member", "size", "text"
     )
-    return narrow.groupBy("tile", "archive_day").applyInPandas(_choose_group, CHOSEN_SCHEMA)
+    return status.unionByName(member_rows)
