@@ -39,11 +39,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Marks a quoted empty field on reading, so that it comes back as an empty
+# string while an unquoted empty field comes back as NULL.
+_EMPTY_MARK = "\u0000"
+
+
 def export_layer_csv(layer: DataFrame, path: str) -> DataFrame:
-    """Write the nine layer columns as standard quoted CSV with a header.
+    """Write the nine layer columns as standard CSV with a header.
 
-    NULL is an empty field and booleans print as ``true``/``false``.  Returns
-    the layer read back from the CSV with its declared types.
+    Fields are quoted where needed, with quotes doubled inside them; NULL is
+    an empty field and an empty string a quoted empty field; booleans print
+    as ``true``/``false``.  Returns the layer read back from the CSV with its
+    declared types.
     """
     (
         layer.select(*LAYER_COLUMNS)
@@ -51,6 +58,8 @@ def export_layer_csv(layer: DataFrame, path: str) -> DataFrame:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("quote", '"')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -59,15 +68,25 @@ def export_layer_csv(layer: DataFrame, path: str) -> DataFrame:
 
 
 def read_layer_csv(spark, path: str) -> DataFrame:
-    return (
+    """Read a layer CSV written by :func:`export_layer_csv` with its declared types."""
+    raw = (
         spark.read.option("header", True)
         .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(LAYER_SCHEMA)
         .csv(path)
     )
+    text = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
+    return raw.select(*[
+        F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
+        for c in raw.columns
+    ])
 
 
 def export_geojson_features(df: DataFrame, path: str, geometry: str, properties: list[str]) -> DataFrame:

@@ -79,3 +79,20 @@ def test_wet_and_clipped_pixels(spark, sf001):
                for p in pixels if (p.grid_row, p.grid_col) in cells}
     assert {tuple(r) for r in rain.wet_pixels(spark, sf001).collect()} == wet
     assert {tuple(r) for r in rain.clipped_pixels(spark, sf001).collect()} == clipped
+
+
+def test_layer_csv_round_trips_awkward_text(spark, scratch):
+    from raincanopy.sources.sinks import LAYER_SCHEMA, export_layer_csv
+
+    # Made-up layer rows for the test with awkward district text.
+    rows = [
+        ("a", 52.5, 13.4, 0.0, None, 0.0, 0.0, False, None),
+        ("b", 52.5, 13.4, 1.5, 3, 2.25, 2.4, True, ""),
+        ("c", 52.5, 13.4, 10.0, -1, 0.1, 1.1, False, " leading blank"),
+        ("d", 52.5, 13.4, 1e-7, 200, 1e9, 1e9, True, 'quote " and, comma'),
+        ("e", 52.5, 13.4, 3.0, 7, 0.3, 0.6, False, "line\nbreak"),
+        ("f,g", 52.5, 13.4, 3.0, 7, 0.3, 0.6, False, "Straße Süd"),
+    ]
+    df = spark.createDataFrame(rows, LAYER_SCHEMA)
+    back = export_layer_csv(df, f"{scratch}/layer")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
