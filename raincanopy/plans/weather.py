@@ -111,7 +111,7 @@ def station_vs_radar_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = _responses(spark, data_dir)
     readings = read_table(spark, data_dir, "rain_readings")
     cells = read_table(spark, data_dir, "grid_cells")
-    points = responses.groupBy("location_id").agg(F.first("lat").alias("lat"), F.first("lon").alias("lng"))
+    points = responses.groupBy("location_id").agg(F.min("lat").alias("lat"), F.min("lon").alias("lng"))
     located = T.trees_covered_by_cells(points.select(F.col("location_id").alias("id"), "lng", "lat"), cells)
     cell_of = located.select(F.col("tree_id").alias("location_id"), F.col("cell_id").alias("geom_id"))
     span = readings.agg(

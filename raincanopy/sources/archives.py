@@ -138,7 +138,7 @@ def choose_usable_archives(archives: DataFrame) -> DataFrame:
     )
     ids = chosen.select(F.col("archive_id").alias("id"))
     if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+        ids, chosen = F.broadcast(ids), F.broadcast(chosen)
     picked = archives.join(ids, "id", "left_semi")
     members = expand_archives(picked).where(F.col("member").isNotNull()).select("archive_id", "member", "size", "text")
     member_rows = members.join(chosen, "archive_id", "inner").select(
