@@ -45,3 +45,11 @@ def slot_index(as_of: dt.datetime, days: int, ts: Column | str) -> Column:
     n = 24 * days
     k = (us / F.lit(HOUR_US)).cast("int")
     return F.when((us >= 0) & (us % F.lit(HOUR_US) == 0) & (us < F.lit(n * HOUR_US)), k)
+
+
+def day_span(start: Column, end: Column) -> Column:
+    """Every date from ``start`` to ``end`` inclusive; empty when ``start > end``.
+
+    ``sequence`` alone would count down over a reversed range.
+    """
+    return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))

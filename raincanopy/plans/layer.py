@@ -54,6 +54,12 @@ def _true_water_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.tree_water_layer(trees, cells, waterings, adoptions, run_time(spark), adoption_fanout=False)
 
 
+def true_water_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layer with true watering litres: each watering counted once, however
+    many adoption rows the tree has."""
+    return _true_water_layer(spark, data_dir)
+
+
 def district_water_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district key: layer trees, watered trees, true litres, mean rain, adopted."""
     layer = _true_water_layer(spark, data_dir)

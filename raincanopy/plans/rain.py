@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincanopy.config import RAIN_DAYS
-from raincanopy.functions.timecols import date_lit
+from raincanopy.functions.timecols import date_lit, day_span
 from raincanopy.operators import ingest as I
 from raincanopy.operators import readings as R
 from raincanopy.operators import trees as T
@@ -108,7 +108,7 @@ def archive_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     end = _load_end(as_of)
     chosen = choose_usable_archives(I.archives_in_range(archives, start, end)).where(F.col("member").isNull())
     days = archives.select(archive_tile().alias("tile")).distinct().select(
-        "tile", F.explode(F.sequence(start, date_lit(end))).alias("day")
+        "tile", F.explode(day_span(start, date_lit(end))).alias("day")
     )
     status = chosen.select("tile", F.col("archive_day").alias("day"), "archive_id", F.lit(True).alias("_seen"))
     j = days.join(status, ["tile", "day"], "left")
@@ -130,7 +130,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, out: str, as_of: dt.d
     end = _load_end(as_of)
     chosen = stage(choose_usable_archives(I.archives_in_range(archives, start, end)), f"{out}/chosen_archives")
     load_days = archives.select(archive_tile().alias("tile")).distinct().select(
-        "tile", F.explode(F.sequence(start, date_lit(end))).alias("archive_day")
+        "tile", F.explode(day_span(start, date_lit(end))).alias("archive_day")
     )
     usable = chosen.where(F.col("member").isNull() & F.col("archive_id").isNotNull())
     load_days.join(usable, ["tile", "archive_day"], "left_anti").write.parquet(f"{out}/days_without_archive")
@@ -285,6 +285,16 @@ def tree_rain_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.select(*TREE_RAIN_COLUMNS)
 
 
+def dry_cell_rain_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree rain update in which every cell takes part: a tree whose cell had
+    no wet hour in the window drops to an all-zero series instead of keeping its
+    stored values."""
+    trees = read_table(spark, data_dir, "street_trees")
+    cells = read_table(spark, data_dir, "grid_cells")
+    updated = T.update_tree_rain(trees, cells, _series(spark, data_dir), include_dry_cells=True)
+    return updated.select(*TREE_RAIN_COLUMNS)
+
+
 def tree_rain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees whose rain total changes in the refresh, with the rule that set it."""
     trees = read_table(spark, data_dir, "street_trees")

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raincanopy.functions.timecols import day_span
+
 FETCH_COLUMNS = ["fetched_at", "http_status", "content", "error"]
 
 
@@ -72,8 +74,7 @@ def daily_archive_requests(days: DataFrame, base_uri: str, tile: str | None = No
 
 def day_range(spark, start: Column, end: Column) -> DataFrame:
     """Days ``start`` .. ``end`` inclusive as rows; empty when ``start > end``."""
-    seq = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
-    return spark.range(1).select(F.explode(seq).alias("archive_day"))
+    return spark.range(1).select(F.explode(day_span(start, end)).alias("archive_day"))
 
 
 def fetch_daily_archives(days: DataFrame, base_uri: str, tile: str | None = None) -> DataFrame:

@@ -235,3 +235,25 @@ def test_radar_stream_ingest_final_state(spark, data_root):
     expected = {(g, ts, v) for (g, ts), (_, v) in best.items() if ts >= cut}
     got = {(r.geom_id, r.measured_at, r.value) for r in streams.radar_stream_ingest(spark, path).collect()}
     assert got == expected
+
+
+def test_empty_load_range(spark, data_root, scratch):
+    import shutil
+
+    path = f"{data_root}/sf0.01"
+    for name in ("radar_archives", "rain_readings", "grid_cells", "street_trees"):
+        shutil.copy(f"{path}/{name}.parquet", f"{scratch}/{name}.parquet")
+    # A checkpoint already at the run day: nothing is left to load.
+    spark.createDataFrame(
+        [(1, dt.date(2024, 1, 31), dt.datetime(2024, 1, 30), dt.datetime(2024, 1, 31))],
+        "id int, collection_date date, start_date timestamp_ntz, end_date timestamp_ntz",
+    ).write.parquet(f"{scratch}/harvest_checkpoint.parquet")
+    assert rain.archive_fetch_status(spark, scratch).count() == 0
+    stored = duckdb.connect().execute(f"SELECT id, geom_id, value, measured_at FROM '{path}/rain_readings.parquet'").fetchall()
+    newest = {}
+    for rid, g, v, ts in stored:
+        if (g, ts) not in newest or rid > newest[(g, ts)][0]:
+            newest[(g, ts)] = (rid, v)
+    cut = AS_OF - dt.timedelta(days=30)
+    expected = {(rid, g, v, ts) for (g, ts), (rid, v) in newest.items() if ts >= cut}
+    assert {tuple(r) for r in rain.radar_archive_ingest(spark, scratch).collect()} == expected

@@ -124,3 +124,34 @@ def test_tree_rain_update_matches_brute_force(spark, data_root, folder):
         for r in rain.tree_rain_update(spark, path).collect()
     }
     assert got == expected
+
+
+def test_dry_cell_rain_update_matches_brute_force(spark, data_root):
+    from helpers import duck_rows
+    from raincanopy.plans import rain
+    from raincanopy.plans.oracles import reference_sql
+
+    path = f"{data_root}/sf0.01"
+    series = {
+        g: (days, total)
+        for g, days, total in duck_rows(path, reference_sql()["cell_rain_series"], ["rain_readings"])
+    }
+    covered, near = _relations(path)
+    zero = (tuple([0] * 720), 0)
+    con = duckdb.connect()
+    stored = con.execute(f"SELECT id, radolan_sum, radolan_days FROM '{path}/street_trees.parquet'").fetchall()
+    expected = {}
+    for tid, old_sum, old_days in stored:
+        if tid in covered:
+            days, total = series.get(covered[tid][0], zero)
+            expected[tid] = (total, tuple(days))
+        elif tid in near and old_sum is None:
+            days, total = series.get(near[tid][0], zero)
+            expected[tid] = (total, tuple(days))
+        else:
+            expected[tid] = (old_sum, None if old_days is None else tuple(old_days))
+    got = {
+        r.id: (r.radolan_sum, None if r.radolan_days is None else tuple(r.radolan_days))
+        for r in rain.dry_cell_rain_update(spark, path).collect()
+    }
+    assert got == expected
