@@ -268,10 +268,6 @@ def cell_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.select(F.col("geom_id").alias("id"), "geometry", "radolan_days", "radolan_sum")
 
 
-def _tree_update(trees: DataFrame, cells: DataFrame, series: DataFrame) -> DataFrame:
-    return T.update_tree_rain(trees, cells, series)
-
-
 def tree_rain_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tree with the series and total of its radar cell, or its stored values.
 
@@ -279,7 +275,7 @@ def tree_rain_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trees = read_table(spark, data_dir, "street_trees")
     cells = read_table(spark, data_dir, "grid_cells")
-    updated = _tree_update(trees, cells, _series(spark, data_dir))
+    updated = T.update_tree_rain(trees, cells, _series(spark, data_dir))
     out = new_run_dir(spark, "tree_rain_update")
     staged = stage(updated.drop("_source"), f"{out}/street_trees")
     return staged.select(*TREE_RAIN_COLUMNS)
@@ -299,7 +295,7 @@ def tree_rain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees whose rain total changes in the refresh, with the rule that set it."""
     trees = read_table(spark, data_dir, "street_trees")
     cells = read_table(spark, data_dir, "grid_cells")
-    updated = _tree_update(trees, cells, _series(spark, data_dir))
+    updated = T.update_tree_rain(trees, cells, _series(spark, data_dir))
     old = trees.select("id", F.col("radolan_sum").alias("old_sum"))
     new = updated.select("id", F.col("radolan_sum").alias("new_sum"), F.col("_source").alias("source"))
     j = old.join(new, "id", "inner")
@@ -319,5 +315,5 @@ def tree_rainfall_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     series = R.cell_series(readings, as_of, RAIN_DAYS)
     trees = read_table(spark, data_dir, "street_trees")
     cells = read_table(spark, data_dir, "grid_cells")
-    updated = _tree_update(trees, cells, series).drop("_source")
+    updated = T.update_tree_rain(trees, cells, series).drop("_source")
     return stage(updated, f"{out}/street_trees").select(*TREE_RAIN_COLUMNS)
