@@ -12,11 +12,15 @@ from raincanopy.config import DEFAULT_AS_OF
 from raincanopy.schemas import TABLE_SCHEMAS
 
 
-def build_session(master: str = "local[*]", app_name: str = "raincanopy", **conf: str) -> SparkSession:
+def build_session(
+    master: str = "local[*]", app_name: str = "raincanopy", conf: dict[str, str] | None = None, **settings: str
+) -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution.
 
-    ``conf`` entries override the defaults.  On a cluster, pass the cluster's
-    master and leave partition counts to the cluster configuration.
+    ``conf`` entries (``{"spark.sql.shuffle.partitions": "64"}``) and keyword
+    settings with ``__`` for dots (``spark__sql__shuffle__partitions="64"``)
+    override the defaults.  On a cluster, pass the cluster's master and leave
+    partition counts to the cluster configuration.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -28,8 +32,10 @@ def build_session(master: str = "local[*]", app_name: str = "raincanopy", **conf
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    merged = dict(conf or {})
+    merged.update({key.replace("__", "."): value for key, value in settings.items()})
+    for key, value in merged.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

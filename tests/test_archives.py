@@ -257,3 +257,25 @@ def test_empty_load_range(spark, data_root, scratch):
     cut = AS_OF - dt.timedelta(days=30)
     expected = {(rid, g, v, ts) for (g, ts), (rid, v) in newest.items() if ts >= cut}
     assert {tuple(r) for r in rain.radar_archive_ingest(spark, scratch).collect()} == expected
+
+
+def test_ingest_applied_to_its_own_output_changes_no_value(spark, data_root, scratch):
+    import glob
+    import shutil
+
+    path = f"{data_root}/sf0.01"
+    first = rain.radar_archive_ingest(spark, path)
+    run_dir = first.inputFiles()[0].replace("file://", "").replace("file:", "").split("/rain_readings/")[0]
+    for name in ("radar_archives", "grid_cells"):
+        shutil.copy(f"{path}/{name}.parquet", f"{scratch}/{name}.parquet")
+    first.write.parquet(f"{scratch}/rain_readings.parquet")
+    checkpoint = glob.glob(f"{run_dir}/harvest_checkpoint")[0]
+    spark.read.parquet(checkpoint).write.parquet(f"{scratch}/harvest_checkpoint.parquet")
+    moved = spark.read.parquet(checkpoint).collect()[0]
+    assert moved.end_date == dt.datetime(2024, 1, 30)
+    again = rain.radar_archive_ingest(spark, scratch)
+
+    def values(df):
+        return {(r.geom_id, r.measured_at, r.value) for r in df.collect()}
+
+    assert values(again) == values(first)
