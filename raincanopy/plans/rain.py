@@ -27,17 +27,23 @@ from raincanopy.sources.sinks import export_geojson_features
 TREE_RAIN_COLUMNS = ["id", "radolan_sum", "radolan_days"]
 
 
-def _expanded(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
-    """Members of every fetched archive, staged once so the tar files are read once."""
-    archives = read_table(spark, data_dir, "radar_archives").where(F.col("http_status") == 200)
+def _expanded(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame, str]:
+    """Members of every successfully fetched archive, staged once so the tar
+    files are read once; and the failed fetches."""
+    archives = read_table(spark, data_dir, "radar_archives")
     out = new_run_dir(spark, job)
-    return stage(expand_archives(archives), f"{out}/expanded"), out
+    fetched = stage(expand_archives(archives.where(F.col("http_status") == 200)), f"{out}/expanded")
+    failed = archives.where(F.col("http_status") != 200).select(
+        F.col("id").alias("archive_id"), F.format_string("http status %d", F.col("http_status")).alias("error")
+    )
+    return fetched, failed, out
 
 
 def readable_members(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
-    """Member rows of readable archives; unreadable archive ids go to a report table."""
-    expanded, out = _expanded(spark, data_dir, job)
-    report = expanded.where(~F.col("readable")).select("archive_id", "error")
+    """Member rows of readable archives; every archive that gives no members
+    (failed fetch, no content, corrupt gzip or tar) goes to a report table."""
+    expanded, failed, out = _expanded(spark, data_dir, job)
+    report = expanded.where(~F.col("readable")).select("archive_id", "error").unionByName(failed)
     report.write.parquet(f"{out}/unreadable_archives")
     members = expanded.where(F.col("readable") & F.col("member").isNotNull())
     return members, out

@@ -279,3 +279,15 @@ def test_ingest_applied_to_its_own_output_changes_no_value(spark, data_root, scr
         return {(r.geom_id, r.measured_at, r.value) for r in df.collect()}
 
     assert values(again) == values(first)
+
+
+def test_unreadable_archives_are_reported(spark, data_root):
+    import glob
+
+    path = f"{data_root}/sf0.01"
+    members = rain.archive_members(spark, path)
+    run_dir = members.inputFiles()[0].replace("file://", "").replace("file:", "").split("/expanded/")[0]
+    reported = {r.archive_id for r in spark.read.parquet(glob.glob(f"{run_dir}/unreadable_archives")[0]).collect()}
+    expected = {aid for aid, _, _, _, status, content in _archives(path)
+                if status != 200 or _members(content) is None}
+    assert reported == expected and expected
