@@ -38,3 +38,16 @@ def test_layer_scan_prunes_columns(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<tree_id:string,amount:double,timestamp:timestamp_ntz>" in plan
     assert "username" not in plan
+
+
+def test_layer_shuffles_each_input_once_without_broadcasts(spark, sf0001):
+    # At scale no side is small enough to broadcast: the plan must shuffle the
+    # trees once and each fact table once, after map-side partial aggregation.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = layer.build_layer(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("partial_sum(amount") == 1 and plan.count("partial_count(uuid") == 1
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
