@@ -175,3 +175,25 @@ def test_in_task_labelling_equals_pixel_grouping(spark, data_root):
     by_group = {tuple(r) for r in Rg.rain_regions(raster_pixels(members)).select(*cols).collect()}
     in_task = {tuple(r) for r in Rg.rain_regions_from_rasters(raster_headers(members)).select(*cols).collect()}
     assert by_group == in_task
+
+
+def test_region_values_for_centres_on_pixel_edges(spark):
+    from raincanopy.config import LATTICE_ORIGIN_X, LATTICE_ORIGIN_Y
+
+    # Made-up centres: one inside pixel (0, 0), one on the edge between (0, 0)
+    # and (0, 1), one on the corner of four pixels.
+    pts = spark.createDataFrame(
+        [(1, LATTICE_ORIGIN_X + 500.0, LATTICE_ORIGIN_Y - 500.0),
+         (2, LATTICE_ORIGIN_X + 1000.0, LATTICE_ORIGIN_Y - 500.0),
+         (3, LATTICE_ORIGIN_X + 1000.0, LATTICE_ORIGIN_Y - 1000.0)],
+        "geom_id bigint, sx double, sy double",
+    )
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 30, 10, 50)
+    pixels = spark.createDataFrame(
+        [(1, t, 0, 0, 5), (1, t, 0, 1, 5), (1, t, 1, 0, 5), (1, t, 1, 1, 6)],
+        "archive_id bigint, measured_at timestamp_ntz, grid_row int, grid_col int, value int",
+    )
+    got = {(r.geom_id, r.value) for r in Rg.region_values_at_points(pixels, pts).collect()}
+    assert got == {(1, 5), (2, 5)}
