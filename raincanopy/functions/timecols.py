@@ -29,10 +29,25 @@ def first_slot(as_of: dt.datetime, days: int) -> dt.datetime:
     return dt.datetime.combine(as_of.date() - dt.timedelta(days=days), dt.time(0, 50))
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zoneless timestamp, on the
+    zoneless clock.
+
+    Built from the calendar day and the time-of-day fields, which read a
+    zoneless value as it is; ``timestamp_diff`` would pass through the
+    session time zone and stretch or shrink hours at clock changes.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(col), F.lit(dt.date(1970, 1, 1))).cast("bigint")
+    seconds = days * 86_400 + F.hour(col) * 3_600 + F.minute(col) * 60
+    fraction = F.extract(F.lit("SECOND"), col) * 1_000_000
+    return (seconds * 1_000_000 + fraction).cast("bigint")
+
+
 def micros_since(start: dt.datetime, ts: Column | str) -> Column:
     """Microseconds from ``start`` to a zoneless timestamp column."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", ntz(start), col)
+    start_us = int((start - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000 + start.microsecond
+    return epoch_micros(ts) - F.lit(start_us)
 
 
 def slot_index(as_of: dt.datetime, days: int, ts: Column | str) -> Column:

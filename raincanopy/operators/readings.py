@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincanopy.config import RAIN_DAYS
-from raincanopy.functions.timecols import HOUR_US, first_slot, ntz, slot_index, window_start
+from raincanopy.functions.timecols import HOUR_US, epoch_micros, first_slot, ntz, slot_index, window_start
 
 READING_COLUMNS = ["id", "geom_id", "value", "measured_at"]
 
@@ -177,7 +177,7 @@ def rain_events(readings: DataFrame, gap_hours: int = 3) -> DataFrame:
     wet = filter_wet(dedup_readings(readings)).where(_on_minute_50())
     w = Window.partitionBy("geom_id").orderBy("measured_at", "id")
     prev = F.lag("measured_at").over(w)
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col("measured_at"))
+    gap = epoch_micros("measured_at") - epoch_micros(prev)
     starts = wet.withColumn("_new", F.when(prev.isNull() | (gap > gap_hours * HOUR_US), 1).otherwise(0))
     events = starts.withColumn("_event", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return events.groupBy("geom_id", "_event").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincanopy.config import WATERING_DAYS
-from raincanopy.functions.timecols import ntz
+from raincanopy.functions.timecols import epoch_micros, ntz
 from raincanopy.operators.trees import district_key
 
 MICROS = 1_000_000
@@ -48,11 +48,16 @@ def duplicate_waterings(waterings: DataFrame, gap_seconds: float = 10.0) -> Data
     ``id, repeat_of, gap_seconds``.
     """
     keys = ["tree_id", "uuid", "amount"]
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    # Hours since 1970 on the zoneless clock: no session time zone is involved.
+    hour = F.floor(epoch_micros("timestamp") / F.lit(3_600 * MICROS))
     base = waterings.where(
         F.col("tree_id").isNotNull() & F.col("uuid").isNotNull() & F.col("amount").isNotNull()
-    ).select("id", *keys, "timestamp", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("_h"))
-    next_hour = F.timestamp_add("HOUR", F.lit(1), F.col("_h"))
-    tail_start = F.timestamp_add("MICROSECOND", F.lit(-int(gap_seconds * MICROS)), next_hour)
+    ).select("id", *keys, "timestamp", hour.alias("_h"))
+    next_hour = F.col("_h") + 1
+    tail_start = F.timestamp_add(
+        "MICROSECOND", next_hour * F.lit(3_600 * MICROS) - F.lit(int(gap_seconds * MICROS)), epoch
+    )
     carried = base.where(F.col("timestamp") >= tail_start).select(
         "id", *keys, "timestamp", next_hour.alias("_h"), F.lit(True).alias("_carry")
     )
@@ -63,7 +68,7 @@ def duplicate_waterings(waterings: DataFrame, gap_seconds: float = 10.0) -> Data
         F.lag("id").over(w).alias("_pid"),
         F.lag("timestamp").over(w).alias("_pts"),
     ).where(~F.col("_carry") & F.col("_pid").isNotNull())
-    gap = F.timestamp_diff("MICROSECOND", F.col("_pts"), F.col("timestamp")) / F.lit(float(MICROS))
+    gap = (epoch_micros("timestamp") - epoch_micros("_pts")) / F.lit(float(MICROS))
     return win.select("id", F.col("_pid").alias("repeat_of"), gap.alias("gap_seconds")).where(
         F.col("gap_seconds") <= gap_seconds
     )

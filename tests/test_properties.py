@@ -101,3 +101,20 @@ def test_dry_cells_give_zeros_when_asked(spark, sf001):
     for tid in covered - lucky:
         assert zeroed[tid] == (0, "covered")
         assert kept[tid] == stored[tid]
+
+
+def test_series_slots_ignore_clock_changes(spark):
+    # Made-up readings on every slot of a window that spans the spring clock change.
+    as_of = dt.datetime(2024, 4, 10, 0, 1)
+    start = dt.datetime(2024, 3, 11, 0, 50)
+    rows = [(k + 1, 7, (k % 9) + 1, start + dt.timedelta(hours=k)) for k in range(720)]
+    df = spark.createDataFrame(rows, "id bigint, geom_id bigint, value int, measured_at timestamp_ntz")
+    expected = [(k % 9) + 1 for k in range(720)]
+    for zone in ("UTC", "Europe/Berlin", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = R.cell_series(df, as_of, 30).collect()[0]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert list(got.radolan_days) == expected
+        assert got.radolan_sum == sum(expected)

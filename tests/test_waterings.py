@@ -62,3 +62,17 @@ def test_matches_brute_force(spark, raw):
         return
     got = {tuple(r) for r in duplicate_waterings(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == _brute(rows)
+
+
+def test_session_time_zone_does_not_matter(spark):
+    # Made-up submissions on the night Berlin clocks jump forward.
+    base = dt.datetime(2024, 3, 31, 1, 59, 55)
+    rows = [(i + 1, "t", "u", None, 1.0, base + dt.timedelta(seconds=4 * i), None) for i in range(6)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    utc = {tuple(r) for r in duplicate_waterings(df).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        berlin = {tuple(r) for r in duplicate_waterings(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == berlin == _brute(rows)
