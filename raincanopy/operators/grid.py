@@ -128,7 +128,8 @@ def area_mask(
     mx, my = to_mercator(F.col("centroid_x"), F.col("centroid_y"))
     points = centres.select("*", mx.alias("_mx"), my.alias("_my"))
     polys = with_bbox(districts.select(F.col("id").alias("_district"), geom_to_mercator(F.col("geom")).alias("_mgeom")), "_mgeom")
-    pairs = point_candidates(points, polys, "_mx", "_my", bucket_m, buffer_m)
+    # Cell centres lie on a lattice, so a bucket holds a bounded number of them: no salt.
+    pairs = point_candidates(points, polys, "_mx", "_my", bucket_m, buffer_m, spread=1)
     dist = pairs.select(
         "id", "grid_row", "grid_col", "centroid_x", "centroid_y",
         geo.distance("_mgeom", "_mx", "_my", "am").alias("distance"),

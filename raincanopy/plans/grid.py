@@ -68,7 +68,8 @@ def district_rain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = R.cell_rain_totals(R.cell_series(readings, run_time(spark), RAIN_DAYS))
     centres = G.cell_centres(cells).select("id", "centroid_x", "centroid_y")
     polys = with_bbox(_districts(spark, data_dir).withColumnRenamed("id", "district_id"))
-    pairs = point_candidates(centres, polys, "centroid_x", "centroid_y", DISTRICT_BUCKET_DEG)
+    # Cell centres lie on a lattice, so a bucket holds a bounded number of them: no salt.
+    pairs = point_candidates(centres, polys, "centroid_x", "centroid_y", DISTRICT_BUCKET_DEG, spread=1)
     inside = pairs.where(geo.strictly_contains("geom", "centroid_x", "centroid_y", "dr"))
     rain = inside.select("district_id", "name", "id").join(
         totals.select(F.col("geom_id").alias("id"), "radolan_sum"), "id", "left"
