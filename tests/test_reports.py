@@ -236,3 +236,43 @@ def test_rain_region_polygons_close_and_cover_the_pixels(spark, data_root):
 
         assert abs(sum(area(ring) for ring in rings)) == pytest.approx(r.n_pixels * 1e6, rel=1e-9)
         assert len(rings) == 1 + r.n_holes or len(rings) >= 1
+
+
+def test_station_vs_radar_rain_brute_force(spark, data_root):
+    from fractions import Fraction
+
+    path = f"{data_root}/sf0.01"
+    con = _con(path, "weather_responses", "weather_days", "rain_readings", "grid_cells")
+    positions = dict(((loc), (lat, lon)) for loc, lat, lon in con.execute(
+        "SELECT location_id, min(lat), min(lon) FROM weather_responses GROUP BY 1").fetchall())
+    cells = [(i, json.loads(g)["coordinates"][0]) for i, g in con.execute("SELECT id, geometry FROM grid_cells").fetchall()]
+
+    def covering(lat, lon):
+        px, py = Fraction(lon), Fraction(lat)
+        hits = []
+        for cid, ring in cells:
+            pts = [(Fraction(x), Fraction(y)) for x, y in ring]
+            on = any(((bx - ax) * (py - ay) - (by - ay) * (px - ax)) == 0 and min(ax, bx) <= px <= max(ax, bx)
+                     and min(ay, by) <= py <= max(ay, by) for (ax, ay), (bx, by) in zip(pts, pts[1:]))
+            inside = sum(1 for (ax, ay), (bx, by) in zip(pts, pts[1:])
+                         if (ay > py) != (by > py) and px < (bx - ax) * (py - ay) / (by - ay) + ax) % 2 == 1
+            if on or inside:
+                hits.append(cid)
+        return max(hits) if hits else None
+
+    lo, hi = con.execute("SELECT min(CAST(measured_at AS DATE)), max(CAST(measured_at AS DATE)) FROM rain_readings").fetchone()
+    daily = {(g, d): r for g, d, r, _ in duck_rows(path, reference_sql()["daily_cell_rain"], ["rain_readings"])}
+    chosen = con.execute(
+        "SELECT location_id, measure_day, sum_precipitation_mm_per_sqm FROM weather_days "
+        "QUALIFY row_number() OVER (PARTITION BY location_id, measure_day "
+        "ORDER BY CASE WHEN day_finished = false THEN 1 ELSE 0 END, id) = 1").fetchall()
+    expected = set()
+    for loc, day, mm in chosen:
+        if loc not in positions or not (lo <= day <= hi):
+            continue
+        cell = covering(*positions[loc])
+        if cell is None:
+            continue
+        expected.add((loc, day, cell, mm, daily.get((cell, day), 0) / 10.0))
+    got = {(r.location_id, r.day, r.geom_id, r.station_mm, r.radar_mm) for r in weather.station_vs_radar_rain(spark, path).collect()}
+    assert got == expected
