@@ -130,8 +130,9 @@ def _wet_on_cells(path, chosen):
     return {k: v for k, (_, v) in best.items()}
 
 
-def test_radar_archive_ingest(spark, data_root):
-    path = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_radar_archive_ingest(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
     con = duckdb.connect()
     end_day = con.execute(f"SELECT CAST(end_date AS DATE) FROM '{path}/harvest_checkpoint.parquet'").fetchone()[0]
     days = {end_day + dt.timedelta(days=k) for k in range((AS_OF.date() - end_day).days)}
@@ -208,10 +209,11 @@ def test_refresh_equals_ingest_then_update(spark, data_root, scratch):
     assert stepwise == whole
 
 
-def test_radar_stream_ingest_final_state(spark, data_root):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_radar_stream_ingest_final_state(spark, data_root, folder):
     from raincanopy.plans import streams
 
-    path = f"{data_root}/sf0.01"
+    path = f"{data_root}/{folder}"
     cells = _cells(path)
     best = {}
     for aid, _, _, fetched, status, content in _archives(path):

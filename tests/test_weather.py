@@ -131,8 +131,9 @@ def test_second_refresh_plans_only_unfinished(spark, data_root, scratch):
     assert not (planned & (stored - unfinished))
 
 
-def test_weather_stream_matches_latest_fetch(spark, data_root):
-    path = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weather_stream_matches_latest_fetch(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
     responses, days = _load(path)
     latest = {}
     for rid, loc, day, fetched, body in responses:
