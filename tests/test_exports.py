@@ -96,3 +96,25 @@ def test_layer_csv_round_trips_awkward_text(spark, scratch):
     df = spark.createDataFrame(rows, LAYER_SCHEMA)
     back = export_layer_csv(df, f"{scratch}/layer")
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_layer_csv_round_trips_random_text(spark):
+    import tempfile
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from raincanopy.sources.sinks import LAYER_SCHEMA, export_layer_csv
+
+    text = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")) | st.sampled_from(
+        [",", '"', "\n", " ", "\r"]), max_size=12))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.tuples(text, st.booleans()), min_size=1, max_size=8))
+    def check(values):
+        # Made-up layer rows with random district text.
+        rows = [(f"id{i}", 52.5, 13.4, 1.0, i, 0.5, 0.6, flag, d) for i, (d, flag) in enumerate(values)]
+        back = export_layer_csv(spark.createDataFrame(rows, LAYER_SCHEMA), tempfile.mkdtemp(prefix="csv-") + "/l")
+        assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+    check()
