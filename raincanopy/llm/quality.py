@@ -77,25 +77,31 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.offset, -30, 30)))
 
 
-def _hinge_weights(rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, cost: np.ndarray, rounds: int = 12) -> np.ndarray:
-    """Dual coordinate descent for the linear hinge loss; the last weight belongs to a constant feature."""
-    weights = np.zeros((1 << FEATURE_BITS) + 1)
+def _hinge_weights(rows: list[np.ndarray], scale: np.ndarray, signs: np.ndarray, cost: np.ndarray, rounds: int = 12) -> np.ndarray:
+    """Dual coordinate descent for the linear hinge loss.
+
+    A row lists the features of a text, whose values are ``scale`` brought to
+    length one; the last weight belongs to a constant feature 1.
+    """
+    weights, bias = np.zeros(len(scale)), 0.0
     alpha = np.zeros(len(rows))
-    length = np.array([values @ values for _, values in rows])
+    size = np.array([max(np.linalg.norm(scale[places]), 1e-9) for places in rows])
     shuffled = np.random.default_rng(1)
     for _ in range(rounds):
         moved = 0.0
         for row in shuffled.permutation(len(rows)):
-            places, values = rows[row]
-            gradient = signs[row] * (weights[places] @ values) - 1
-            new = min(max(alpha[row] - gradient / length[row], 0.0), cost[row])
+            places = rows[row]
+            values = scale[places] / size[row]
+            gradient = signs[row] * (weights[places] @ values + bias) - 1
+            new = min(max(alpha[row] - gradient / 2, 0.0), cost[row])
             if (step := new - alpha[row]) != 0.0:
                 weights[places] += step * signs[row] * values
+                bias += step * signs[row]
                 alpha[row] = new
                 moved = max(moved, abs(step))
         if moved < 1e-3:
             break
-    return weights
+    return np.append(weights, bias)
 
 
 def fit_quality(texts: pa.Array, labels: np.ndarray) -> QualityModel:
@@ -115,23 +121,21 @@ def fit_quality(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     held = np.arange(len(labels)) % 10 == 9
     if len(np.unique(labels[held])) < 2 or len(np.unique(labels[~held])) < 2:
         held[:] = False
-    sets, at = [], 0
+    fitted = np.flatnonzero(~held)
+    sets: list[np.ndarray] = []
+    counts = np.ones((2, size))
     for block in wordhash.blocks(texts):
         text, place = _features(block)
-        sets += np.split(place, np.searchsorted(text, np.arange(1, len(block))))
-        at += len(block)
-    fitted = np.flatnonzero(~held)
-    counts = [np.bincount(np.concatenate([sets[i] for i in fitted if labels[i] == value]), minlength=size) + 1.0 for value in (0, 1)]
-    seen = counts[0] + counts[1] > 3  # in two texts at least
+        known = labels[len(sets) : len(sets) + len(block)]
+        for value in (0, 1):
+            used = (known == value) & ~held[len(sets) : len(sets) + len(block)]
+            counts[value] += np.bincount(place[used[text]], minlength=size)
+        sets += np.split(place.astype(np.int32), np.searchsorted(text, np.arange(1, len(block))))
+    seen = counts.sum(axis=0) > 3  # in two texts at least
     scale = np.where(seen, np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum()), 0.0)
-    rows = []
-    for i in fitted:
-        values = scale[sets[i]]
-        values = np.append(values / max(np.sqrt(values @ values), 1e-9), 1.0)
-        rows.append((np.append(sets[i], size), values))
     share = labels[fitted].mean()
     cost = np.where(labels[fitted] == 1, 0.5 / share, 0.5 / (1 - share))
-    weights = _hinge_weights(rows, labels[fitted] * 2 - 1, cost)
+    weights = _hinge_weights([sets[i] for i in fitted], scale, labels[fitted] * 2 - 1, cost)
     model = QualityModel(scale, weights[:-1], float(weights[-1]), 1.0, 0.0)
     at = np.flatnonzero(held) if held.any() else fitted
     slope, offset = logistic_fit(model.margins(texts.take(pa.array(at)))[:, None], labels[at], np.array([4.0, 0.0]), 0.1)

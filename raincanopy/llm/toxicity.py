@@ -135,45 +135,46 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(signal, -30, 30)))
 
 
-def _support(entry: np.ndarray, partner: np.ndarray, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct entry and the number of different partners it occurs with."""
-    if among is not None:
-        kept = wordhash.HashSet(among).find(entry)[0]
-        entry, partner = entry[kept], partner[kept]
-    _, first = np.unique(wordhash.mixed(entry * np.uint64(3) + partner), return_index=True)
-    return np.unique(entry[first], return_counts=True)
+def _support(texts: pa.Array, size: int, among: wordhash.HashSet | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+    """Words (``size`` 0) or stems of that many bytes, the number of different partners each has, and all words.
 
-
-def _learned(texts: pa.Array, labels: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """Words and stems that mark toxic texts, each with its log-ratio.
+    A word's partner is the word before it.  A stem's is the whole word; if
+    only the stems ``among`` a set are counted, it is the pair of both.  Pairs
+    are reduced block by block, so they never add up to the texts' size.
+    """
+    pairs, entries, total = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], 0
+    for block in wordhash.blocks(texts):
+        words = wordhash.find_words(block)
+        own = words.hashes()
+        total += len(own)
+        entry, partner = own, np.concatenate([own[:1], own[:-1]])
+        if size:
+            entry, partner = words.hashes(size), own if among is None else own + wordhash.mixed(partner)
+        if among is not None:
+            kept = among.find(entry)[0]
+            entry, partner = entry[kept], partner[kept]
+        found, first = np.unique(wordhash.mixed(entry * np.uint64(3) + partner), return_index=True)
+        pairs.append(found)
+        entries.append(entry[first])
+    _, first = np.unique(np.concatenate(pairs), return_index=True)
+    return *np.unique(np.concatenate(entries)[first], return_counts=True), total
+
+
+def _learned(toxic: pa.Array, others: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words (``size`` 0) or stems that mark toxic texts, each with its log-ratio.
 
     A word's support is the number of different words it follows, a stem's
     the number of different words that begin with it, so many copies of one
     text count no more than one.  Against a stem counts every different pair
     of such a word and the one before it in other texts.
     """
-    kinds: list[list[dict]] = [[], []]
-    for value in (1, 0):
-        for block in wordhash.blocks(texts.filter(pa.array(labels == value))):
-            words = wordhash.find_words(block)
-            own = words.hashes()
-            before = np.concatenate([own[:1], own[:-1]])
-            partner = own if value else own + wordhash.mixed(before)
-            kinds[value].append({0: (own, before)} | {size: (words.hashes(size), partner) for size in STEM_BYTES})
-    if not kinds[1]:
-        nothing = (np.zeros(0, np.uint64), np.zeros(0))
-        return nothing, {size: nothing for size in STEM_BYTES}
-    learned = {}
-    for size in (0, *STEM_BYTES):
-        toxic, clean = ([np.concatenate([x[size][side] for x in kinds[value]] or [np.zeros(0, np.uint64)]) for side in (0, 1)] for value in (1, 0))
-        entries, support = _support(*toxic)
-        entries, support = entries[support >= MIN_SUPPORT], support[support >= MIN_SUPPORT]
-        others, count = _support(*clean, among=entries)
-        against = np.zeros(len(entries))
-        against[np.searchsorted(entries, others)] = count
-        ratio = np.log((support + 0.1) / (len(toxic[0]) + 1)) - np.log((against + 0.1) / (len(clean[0]) + 1))
-        learned[size] = (entries[ratio >= MIN_RATIO], ratio[ratio >= MIN_RATIO])
-    return learned.pop(0), learned
+    entries, support, total = _support(toxic, size)
+    entries, support = entries[support >= MIN_SUPPORT], support[support >= MIN_SUPPORT]
+    found, count, other_total = _support(others, size, wordhash.HashSet(entries))
+    against = np.zeros(len(entries))
+    against[np.searchsorted(entries, found)] = count
+    ratio = np.log((support + 0.1) / (total + 1)) - np.log((against + 0.1) / (other_total + 1))
+    return entries[ratio >= MIN_RATIO], ratio[ratio >= MIN_RATIO]
 
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
@@ -181,7 +182,8 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
 
     Without both labels the starting words and weights alone decide.
     """
-    (words, ratios), stems = _learned(texts, labels)
+    toxic, others = (texts.filter(pa.array(labels == value)) for value in (1, 0))
+    words, ratios = _learned(toxic, others, 0)
     lexicon = {int(entry): (INSULT, float(ratio)) for entry, ratio in zip(words, ratios, strict=True)}
     for role, listed in WORDS.items():
         for word in listed.split():
@@ -191,9 +193,9 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     entries = wordhash.HashSet(np.array(list(lexicon), np.uint64))
     roles = np.array([lexicon[int(entry)][0] for entry in entries.sorted], np.int8)
     weights = np.array([lexicon[int(entry)][1] for entry in entries.sorted])
-    model = ToxicityModel(
-        entries, roles, weights, {size: (wordhash.HashSet(found), ratio) for size, (found, ratio) in stems.items()}, np.append(PRIOR * 2, -3.5)
-    )
+    stems = {size: _learned(toxic, others, size) for size in STEM_BYTES}
+    stems = {size: (wordhash.HashSet(found), ratio) for size, (found, ratio) in stems.items()}
+    model = ToxicityModel(entries, roles, weights, stems, np.append(PRIOR * 2, -3.5))
     if len(np.unique(labels)) == 2:
         model.pattern_weights = logistic_fit(np.log1p(model.evidence(texts)), labels, model.pattern_weights)
     return model

@@ -28,10 +28,11 @@ def labelled_sample(
         docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
         .join(F.broadcast(picked[0].unionByName(picked[1])), F.col("_id") == F.col("_labelled"))
         .select("_order", "_text", "_label")
+        .orderBy("_order", "_text")
+        .select("_text", "_label")
         .toArrow()
-        .sort_by([("_order", "ascending"), ("_text", "ascending")])
     )
-    return rows["_text"].combine_chunks().cast(pa.large_string()), rows["_label"].to_numpy().astype(np.int64)
+    return rows["_text"].cast(pa.large_string()).combine_chunks(), rows["_label"].to_numpy().astype(np.int64)
 
 
 def logistic_fit(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, pull: float = 1.0) -> np.ndarray:
