@@ -85,15 +85,26 @@ def _home(words: str) -> tuple[str, ...]:
     return tuple(word for element in words.split() for word in (element.split(".")[0], *("." + name for name in element.split(".")[1:])))
 
 
-def _first_labels(page: list[Block]) -> list[bool]:
-    """Labels of a page that names its parts: what stands in an article or main element and in no side part of it.
+#: Elements and class words of everything that isn't the article.
+SIDES = frozenset("nav header footer aside form .ad .ads .comments .comment .sidebar .menu .footer .header .cookie".split())
 
-    On a page without such elements, long sentences outside side parts are the article.
+
+def _first_labels(pages: list[list[Block]]) -> list[tuple[list[Block], list[bool]]]:
+    """Pages that name their article, with a label for each block.
+
+    The article is what stands in an article or main element and in no side
+    part of it.  If no page has such an element, long texts outside side parts
+    and links are taken for it on all pages.
     """
-    side = {"nav", "header", "footer", "aside", "form", ".ad", ".ads", ".comments", ".comment", ".sidebar", ".menu", ".footer", ".header", ".cookie"}
-    own = [not side & set(block.path) for block in page]
-    named = [free and bool({"article", "main"} & set(block.path)) for block, free in zip(page, own, strict=True)]
-    return named if any(named) else [free and len(block.text) > 60 and block.linked * 4 < len(block.text) for block, free in zip(page, own, strict=True)]
+
+    def label(named: bool) -> list[tuple[list[Block], list[bool]]]:
+        def ours(block: Block) -> bool:
+            path = set(block.path)
+            return not SIDES & path and (bool({"article", "main"} & path) if named else len(block.text) > 60 and block.linked * 4 < len(block.text))
+
+        return [(page, labels) for page in pages if any(labels := [ours(block) for block in page])]
+
+    return label(True) or label(False)
 
 
 def _redressed(page: list[Block], labels: list[bool], strangers: list[str], pick: random.Random) -> tuple[list[Block], list[bool]]:
@@ -132,8 +143,7 @@ def train_labeller(pages: list[str]) -> BiLstm:
     copies teach the labeller pages that use other elements or only classes.
     """
     pick = random.Random(11)
-    read = [blocks for page in pages if (blocks := leaf_blocks(page))]
-    labelled = [(blocks, _first_labels(blocks)) for blocks in read]
+    labelled = _first_labels([leaf_blocks(page) for page in pages])
     strangers = [block.text for blocks, labels in labelled for block, label in zip(blocks, labels, strict=True) if label] or ["Thanks for sharing this."]
     shown = [(blocks[:TRAINING_BLOCKS], labels[:TRAINING_BLOCKS]) for blocks, labels in labelled]
     shown += [_redressed(*page, strangers, pick) for page in labelled for _ in range(2)]

@@ -45,7 +45,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.simhash_components(read_table(spark, data_dir, "documents")).drop("text_hash")
+    return simhash.simhash_components(read_table(spark, data_dir, "documents")).drop("group", "text_hash")
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:

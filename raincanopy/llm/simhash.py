@@ -142,8 +142,9 @@ def simhash_components(
     bits; a group holds all texts that a chain of links connects.  One row
     comes out for each row of ``docs``, repeated or not: ``doc_id``,
     ``fingerprint`` (16 hexadecimal digits), ``component_id`` (the smallest id
-    in the group; null only if no text of the group has one) and ``text_hash``
-    (of the id and the text, to find the row again).  A null text counts as an
+    in the group; null only if no text of the group has one), ``group`` (a number
+    that only this group has, even if ids repeat) and ``text_hash`` (of the id
+    and the text, to find the row again).  A null text counts as an
     empty one; texts without words share the fingerprint zero.
     """
     spark = docs.sparkSession
@@ -160,9 +161,9 @@ def simhash_components(
     roots = connected_components(near_fingerprints(distinct, "print", max_bits), "a", "b")
     grouped = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     lowest = grouped.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    groups = stage(grouped.join(lowest, "root").select("print", "component_id"), f"{folder}/groups")
+    groups = stage(grouped.join(lowest, "root").select("print", "root", "component_id"), f"{folder}/groups")
     return prints.join(groups, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", F.col("root").alias("group"), "text_hash"
     )
 
 
@@ -173,15 +174,20 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     stays; rows without an id come last in their group.
     """
     groups = simhash_components(docs, id_col=id_col, text_col=text_col, **options)
-    first = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("print")).agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
-    )
-    kept = first.select(F.col("first.text_hash").alias("_kept_text_hash"))
-    marked = docs.withColumn("_text_hash", F.xxhash64(id_col, text_col))
-    repeats = Window.partitionBy("_text_hash").orderBy("_text_hash")
+    first = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
+    kept = first.select(F.col("first.text_hash").alias("kept_hash"))
+    mark, repeat = _unused(docs, "text_hash"), _unused(docs, "repeat")
+    marked = docs.withColumn(mark, F.xxhash64(id_col, text_col))
     return (
-        marked.join(kept, F.col("_text_hash") == F.col("_kept_text_hash"), "left_semi")
-        .withColumn("_repeat", F.row_number().over(repeats))
-        .where("_repeat = 1")
-        .drop("_text_hash", "_repeat")
+        marked.join(kept, marked[mark] == kept["kept_hash"], "left_semi")
+        .withColumn(repeat, F.row_number().over(Window.partitionBy(mark).orderBy(mark)))
+        .where(F.col(repeat) == 1)
+        .drop(mark, repeat)
     )
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as make it new to ``docs``."""
+    while name in docs.columns:
+        name = "_" + name
+    return name
