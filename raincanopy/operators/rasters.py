@@ -42,13 +42,14 @@ def _header(key: str) -> Column:
     return F.regexp_extract(F.col("text"), rf"(?im)^\s*{key}\s+(\S+)\s*$", 1)
 
 
-def raster_headers(members: DataFrame) -> DataFrame:
+def raster_headers(members: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per valid raster member with its parsed header and data lines.
 
     ``members`` carries ``archive_id``, ``member`` and ``text``.  Returns
     ``archive_id, member, measured_at, ncols, nrows, xll, yll, cs, nodata,
     rows`` (the non-empty data lines, north first) and ``row0, col0``: the
-    lattice row and column of the raster's north-west pixel.
+    lattice row and column of the raster's north-west pixel.  Member columns
+    named in ``keep`` stay.
     """
     stamped = stamp_members(members).where("valid")
     lines = F.split(F.col("text"), r"\r?\n")
@@ -56,6 +57,7 @@ def raster_headers(members: DataFrame) -> DataFrame:
         "archive_id",
         "member",
         "measured_at",
+        *keep,
         _header("ncols").cast("int").alias("ncols"),
         _header("nrows").cast("int").alias("nrows"),
         _header("xllcorner").cast("double").alias("xll"),
@@ -73,7 +75,7 @@ def raster_headers(members: DataFrame) -> DataFrame:
     )
 
 
-def raster_pixels(members: DataFrame, block: Column | None = None) -> DataFrame:
+def raster_pixels(members: DataFrame, block: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per pixel of every valid raster member.
 
     ``members`` carries ``archive_id``, ``member`` and ``text``.  Returns
@@ -82,8 +84,9 @@ def raster_pixels(members: DataFrame, block: Column | None = None) -> DataFrame:
     NULL for NODATA.  When ``block`` is a struct column with ``row_min,
     row_max, col_min, col_max``, raster rows and columns outside it are cut
     before exploding, so a clip to a small area never materialises the rest.
+    Member columns named in ``keep`` stay.
     """
-    based = raster_headers(members)
+    based = raster_headers(members, keep)
     if block is not None:
         based = based.withColumn("_blk", block)
         first_i = F.greatest(F.lit(0), F.col("_blk.row_min") - F.col("row0"))
@@ -109,6 +112,7 @@ def raster_pixels(members: DataFrame, block: Column | None = None) -> DataFrame:
         "archive_id",
         "member",
         "measured_at",
+        *keep,
         (F.col("row0") + F.col("_i")).cast("int").alias("grid_row"),
         (F.col("col0") + F.col("_j")).cast("int").alias("grid_col"),
         (F.col("xll") + (F.col("_j") + 0.5) * F.col("cs")).alias("x"),

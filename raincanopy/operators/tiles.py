@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 MAX_FEATURES = 2000
 MIN_ZOOM = 0
 MAX_ZOOM = 14
+# Zooms built together from one higher zoom: a tile's candidates are then at
+# most the capped rows of 4 ** ZOOMS_AT_ONCE tiles.
+ZOOMS_AT_ONCE = 5
 
 
 def tile_x(lng: Column, scale: Column) -> Column:
@@ -46,34 +49,70 @@ def choose_max_zoom(points: DataFrame, share: float = 0.95, top_zoom: int = 22,
 
     A pixel at zoom ``z`` is the tile formula at ``2^z * tile_pixels``.  One
     row: ``max_zoom`` (``top_zoom`` when no zoom reaches the share) and the
-    occupied pixels at it.  Distinct positions are counted once, then each
-    zoom's distinct pixels; both are distributed aggregations.
+    occupied pixels at it.  A pixel's parent is found by halving its indexes,
+    so lower zooms are counted from the distinct pixels of a higher one.
     """
     positions = points.where(F.col("lng").isNotNull() & F.col("lat").isNotNull()).select("lng", "lat").distinct()
     total = positions.agg(F.count("*")).scalar()
-    zoomed = positions.withColumn("z", F.explode(F.sequence(F.lit(0), F.lit(top_zoom))))
-    scale = F.pow(F.lit(2.0), F.col("z")) * F.lit(float(tile_pixels))
-    pixels = zoomed.select("z", tile_x(F.col("lng"), scale).alias("px"), tile_y(F.col("lat"), scale).alias("py"))
-    occupied = pixels.distinct().groupBy("z").agg(F.count("*").alias("occupied"))
-    enough = occupied.where(F.col("occupied") >= F.lit(share) * total)
-    best = occupied.where(F.col("z") == F.coalesce(enough.agg(F.min("z")).scalar(), F.lit(top_zoom)))
-    return best.select(F.col("z").cast("int").alias("max_zoom"), F.col("occupied").cast("bigint"))
-
-
-def thin_tiles(tiles: DataFrame, max_features: int = MAX_FEATURES, spread: int = 32) -> DataFrame:
+    scale = F.lit(2.0**top_zoom * tile_pixels)
+    pixels = positions.select(tile_x(F.col("lng"), scale).alias("px"), tile_y(F.col("lat"), scale).alias("py")).distinct()
+    counts, zoom = None, top_zoom
+    while zoom >= 0:
+        lowest = max(0, zoom - ZOOMS_AT_ONCE + 1)
+        up = F.lit(zoom) - F.col("z")
+        parents = pixels.withColumn("z", F.explode(F.sequence(F.lit(lowest), F.lit(zoom)))).select(
+            "z", F.floor(F.col("px") / F.pow(F.lit(2.0), up)).alias("px"), F.floor(F.col("py") / F.pow(F.lit(2.0), up)).alias("py")
+        ).distinct()
+        some = parents.groupBy("z").agg(F.count("*").alias("occupied"))
+        counts = some if counts is None else counts.unionByName(some)
+        pixels = pixels.select(*(F.floor(F.col(c) / 2.0 ** (zoom - lowest + 1)).alias(c) for c in ("px", "py"))).distinct()
+        zoom = lowest - 1
+    met = F.col("occupied") >= F.lit(share) * total
+    best = counts.agg(F.min(F.when(met, F.struct("z", "occupied"))).alias("met"), F.max(F.struct("z", "occupied")).alias("top"))
+    found = best.where("top is not null").select(F.coalesce("met", "top").alias("found"))
+    return found.select(F.col("found.z").cast("int").alias("max_zoom"), F.col("found.occupied").cast("bigint").alias("occupied"))
+
+
+def thin_tiles(tiles: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
     """Keep, per tile ``(z, x, y)``, the ``max_features`` rows with the smallest
     ``(md5(id), id)``.
 
-    Two rounds keep a crowded tile (zoom 0 holds every point) from landing
-    whole in one task: each tile is first split ``spread`` ways by a hash of
-    the id and capped within each part, then the at most ``spread *
-    max_features`` survivors of a tile are capped together.  The kept rows
-    are the same as a single ranking over the whole tile.
+    Two rounds keep a crowded tile from landing whole in one task: it is first
+    capped within each input partition's share of it, then the survivors are
+    capped together.  The number of shares grows with the data, and the kept
+    rows are the same as those of a single ranking over the whole tile.
+    """
+    keyed = tiles.withColumn("_h", F.md5(F.col("id"))).withColumn("_share", F.spark_partition_id())
+    survivors = _smallest(keyed, max_features, "z", "x", "y", "_share")
+    return _smallest(survivors, max_features, "z", "x", "y").drop("_h", "_share")
+
+
+def _smallest(keyed: DataFrame, count: int, *tile: str) -> DataFrame:
+    order = Window.partitionBy(*tile).orderBy("_h", "id")
+    return keyed.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= count).drop("_rank")
+
+
+def tile_pyramid(
+    points: DataFrame, max_features: int = MAX_FEATURES, min_zoom: int = MIN_ZOOM, max_zoom: int = MAX_ZOOM
+) -> DataFrame:
+    """Points placed in their tiles at all zooms and capped per tile as by :func:`thin_tiles`.
+
+    The order within a tile is the same at every zoom, so a tile's rows are
+    found among the survivors of the tiles inside it.  Only the top zoom ranks
+    all points; the zooms below are built a few at a time from the survivors,
+    whose number per tile is bounded.
     """
-    keyed = tiles.withColumn("_h", F.md5(F.col("id"))).withColumn("_part", F.pmod(F.hash("id"), F.lit(spread)))
-    order = [F.col("_h"), F.col("id")]
-    first = Window.partitionBy("z", "x", "y", "_part").orderBy(*order)
-    survivors = keyed.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= max_features)
-    second = Window.partitionBy("z", "x", "y").orderBy(*order)
-    kept = survivors.withColumn("_rank", F.row_number().over(second)).where(F.col("_rank") <= max_features)
-    return kept.drop("_rank", "_h", "_part")
+    level = thin_tiles(assign_tiles(points, max_zoom, max_zoom), max_features).withColumn("_h", F.md5(F.col("id")))
+    pyramid, zoom = level, max_zoom
+    while zoom > min_zoom:
+        lowest = max(min_zoom, zoom - ZOOMS_AT_ONCE)
+        up = F.pow(F.lit(2.0), F.lit(zoom) - F.col("z"))
+        parents = (
+            level.withColumn("z", F.explode(F.sequence(F.lit(lowest), F.lit(zoom - 1))))
+            .withColumn("x", F.floor(F.col("x") / up).cast("int"))
+            .withColumn("y", F.floor(F.col("y") / up).cast("int"))
+        )
+        below = _smallest(parents, max_features, "z", "x", "y")
+        pyramid = pyramid.unionByName(below)
+        level, zoom = below.where(F.col("z") == lowest), lowest
+    return pyramid.drop("_h")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raincanopy.config import NEARBY_TOLERANCE_DEG, WATERING_DAYS
+from raincanopy.config import NEARBY_TOLERANCE_DEG, RAIN_DAYS, WATERING_DAYS
 from raincanopy.functions import geometry as geo
 from raincanopy.functions.timecols import ntz
 from raincanopy.operators.grid import grid_extent, parse_cells
@@ -23,6 +23,10 @@ from raincanopy.operators.spatial import point_candidates
 CELL_BUCKET_DEG = 0.02
 
 
+# Trees that take their cell's series in one task; more crowded cells are split.
+TREES_PER_PART = 20_000
+
+
 def district_key(col: str | Column) -> Column:
     """District (or species) key: surrounding white space removed, lower case."""
     c = F.col(col) if isinstance(col, str) else col
@@ -107,33 +111,36 @@ def tree_cell_candidates(
 ) -> DataFrame:
     """Tree and cell pairs within ``tolerance`` degrees, with exact relation.
 
-    Returns ``tree_id, cell_id, covered, distance``; ``covered`` is inside or
+    Returns ``tree_id, cell_id, covered, distance`` and any further columns of
+    ``trees``, which should be few and narrow; ``covered`` is inside or
     on the boundary, ``distance`` is 0 for covered pairs.  Candidates come
     from a bucket equi-join on padded cell boxes; the exact tests are plain
     arithmetic on the cell corners.
     """
-    pts = trees.select(F.col("id").alias("tree_id"), F.col("lng").alias("_px"), F.col("lat").alias("_py"))
+    kept = [c for c in trees.columns if c not in ("id", "lng", "lat")]
+    pts = trees.select(F.col("id").alias("tree_id"), F.col("lng").alias("_px"), F.col("lat").alias("_py"), *kept)
     pairs = point_candidates(pts, cell_quads(cells), "_px", "_py", CELL_BUCKET_DEG, tolerance)
-    rel = pairs.select("tree_id", "cell_id", geo.quad_covers("_px", "_py").alias("covered"), *[
+    rel = pairs.select("tree_id", "cell_id", geo.quad_covers("_px", "_py").alias("covered"), *kept, *[
         c for c in pairs.columns if c.startswith("q") or c in ("_px", "_py")
     ])
     return rel.select(
         "tree_id",
         "cell_id",
         "covered",
+        *kept,
         F.when(F.col("covered"), F.lit(0.0)).otherwise(geo.quad_boundary_distance("_px", "_py")).alias("distance"),
     ).where(F.col("distance") <= tolerance)
 
 
 def trees_covered_by_cells(trees: DataFrame, cells: DataFrame) -> DataFrame:
     """Per covered tree: the highest covering cell id and the number of covering cells."""
-    cand = tree_cell_candidates(trees, cells, 0.0).where("covered")
+    cand = tree_cell_candidates(trees.select("id", "lng", "lat"), cells, 0.0).where("covered")
     return cand.groupBy("tree_id").agg(F.max("cell_id").alias("cell_id"), F.count("*").cast("int").alias("n_cells"))
 
 
 def trees_near_cells(trees: DataFrame, cells: DataFrame, tolerance: float = NEARBY_TOLERANCE_DEG) -> DataFrame:
     """Trees no cell covers: lowest-id cell within ``tolerance`` and its distance."""
-    cand = tree_cell_candidates(trees, cells, tolerance)
+    cand = tree_cell_candidates(trees.select("id", "lng", "lat"), cells, tolerance)
     per_tree = cand.groupBy("tree_id").agg(
         F.max(F.col("covered").cast("int")).alias("_cov"),
         F.min_by(F.struct("cell_id", "distance"), "cell_id").alias("_near"),
@@ -159,11 +166,10 @@ def assign_cells(
     per_tree = cand.groupBy("tree_id").agg(
         F.max(F.when(F.col("covered"), F.col("cell_id"))).alias("_cov"),
         F.min("cell_id").alias("_near"),
+        F.first("_open").alias("_open"),
     )
-    open_flags = narrow.select(F.col("id").alias("tree_id"), "_open")
-    joined = per_tree.join(open_flags, "tree_id", "inner")
     eligible = F.lit(True) if refresh_nearby else F.col("_open")
-    return joined.select(
+    return per_tree.select(
         "tree_id",
         F.coalesce(F.col("_cov"), F.when(eligible, F.col("_near"))).alias("cell_id"),
         F.when(F.col("_cov").isNotNull(), F.lit("covered")).when(eligible, F.lit("nearby")).alias("source"),
@@ -177,45 +183,54 @@ def update_tree_rain(
     tolerance: float = NEARBY_TOLERANCE_DEG,
     refresh_nearby: bool = False,
     include_dry_cells: bool = False,
+    days: int = RAIN_DAYS,
 ) -> DataFrame:
     """Next tree table: matched trees take their cell's series and total.
 
     Only cells with a series take part, so a tree whose cell had no wet hour
     in the window keeps its stored values; ``include_dry_cells=True`` gives
-    every cell a series (all zeros when dry) so such trees drop to 0.
-    Other trees keep their stored values.
-    All other columns are unchanged; a ``_source`` column tells which rule set
-    the rain (``covered``, ``nearby`` or ``kept``).  Tree and cell are resolved
-    on narrow rows first; the 720-value arrays are attached last.
+    every cell a series (``24 * days`` zeros when dry) so such trees drop to 0.
+    Other trees keep their stored values.  All other columns are unchanged; a
+    ``_source`` column tells which rule set the rain (``covered``, ``nearby``
+    or ``kept``).
+
+    Tree and cell are resolved on narrow rows first; the long arrays are
+    attached last, by cell and part.  A cell has one part for every
+    ``TREES_PER_PART`` of its trees, so a crowded cell spreads over as many
+    tasks as its trees need.
     """
     if include_dry_cells:
-        n = series.select(F.size("radolan_days")).limit(1)
-        zeros = F.array_repeat(F.lit(0), n.scalar())
+        zeros = F.array_repeat(F.lit(0), 24 * days)
         series = cells.select(F.col("id").alias("geom_id")).join(series, "geom_id", "left").select(
             "geom_id",
             F.coalesce("radolan_days", zeros).alias("radolan_days"),
             F.coalesce("radolan_sum", F.lit(0).cast("bigint")).alias("radolan_sum"),
         )
-    live = cells.join(series.select(F.col("geom_id").alias("id")), "id", "left_semi")
+        live = cells
+    else:
+        live = cells.join(series.select(F.col("geom_id").alias("id")), "id", "left_semi")
     assigned = assign_cells(trees, live, tolerance, refresh_nearby)
-    rain = series.select(
-        F.col("geom_id").alias("cell_id"),
+    # At most one row for each cell of the lattice (810,000 pairs of numbers).
+    crowded = F.broadcast(
+        assigned.groupBy("cell_id").agg(F.ceil(F.count("*") / TREES_PER_PART).alias("_parts")).where("_parts > 1")
+    )
+    placed = trees.join(assigned, F.col("id") == F.col("tree_id"), "left").join(crowded, "cell_id", "left")
+    # Trees without a cell find no series; a hash of their ids keeps them from meeting in one task.
+    parts = F.when(F.col("cell_id").isNull(), 1 << 30).otherwise(F.coalesce("_parts", F.lit(1)))
+    kept_days = F.when(F.col("source").isNull(), F.col("radolan_days"))
+    placed = placed.withColumn("_part", F.pmod(F.xxhash64("id"), parts)).withColumn("radolan_days", kept_days)
+    rain = series.join(crowded, F.col("geom_id") == F.col("cell_id"), "left").select(
+        F.col("geom_id").alias("_cell"),
+        F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)).alias("_cell_part"),
         F.col("radolan_sum").alias("_new_sum"),
         F.col("radolan_days").alias("_new_days"),
     )
-    matched = assigned.join(rain, "cell_id", "inner")
-    cols = [c for c in trees.columns]
-    out = trees.join(matched, F.col("id") == F.col("tree_id"), "left")
-    select = []
-    for c in cols:
-        if c == "radolan_sum":
-            select.append(F.coalesce(F.col("_new_sum"), F.when(F.col("source").isNull(), F.col("radolan_sum"))).alias(c))
-        elif c == "radolan_days":
-            select.append(F.when(F.col("source").isNull(), F.col("radolan_days")).otherwise(F.col("_new_days")).alias(c))
-        else:
-            select.append(F.col(c))
-    select.append(F.coalesce(F.col("source"), F.lit("kept")).alias("_source"))
-    return out.select(*select)
+    out = placed.join(rain, (F.col("cell_id") == F.col("_cell")) & (F.col("_part") == F.col("_cell_part")), "left")
+    new = {
+        "radolan_sum": F.coalesce(F.col("_new_sum"), F.when(F.col("source").isNull(), F.col("radolan_sum"))),
+        "radolan_days": F.coalesce("_new_days", "radolan_days"),
+    }
+    return out.select(*(new.get(c, F.col(c)).alias(c) for c in trees.columns), F.coalesce(F.col("source"), F.lit("kept")).alias("_source"))
 
 
 def tree_water_layer(

@@ -14,14 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raincanopy.config import RAIN_DAYS
 from raincanopy.functions.timecols import date_lit, day_span
 from raincanopy.operators import ingest as I
 from raincanopy.operators import readings as R
 from raincanopy.operators import trees as T
-from raincanopy.operators.rasters import clip_to_cells, raster_pixels, stamp_members
-from raincanopy.session import new_run_dir, read_table, run_time, stage
-from raincanopy.sources.archives import archive_tile, choose_usable_archives, expand_archives
+from raincanopy.operators.rasters import clip_to_cells, lattice_block, raster_pixels, stamp_members
+from raincanopy.session import new_run_dir, rain_days, read_table, run_time, stage, table_path
+from raincanopy.sources.archives import archive_tile, choose_usable_archives, chosen_members, expand_archives
 from raincanopy.sources.sinks import export_geojson_features
 
 TREE_RAIN_COLUMNS = ["id", "radolan_sum", "radolan_days"]
@@ -92,7 +91,8 @@ def wet_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raster pixels on the stored radar cells, with the cell id; values as parsed."""
     cells = read_table(spark, data_dir, "grid_cells")
-    return clip_to_cells(_pixels(spark, data_dir, "clipped_pixels"), cells).select(
+    members, _ = readable_members(spark, data_dir, "clipped_pixels")
+    return clip_to_cells(raster_pixels(members, lattice_block(cells)), cells).select(
         "archive_id", "measured_at", "geom_id", "value"
     )
 
@@ -112,7 +112,7 @@ def archive_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = read_table(spark, data_dir, "radar_archives")
     start = I.load_range_start(read_table(spark, data_dir, "harvest_checkpoint"))
     end = _load_end(as_of)
-    chosen = choose_usable_archives(I.archives_in_range(archives, start, end)).where(F.col("member").isNull())
+    chosen = choose_usable_archives(I.archives_in_range(archives, start, end))
     days = archives.select(archive_tile().alias("tile")).distinct().select(
         "tile", F.explode(day_span(start, date_lit(end))).alias("day")
     )
@@ -126,26 +126,28 @@ def archive_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings; with their ``day`` if an earlier merge wrote the table by day."""
+    as_written = spark.read.parquet(table_path(data_dir, "rain_readings"))
+    return as_written if "day" in as_written.columns else read_table(spark, data_dir, "rain_readings")
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str, out: str, as_of: dt.datetime, days: int) -> DataFrame:
     """Bring the reading store forward; write readings, report, then checkpoint."""
     archives = read_table(spark, data_dir, "radar_archives")
-    stored = read_table(spark, data_dir, "rain_readings")
     checkpoint = read_table(spark, data_dir, "harvest_checkpoint")
     cells = read_table(spark, data_dir, "grid_cells")
     start = I.load_range_start(checkpoint)
     end = _load_end(as_of)
-    chosen = stage(choose_usable_archives(I.archives_in_range(archives, start, end)), f"{out}/chosen_archives")
+    choice = stage(choose_usable_archives(I.archives_in_range(archives, start, end)), f"{out}/archive_choice")
     load_days = archives.select(archive_tile().alias("tile")).distinct().select(
         "tile", F.explode(day_span(start, date_lit(end))).alias("archive_day")
     )
-    usable = chosen.where(F.col("member").isNull() & F.col("archive_id").isNotNull())
+    usable = choice.where(F.col("archive_id").isNotNull())
     load_days.join(usable, ["tile", "archive_day"], "left_anti").write.parquet(f"{out}/days_without_archive")
-    members = chosen.where(F.col("member").isNotNull())
-    new = I.wet_cell_readings(members, cells)
-    merged = I.merge_readings(stored, new, as_of, days)
-    readings = stage(
-        merged.withColumn("day", F.to_date("measured_at")), f"{out}/rain_readings", ["day"]
-    ).select(*R.READING_COLUMNS)
+    new = stage(I.wet_cell_readings(chosen_members(archives, choice), cells), f"{out}/new_readings")
+    merged = I.merge_readings(stored_readings(spark, data_dir), new, as_of, days)
+    readings = stage(merged, f"{out}/rain_readings", ["day"]).select(*R.READING_COLUMNS)
     I.next_checkpoint(checkpoint, start, end, as_of).write.parquet(f"{out}/harvest_checkpoint")
     return readings
 
@@ -160,7 +162,7 @@ def radar_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     as_of = run_time(spark)
     out = new_run_dir(spark, "radar_archive_ingest")
-    return incremental_ingest(spark, data_dir, out, as_of, RAIN_DAYS)
+    return incremental_ingest(spark, data_dir, out, as_of, rain_days(spark))
 
 
 def rebuild_readings_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,13 +176,11 @@ def rebuild_readings_from_archives(spark: SparkSession, data_dir: str) -> DataFr
     out = new_run_dir(spark, "rebuild_readings_from_archives")
     archives = read_table(spark, data_dir, "radar_archives")
     cells = read_table(spark, data_dir, "grid_cells")
-    chosen = stage(choose_usable_archives(archives), f"{out}/chosen_archives")
-    members = chosen.where(F.col("member").isNotNull())
-    empty = read_table(spark, data_dir, "rain_readings").where(F.lit(False))
-    new = I.number_new_readings(empty, I.wet_cell_readings(members, cells))
-    kept = R.expire_readings(new, as_of, RAIN_DAYS)
-    readings = stage(kept.withColumn("day", F.to_date("measured_at")), f"{out}/rain_readings", ["day"])
-    loaded = chosen.where(F.col("member").isNull() & F.col("archive_id").isNotNull())
+    choice = stage(choose_usable_archives(archives), f"{out}/archive_choice")
+    new = I.number_new_readings(None, I.wet_cell_readings(chosen_members(archives, choice), cells))
+    kept = R.expire_readings(new, as_of, rain_days(spark))
+    readings = stage(I.by_day(kept.withColumn("day", F.to_date("measured_at"))), f"{out}/rain_readings", ["day"])
+    loaded = choice.where(F.col("archive_id").isNotNull())
     loaded.agg(
         F.lit(1).alias("id"),
         F.lit(as_of.date()).alias("collection_date"),
@@ -191,15 +191,15 @@ def rebuild_readings_from_archives(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def window_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings measured strictly after run time minus 30 days; no upper bound."""
-    return R.window_readings(read_table(spark, data_dir, "rain_readings"), run_time(spark), RAIN_DAYS)
+    """Readings measured strictly after run time minus the rain window; no upper bound."""
+    return R.window_readings(read_table(spark, data_dir, "rain_readings"), run_time(spark), rain_days(spark))
 
 
 def expire_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention of the reading store, written as the next store."""
-    kept = R.expire_readings(read_table(spark, data_dir, "rain_readings"), run_time(spark), RAIN_DAYS)
+    kept = R.expire_readings(read_table(spark, data_dir, "rain_readings"), run_time(spark), rain_days(spark))
     out = new_run_dir(spark, "expire_readings")
-    return stage(kept.withColumn("day", F.to_date("measured_at")), f"{out}/rain_readings", ["day"]).select(
+    return stage(I.by_day(kept.withColumn("day", F.to_date("measured_at"))), f"{out}/rain_readings", ["day"]).select(
         *R.READING_COLUMNS
     )
 
@@ -208,14 +208,14 @@ def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading store cleaned to the highest id per cell and hour, written back."""
     clean = R.dedup_readings(read_table(spark, data_dir, "rain_readings"))
     out = new_run_dir(spark, "dedup_readings")
-    return stage(clean.withColumn("day", F.to_date("measured_at")), f"{out}/rain_readings", ["day"]).select(
+    return stage(I.by_day(clean.withColumn("day", F.to_date("measured_at"))), f"{out}/rain_readings", ["day"]).select(
         *R.READING_COLUMNS
     )
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "rain_readings")
-    return R.cell_series(readings, run_time(spark), RAIN_DAYS)
+    return R.cell_series(readings, run_time(spark), rain_days(spark))
 
 
 def cell_rain_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,29 +279,32 @@ def tree_rain_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the next tree table with all other columns unchanged.
     """
-    trees = read_table(spark, data_dir, "street_trees")
-    cells = read_table(spark, data_dir, "grid_cells")
-    updated = T.update_tree_rain(trees, cells, _series(spark, data_dir))
     out = new_run_dir(spark, "tree_rain_update")
-    staged = stage(updated.drop("_source"), f"{out}/street_trees")
-    return staged.select(*TREE_RAIN_COLUMNS)
+    updated = updated_trees(spark, data_dir, out, read_table(spark, data_dir, "rain_readings"))
+    return stage(updated.drop("_source"), f"{out}/street_trees").select(*TREE_RAIN_COLUMNS)
+
+
+def updated_trees(spark: SparkSession, data_dir: str, out: str, readings: DataFrame, **options: bool) -> DataFrame:
+    """The tree table with the rain of ``readings``; the cell series are written once, as they are needed twice."""
+    days = rain_days(spark)
+    series = stage(R.cell_series(readings, run_time(spark), days), f"{out}/cell_series")
+    trees, cells = read_table(spark, data_dir, "street_trees"), read_table(spark, data_dir, "grid_cells")
+    return T.update_tree_rain(trees, cells, series, days=days, **options)
 
 
 def dry_cell_rain_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree rain update in which every cell takes part: a tree whose cell had
     no wet hour in the window drops to an all-zero series instead of keeping its
     stored values."""
-    trees = read_table(spark, data_dir, "street_trees")
-    cells = read_table(spark, data_dir, "grid_cells")
-    updated = T.update_tree_rain(trees, cells, _series(spark, data_dir), include_dry_cells=True)
-    return updated.select(*TREE_RAIN_COLUMNS)
+    out = new_run_dir(spark, "dry_cell_rain_update")
+    readings = read_table(spark, data_dir, "rain_readings")
+    return updated_trees(spark, data_dir, out, readings, include_dry_cells=True).select(*TREE_RAIN_COLUMNS)
 
 
 def tree_rain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees whose rain total changes in the refresh, with the rule that set it."""
     trees = read_table(spark, data_dir, "street_trees")
-    cells = read_table(spark, data_dir, "grid_cells")
-    updated = T.update_tree_rain(trees, cells, _series(spark, data_dir))
+    updated = updated_trees(spark, data_dir, new_run_dir(spark, "tree_rain_changes"), read_table(spark, data_dir, "rain_readings"))
     old = trees.select("id", F.col("radolan_sum").alias("old_sum"))
     new = updated.select("id", F.col("radolan_sum").alias("new_sum"), F.col("_source").alias("source"))
     j = old.join(new, "id", "inner")
@@ -315,11 +318,10 @@ def tree_rainfall_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table; each step reads the previous step's written output, so a restart
     after a stop recomputes the same tables.
     """
-    as_of = run_time(spark)
-    out = new_run_dir(spark, "tree_rainfall_refresh")
-    readings = incremental_ingest(spark, data_dir, out, as_of, RAIN_DAYS)
-    series = R.cell_series(readings, as_of, RAIN_DAYS)
-    trees = read_table(spark, data_dir, "street_trees")
-    cells = read_table(spark, data_dir, "grid_cells")
-    updated = T.update_tree_rain(trees, cells, series).drop("_source")
-    return stage(updated, f"{out}/street_trees").select(*TREE_RAIN_COLUMNS)
+    return refresh_tree_rain(spark, data_dir, new_run_dir(spark, "tree_rainfall_refresh")).select(*TREE_RAIN_COLUMNS)
+
+
+def refresh_tree_rain(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Load new archives, then write the next tree table to ``out`` and return it."""
+    readings = incremental_ingest(spark, data_dir, out, run_time(spark), rain_days(spark))
+    return stage(updated_trees(spark, data_dir, out, readings).drop("_source"), f"{out}/street_trees")

@@ -24,13 +24,13 @@ def choose_max_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
 def thin_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree tiles capped at 2000 trees each by a repeatable md5 choice."""
     trees = read_table(spark, data_dir, "street_trees").select("id", "lng", "lat")
-    return Ti.thin_tiles(Ti.assign_tiles(trees)).select("z", "x", "y", "id")
+    return Ti.tile_pyramid(trees).select("z", "x", "y", "id")
 
 
 def tree_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree layer placed in tiles at zooms 0 to 14, capped per tile, written by zoom."""
     layer = build_layer(spark, data_dir).select("id", "lng", "lat", "total_water_sum_liters", "is_adopted_by_users")
-    thinned = Ti.thin_tiles(Ti.assign_tiles(layer))
+    thinned = Ti.tile_pyramid(layer)
     out = new_run_dir(spark, "tree_tile_pyramid")
     staged = stage(
         thinned.select("z", "x", "y", "id", "total_water_sum_liters", "is_adopted_by_users"), f"{out}/tiles", ["z"]

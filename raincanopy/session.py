@@ -6,9 +6,10 @@ import datetime as _dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from raincanopy.config import DEFAULT_AS_OF
+from raincanopy.config import DEFAULT_AS_OF, RAIN_DAYS
 from raincanopy.schemas import TABLE_SCHEMAS
 
 
@@ -84,6 +85,21 @@ def run_time(spark: SparkSession) -> _dt.datetime:
     return DEFAULT_AS_OF
 
 
+def rain_days(spark: SparkSession) -> int:
+    """Length of the rolling rain window: the session setting ``raincanopy.rainDays``, else 30 days."""
+    return int(spark.conf.get("raincanopy.rainDays", None) or RAIN_DAYS)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A scan of the Parquet table at ``path``, or an empty table while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh ``path`` and return a scan of it.
 
@@ -116,8 +132,16 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the work root for one run of ``job``."""
-    path = f"{work_root(spark)}/raincanopy/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh folder under the work root for one run of ``job``; Spark makes it on the first write."""
+    return f"{work_root(spark)}/raincanopy/{job}/{uuid.uuid4().hex}"
+
+
+def stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of a stream job over ``data_dir``: its checkpoint and logs.
+
+    It lies under the session setting ``raincanopy.streamDir``, else under the
+    work root, and is the same for every run over the same tables, so a job
+    goes on where its last run stopped.
+    """
+    root = spark.conf.get("raincanopy.streamDir", None) or f"{work_root(spark)}/raincanopy/streams"
+    return f"{root.rstrip('/')}/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex}"

@@ -19,18 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raincanopy.session import work_root
-
-# Most chosen archive ids sent to every task (8 bytes each); beyond this the
-# chosen archives are found by a shuffled join instead.
-MAX_BROADCAST_IDS = 1_000_000
-
 MEMBER_SCHEMA = (
     "archive_id bigint, readable boolean, error string, member string, size bigint, text string"
 )
 
 
-
 def read_tar_members(content: bytes) -> list[tuple[str, int, str]]:
     """All regular files of a gzip tar as ``(path, size, utf-8 text)``.
 
@@ -110,38 +103,25 @@ def choose_usable_archives(archives: DataFrame) -> DataFrame:
     """Per radar tile and day, the latest fetched archive that is usable.
 
     Usable: HTTP status 200 and content that decodes completely; among those
-    the newest fetch wins (ties: highest id).  Returns one status row per
-    (tile, day) with ``member`` NULL, ``archive_id`` NULL when no fetch was
-    usable, and ``n_fetches``/``n_failed``; plus the member rows of each chosen
-    archive.  Only ids and flags are shuffled to make the choice; the chosen
-    archives are then expanded where they are stored.
+    the newest fetch wins (ties: highest id).  Returns ``tile, archive_day,
+    archive_id, n_fetches, n_failed``, with ``archive_id`` NULL when no fetch
+    was usable.  Each archive is checked where it is stored; only ids and
+    flags are shuffled.  Write the choice to a table before using it more than
+    once, or with :func:`chosen_members`: its size then decides the join.
     """
     meta = archives.select(archive_tile().alias("tile"), "archive_day", "id", "fetched_at")
-    flags = archive_readable(archives)
-    tagged = meta.join(flags, "id", "left").withColumn("_ok", F.coalesce(F.col("readable"), F.lit(False)))
-    per_day = tagged.groupBy("tile", "archive_day").agg(
+    usable = F.coalesce(F.col("readable"), F.lit(False))
+    tagged = meta.join(archive_readable(archives), "id", "left").withColumn("_ok", usable)
+    return tagged.groupBy("tile", "archive_day").agg(
         F.max_by(F.when(F.col("_ok"), F.col("id")), F.when(F.col("_ok"), F.struct("fetched_at", "id"))).alias("archive_id"),
         F.count("*").cast("int").alias("n_fetches"),
         F.count(F.when(~F.col("_ok"), 1)).cast("int").alias("n_failed"),
     )
-    # The choice is small (one row per tile and day) and is needed twice, so it
-    # is written to the checkpoint folder once; its size decides the join below.
-    work_root(archives.sparkSession)
-    per_day = per_day.checkpoint()
-    status = per_day.select(
-        "tile", "archive_day", "archive_id", "n_fetches", "n_failed",
-        F.lit(None).cast("string").alias("member"), F.lit(None).cast("bigint").alias("size"),
-        F.lit(None).cast("string").alias("text"),
-    )
-    chosen = per_day.where(F.col("archive_id").isNotNull()).select(
-        "tile", "archive_day", "archive_id", "n_fetches", "n_failed"
-    )
-    ids = chosen.select(F.col("archive_id").alias("id"))
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids, chosen = F.broadcast(ids), F.broadcast(chosen)
-    picked = archives.join(ids, "id", "left_semi")
-    members = expand_archives(picked).where(F.col("member").isNotNull()).select("archive_id", "member", "size", "text")
-    member_rows = members.join(chosen, "archive_id", "inner").select(
-        "tile", "archive_day", "archive_id", "n_fetches", "n_failed", "member", "size", "text"
-    )
-    return status.unionByName(member_rows)
+
+
+def chosen_members(archives: DataFrame, choice: DataFrame) -> DataFrame:
+    """The member files of the archives in ``choice``: ``archive_id, archive_day, member, size, text``."""
+    chosen = choice.where(F.col("archive_id").isNotNull()).select("archive_id", "archive_day")
+    picked = archives.join(chosen, archives["id"] == chosen["archive_id"], "left_semi")
+    members = expand_archives(picked).where(F.col("member").isNotNull())
+    return members.join(chosen, "archive_id").select("archive_id", "archive_day", "member", "size", "text")

@@ -33,7 +33,7 @@ def test_thin_tiles_is_brute_force_and_partition_free(spark, data_root):
     one = {tuple(r) for r in Ti.thin_tiles(Ti.assign_tiles(located), cap).select("z", "x", "y", "id").collect()}
     many = {
         tuple(r)
-        for r in Ti.thin_tiles(Ti.assign_tiles(located.repartition(13)), cap, spread=3).select("z", "x", "y", "id").collect()
+        for r in Ti.thin_tiles(Ti.assign_tiles(located.repartition(13)), cap).select("z", "x", "y", "id").collect()
     }
     assert one == many
     per_tile = {}
