@@ -40,24 +40,27 @@ def _fetch_one(url: str, timeout: float) -> tuple[dt.datetime, int | None, bytes
         return now, None, None, f"{type(exc).__name__}: {exc}"
 
 
-def fetch_urls(requests: DataFrame, url: str = "url", timeout: float = 60.0) -> DataFrame:
+def fetch_urls(requests: DataFrame, url: str = "url", timeout: float = 60.0, tasks: int | None = None) -> DataFrame:
     """Add ``fetched_at, http_status, content, error`` by fetching column ``url``.
 
-    ``requests`` keeps its other columns.  Spread the requests over
-    partitions first (``repartition``) to fetch in parallel.
+    ``requests`` keeps its other columns.  They are dealt out over as many
+    tasks as the session runs at once, or over ``tasks``, so downloads run in
+    parallel; each document leaves its task before the next one is fetched.
     """
+    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
     schema = requests.schema.simpleString()[len("struct<"):-1]
     out_schema = f"{schema}, fetched_at timestamp_ntz, http_status int, content binary, error string"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            results = [_fetch_one(u, timeout) for u in pdf[url]]
-            for i, name in enumerate(FETCH_COLUMNS):
-                pdf[name] = [r[i] for r in results]
-            pdf["http_status"] = pdf["http_status"].astype("Int32")
-            yield pdf
-
-    return requests.mapInPandas(run, out_schema)
+            for at in range(len(pdf)):
+                row = pdf.iloc[at : at + 1].copy()
+                for name, found in zip(FETCH_COLUMNS, _fetch_one(row[url].iloc[0], timeout)):
+                    row[name] = [found]
+                row["http_status"] = row["http_status"].astype("Int32")
+                yield row
+
+    return requests.repartition(tasks).mapInPandas(run, out_schema)
 
 
 def daily_archive_requests(days: DataFrame, base_uri: str, tile: str | None = None) -> DataFrame:

@@ -13,8 +13,9 @@ from raincanopy.functions.timecols import ntz, window_start
 from raincanopy.operators.rasters import clip_to_cells, lattice_block, raster_pixels
 from raincanopy.operators.readings import filter_wet
 from raincanopy.sources.archives import expand_archives
+from raincanopy.streaming.log import latest_rows
 
-LOG_SCHEMA_COLUMNS = ["geom_id", "measured_at", "value", "fetched_at", "archive_id", "member"]
+LOG_SCHEMA = "geom_id bigint, measured_at timestamp_ntz, value int, fetched_at timestamp_ntz, archive_id bigint, member string"
 
 
 def _write_batch(batch: DataFrame, batch_id: int, cells: DataFrame, log_path: str, report_path: str) -> None:
@@ -29,8 +30,10 @@ def _write_batch(batch: DataFrame, batch_id: int, cells: DataFrame, log_path: st
     members = staged.where(F.col("readable") & F.col("member").isNotNull())
     pixels = clip_to_cells(filter_wet(raster_pixels(members, lattice_block(cells))), cells)
     fetched = archives.select(F.col("id").alias("archive_id"), "fetched_at")
-    tagged = pixels.join(fetched, "archive_id", "inner").select(*LOG_SCHEMA_COLUMNS)
-    tagged.write.mode("overwrite").parquet(f"{log_path}/readings/batch_id={batch_id}")
+    tagged = pixels.join(fetched, "archive_id", "inner")
+    tagged.select("geom_id", "measured_at", "value", "fetched_at", "archive_id", "member").write.mode("overwrite").parquet(
+        f"{log_path}/batches/batch_id={batch_id}"
+    )
 
 
 def start_archive_stream(
@@ -59,9 +62,11 @@ def reading_state(
     that held it, else the stored row with the highest id; then retention.
 
     Streamed rows outrank stored ones; among streamed rows the order is
-    (fetched_at, archive id, member path).  One aggregation by key.
+    (fetched_at, archive id, member path).  Without any streamed archive the
+    stored rows are the state.
     """
-    streamed = spark.read.parquet(f"{log_path}/readings").select(
+    latest = latest_rows(spark, log_path, LOG_SCHEMA, ["geom_id", "measured_at"], F.struct("fetched_at", "archive_id", "member"))
+    streamed = latest.select(
         "geom_id", "measured_at", "value",
         F.struct(F.lit(1).alias("s"), "fetched_at", "archive_id", "member", F.lit(0).cast("bigint").alias("id")).alias("_rank"),
     )

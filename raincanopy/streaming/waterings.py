@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from raincanopy.streaming.log import latest_rows
+
+TOTALS_SCHEMA = "tree_id string, n_waterings bigint, liters double, last_at timestamp_ntz, batch bigint"
+
 
 def start_watering_totals(waterings: DataFrame, sink_path: str, checkpoint: str) -> StreamingQuery:
     """Keep per-tree totals over a stream of watering rows.
@@ -26,7 +30,9 @@ def start_watering_totals(waterings: DataFrame, sink_path: str, checkpoint: str)
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{sink_path}/batches/batch_id={batch_id}"
+        )
 
     return (
         totals.writeStream.outputMode("update")
@@ -39,7 +45,4 @@ def start_watering_totals(waterings: DataFrame, sink_path: str, checkpoint: str)
 
 def watering_totals_state(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current totals: the row of the latest batch per tree."""
-    rows = spark.read.parquet(sink_path)
-    latest = rows.groupBy("tree_id").agg(F.max_by(F.struct("n_waterings", "liters", "last_at"), "batch_id").alias("t"))
-    return latest.select("tree_id", "t.n_waterings", "t.liters", "t.last_at")
-
+    return latest_rows(spark, sink_path, TOTALS_SCHEMA, ["tree_id"], F.col("batch")).drop("batch")

@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from raincanopy.plans import streams
+from raincanopy.session import stream_dir
 from raincanopy.streaming.archives import reading_state, start_archive_stream
 from raincanopy.streaming.waterings import start_watering_totals, watering_totals_state
 
@@ -133,3 +134,31 @@ def test_weather_stream_restart_and_arrival_order(spark, data_root, scratch):
         for r in streams.weather_stream_upsert(spark, path).select(*cols).collect()
     }
     assert batched == whole
+
+
+def _add_files(spark, rows, schema, folder):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_a_second_run_reads_only_new_files(spark, scratch):
+    folder = f"{scratch}/tables/tree_waterings.parquet"
+    batches = _watering_rows()
+    _add_files(spark, batches[0], SCHEMA, folder)
+    first = {r.tree_id: r.n_waterings for r in streams.watering_stream_totals(spark, f"{scratch}/tables").collect()}
+    again = {r.tree_id: r.n_waterings for r in streams.watering_stream_totals(spark, f"{scratch}/tables").collect()}
+    assert first == again == {"a": 2}
+    _add_files(spark, batches[1] + batches[2], SCHEMA, folder)
+    later = {r.tree_id: r.n_waterings for r in streams.watering_stream_totals(spark, f"{scratch}/tables").collect()}
+    assert later == {"a": 3, "b": 1, "c": 1}
+    out = stream_dir(spark, "watering_stream_totals", f"{scratch}/tables")
+    assert spark.read.parquet(f"{out}/totals/batches").select("batch_id").distinct().count() == 2
+    assert spark.read.parquet(f"{out}/totals/merged").select("upto").distinct().count() == 2
+
+
+def test_states_without_arrivals_are_the_stored_rows(spark, data_root, scratch):
+    path = f"{data_root}/sf0.001"
+    stored = spark.read.parquet(f"{path}/rain_readings.parquet")
+    state = reading_state(spark, stored, f"{scratch}/none", AS_OF)
+    keys = stored.where(F.col("measured_at") >= F.lit("2024-01-01 00:01").cast("timestamp_ntz")).select("geom_id", "measured_at")
+    assert state.count() == keys.distinct().count() > 0
+    assert watering_totals_state(spark, f"{scratch}/none").count() == 0
