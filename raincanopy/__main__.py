@@ -12,13 +12,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from raincanopy.plans import grid, layer, rain, regions, streams, tiles, trees, weather
+from raincanopy.plans import archives, grid, layer, rain, regions, streams, tiles, trees, weather
 
 
 def jobs() -> dict:
     """Every job taking ``(spark, data_dir)``, by name."""
     found = {}
-    for module in (grid, layer, rain, regions, streams, tiles, trees, weather):
+    for module in (archives, grid, layer, rain, regions, streams, tiles, trees, weather):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder holding one Parquet table per input")
     parser.add_argument("--as-of", help="zoneless run time, e.g. '2024-01-31 00:01'")
+    parser.add_argument("--rain-days", type=int, help="length of the rain window in days (default 30)")
     parser.add_argument("--master", default=None, help="Spark master; default: the one spark-submit gives")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -56,6 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder.getOrCreate()
     if args.as_of:
         spark.conf.set("raincanopy.asOf", args.as_of)
+    if args.rain_days:
+        spark.conf.set("raincanopy.rainDays", str(args.rain_days))
     result = registry[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

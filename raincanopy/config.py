@@ -12,6 +12,10 @@ DEFAULT_AS_OF = _dt.datetime(2024, 1, 31, 0, 1)
 RAIN_DAYS = 30
 WATERING_DAYS = 30
 
+# Where the daily radar archives and the hourly weather are published.
+ARCHIVE_URL = "https://opendata.dwd.de/climate_environment/CDC/grids_germany/hourly/radolan/recent/asc"
+WEATHER_URL = "https://api.brightsky.dev/weather"
+
 # Days of daily weather kept before today (three years plus a month).
 WEATHER_HORIZON_DAYS = 1126
 

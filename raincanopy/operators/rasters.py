@@ -126,14 +126,14 @@ def pixel_cell_id(row: str = "grid_row", col: str = "grid_col") -> Column:
     return F.col(row).cast("bigint") * LATTICE_COLS + F.col(col) + 1
 
 
-def lattice_block(cells: DataFrame) -> Column:
-    """Scalar subquery: the block of rows and columns spanned by the cells."""
+def lattice_block(cells: DataFrame, margin: int = 0) -> Column:
+    """Scalar subquery: the block of rows and columns spanned by the cells, ``margin`` wider on each side."""
     return cells.agg(
         F.struct(
-            F.min("grid_row").alias("row_min"),
-            F.max("grid_row").alias("row_max"),
-            F.min("grid_col").alias("col_min"),
-            F.max("grid_col").alias("col_max"),
+            (F.min("grid_row") - margin).alias("row_min"),
+            (F.max("grid_row") + margin).alias("row_max"),
+            (F.min("grid_col") - margin).alias("col_min"),
+            (F.max("grid_col") + margin).alias("col_max"),
         )
     ).scalar()
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincanopy.config import NEARBY_TOLERANCE_DEG, RAIN_DAYS, WATERING_DAYS
 from raincanopy.functions import geometry as geo
-from raincanopy.functions.timecols import ntz
+from raincanopy.functions.timecols import date_lit, ntz
 from raincanopy.operators.grid import grid_extent, parse_cells
 from raincanopy.operators.spatial import point_candidates
 
@@ -298,6 +298,46 @@ def district_tree_summary(trees: DataFrame) -> DataFrame:
     )
 
 
+def tree_species_summary(trees: DataFrame) -> DataFrame:
+    """The register's species by frequency, with the totals of all trees and species.
+
+    ``rank`` 1 is the most frequent species; ties go to the smaller name.  Only
+    one row per species is ranked.
+    """
+    counts = trees.groupBy(district_key("species").alias("species")).agg(F.count("*").alias("n_trees"))
+    totals = counts.agg(F.struct(F.sum("n_trees").alias("trees"), F.count("species").alias("species"))).scalar()
+    order = Window.orderBy(F.desc("n_trees"), F.asc("species"))
+    return counts.where(F.col("species").isNotNull()).select(
+        "species", "n_trees", F.row_number().over(order).alias("rank"),
+        totals["trees"].alias("total_trees"), totals["species"].alias("total_species"),
+    )
+
+
+def tree_daily_water(
+    trees: DataFrame, cells: DataFrame, daily_rain: DataFrame, waterings: DataFrame, as_of: dt.datetime, days: int = WATERING_DAYS
+) -> DataFrame:
+    """Litres from rain and from people per tree and day of the last complete days.
+
+    ``daily_rain`` carries ``geom_id, day, rain``.  A tree takes the rain of the
+    cell covering it (highest id), else of the nearest by rule (lowest id).
+    Days without either kind of water have no row.
+    """
+    first = as_of.date() - dt.timedelta(days=days)
+    recent = daily_rain.where((F.col("day") >= date_lit(first)) & (F.col("day") < date_lit(as_of.date())) & (F.col("rain") > 0))
+    placed = assign_cells(trees, cells, refresh_nearby=True).select("tree_id", F.col("cell_id").alias("geom_id"))
+    none = F.lit(0.0)
+    rained = placed.join(recent, "geom_id").select(
+        "tree_id", "day", (F.col("rain") / 10.0).alias("rain"), none.alias("watered"), F.lit(0).cast("long").alias("n")
+    )
+    watered = window_waterings(waterings, as_of, days).groupBy("tree_id", F.to_date("timestamp").alias("day")).agg(
+        none.alias("rain"), F.coalesce(F.sum("amount"), none).alias("watered"), F.count("*").alias("n")
+    )
+    known = watered.join(trees.select(F.col("id").alias("tree_id")), "tree_id", "left_semi")
+    return rained.unionByName(known).groupBy(F.col("tree_id").alias("id"), "day").agg(
+        F.sum("rain").alias("rain_liters"), F.sum("watered").alias("watering_liters"), F.sum("n").alias("n_waterings")
+    )
+
+
 def tree_register_quality(trees: DataFrame, cells: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Counts of trees failing each data-quality check; checks overlap."""
     box = grid_extent(cells).select(F.struct("xmin", "ymin", "xmax", "ymax")).scalar()

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from raincanopy.operators import trees as T
 from raincanopy.operators import waterings as W
-from raincanopy.session import new_run_dir, read_table, run_time
+from raincanopy.operators.grid import grid_extent
+from raincanopy.plans.rain import refresh_tree_rain, updated_trees
+from raincanopy.session import new_run_dir, read_table, run_time, stage
 from raincanopy.sources.sinks import export_layer_csv, write_table
 
 
@@ -40,6 +42,34 @@ def layer_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_layer_csv(build_layer(spark, data_dir), f"{out}/layer_csv")
 
 
+def tree_rain_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each map tree's hourly rain series and total after the rain update, written and read back."""
+    out = new_run_dir(spark, "tree_rain_series_export")
+    updated = updated_trees(spark, data_dir, out, read_table(spark, data_dir, "rain_readings"))
+    inside = T.trees_in_extent(updated, grid_extent(read_table(spark, data_dir, "grid_cells")))
+    total = F.coalesce(F.col("radolan_sum"), F.lit(0)).cast("double").alias("radolan_sum")
+    return write_table(inside.select("id", "lat", "lng", total, "radolan_days"), f"{out}/tree_rain_series")
+
+
+def daily_tree_map_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole nightly run; returns the published layer.
+
+    In this order: load new archives into the readings and move the
+    checkpoint, write the next tree table and its species summary, write the
+    layer as CSV, and only then the watering table with its inclusion flags.
+    Every step writes to the run's own folder, so a run repeated after a stop
+    ends in the same tables.
+    """
+    out = new_run_dir(spark, "daily_tree_map_run")
+    _, cells, waterings, adoptions = _inputs(spark, data_dir)
+    as_of = run_time(spark)
+    trees = refresh_tree_rain(spark, data_dir, out)
+    T.tree_species_summary(trees).write.parquet(f"{out}/tree_species_summary")
+    layer = export_layer_csv(T.tree_water_layer(trees, cells, waterings, adoptions, as_of), f"{out}/layer_csv")
+    stage(W.flag_included_waterings(waterings, as_of), f"{out}/tree_waterings")
+    return layer
+
+
 def watering_flags_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the layer, then, only if that succeeded, write the watering table
     with the inclusion flag set for exactly the last 30 complete days."""

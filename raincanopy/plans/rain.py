@@ -97,7 +97,8 @@ def clipped_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _load_end(as_of: dt.datetime) -> dt.date:
+def load_end(as_of: dt.datetime) -> dt.date:
+    """The last day that a load at ``as_of`` takes in: the day before."""
     return as_of.date() - dt.timedelta(days=1)
 
 
@@ -111,7 +112,7 @@ def archive_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = run_time(spark)
     archives = read_table(spark, data_dir, "radar_archives")
     start = I.load_range_start(read_table(spark, data_dir, "harvest_checkpoint"))
-    end = _load_end(as_of)
+    end = load_end(as_of)
     chosen = choose_usable_archives(I.archives_in_range(archives, start, end))
     days = archives.select(archive_tile().alias("tile")).distinct().select(
         "tile", F.explode(day_span(start, date_lit(end))).alias("day")
@@ -138,7 +139,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, out: str, as_of: dt.d
     checkpoint = read_table(spark, data_dir, "harvest_checkpoint")
     cells = read_table(spark, data_dir, "grid_cells")
     start = I.load_range_start(checkpoint)
-    end = _load_end(as_of)
+    end = load_end(as_of)
     choice = stage(choose_usable_archives(I.archives_in_range(archives, start, end)), f"{out}/archive_choice")
     load_days = archives.select(archive_tile().alias("tile")).distinct().select(
         "tile", F.explode(day_span(start, date_lit(end))).alias("archive_day")

@@ -10,6 +10,7 @@ from raincanopy.config import WATERING_DAYS
 from raincanopy.operators import grid as G
 from raincanopy.operators import trees as T
 from raincanopy.operators import waterings as W
+from raincanopy.operators.readings import daily_cell_rain
 from raincanopy.session import new_run_dir, read_table, run_time, stage
 
 
@@ -69,6 +70,19 @@ def district_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.district_tree_summary(_t(spark, data_dir, "street_trees"))
 
 
+def tree_species_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City-wide: trees, species, and the species by frequency."""
+    return T.tree_species_summary(_t(spark, data_dir, "street_trees"))
+
+
+def tree_daily_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water calendar: per tree and day of the last 30 complete days, litres from rain and from people."""
+    rain = daily_cell_rain(_t(spark, data_dir, "rain_readings"))
+    return T.tree_daily_water(
+        _t(spark, data_dir, "street_trees"), _t(spark, data_dir, "grid_cells"), rain, _t(spark, data_dir, "tree_waterings"), run_time(spark)
+    )
+
+
 def tree_register_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of register rows failing each data-quality check."""
     return T.tree_register_quality(_t(spark, data_dir, "street_trees"), _t(spark, data_dir, "grid_cells"), run_time(spark))
@@ -110,17 +124,15 @@ def duplicate_waterings(spark: SparkSession, data_dir: str) -> DataFrame:
 def watering_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing waterings with their first failing rule.
 
-    Writes passing rows to a clean table and failing rows with the reason to
-    a quarantine table.
+    Writes one table with a folder for the rows that passed and one for those
+    in quarantine.
     """
     checked = W.watering_quality_check(
         _t(spark, data_dir, "tree_waterings"), _t(spark, data_dir, "street_trees"), run_time(spark)
     )
     out = new_run_dir(spark, "watering_quality_check")
-    staged = stage(checked, f"{out}/checked")
-    staged.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/clean")
-    bad = stage(staged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    return bad.select("id", "reason")
+    staged = stage(checked.withColumn("passed", F.col("reason").isNull()), f"{out}/tree_waterings", ["passed"])
+    return staged.where(~F.col("passed")).select("id", "reason")
 
 
 def user_watering_activity(spark: SparkSession, data_dir: str) -> DataFrame:

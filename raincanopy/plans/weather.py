@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raincanopy.config import WEATHER_HORIZON_DAYS
+from raincanopy.config import WEATHER_HORIZON_DAYS, WEATHER_URL
 from raincanopy.operators import trees as T
 from raincanopy.operators import weather as Wx
 from raincanopy.operators.readings import daily_cell_rain
@@ -51,6 +51,20 @@ def weather_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return Wx.backfill_plan(_days(spark, data_dir), _responses(spark, data_dir), today)
 
 
+def weather_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backfill plan as requests for the fetcher.
+
+    Planned dates of locations without known coordinates can't be requested;
+    they are written to a report table.
+    """
+    requests = Wx.fetch_requests(weather_backfill_plan(spark, data_dir), _responses(spark, data_dir), WEATHER_URL)
+    out = new_run_dir(spark, "weather_fetch_requests")
+    staged = stage(requests, f"{out}/requests")
+    unplaced = staged.where(F.col("address").isNull())
+    unplaced.groupBy("location_id").agg(F.count("*").alias("n_dates")).write.parquet(f"{out}/locations_without_coordinates")
+    return staged.where(F.col("address").isNotNull())
+
+
 def expire_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention of the daily store, written as the next store."""
     today = run_time(spark).date()

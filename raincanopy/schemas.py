@@ -41,6 +41,9 @@ TABLE_SCHEMAS = {
     "radar_archives": (
         "id bigint, path string, archive_day date, fetched_at timestamp_ntz, http_status int, content binary"
     ),
+    "radar_redeliveries": (
+        "id bigint, path string, archive_day date, fetched_at timestamp_ntz, http_status int, content binary"
+    ),
     "harvest_checkpoint": "id int, collection_date date, start_date timestamp_ntz, end_date timestamp_ntz",
     "weather_responses": (
         "id bigint, location_id bigint, lat double, lon double, request_date date, fetched_at timestamp_ntz, body string"

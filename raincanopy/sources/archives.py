@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MEMBER_SCHEMA = (
-    "archive_id bigint, readable boolean, error string, member string, size bigint, text string"
+    "archive_id bigint, readable boolean, error string, member string, size bigint, text string, place int"
 )
 
 
@@ -41,21 +41,21 @@ def read_tar_members(content: bytes) -> list[tuple[str, int, str]]:
 
 
 def _expand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["archive_id", "readable", "error", "member", "size", "text"]
+    columns = ["archive_id", "readable", "error", "member", "size", "text", "place"]
     for pdf in batches:
         for archive_id, content in zip(pdf["id"], pdf["content"]):
             if content is None:
-                rows = [(archive_id, False, "no content", None, None, None)]
+                rows = [(archive_id, False, "no content", None, None, None, None)]
             else:
                 try:
                     members = read_tar_members(bytes(content))
                 except Exception as exc:  # any decoding failure makes the archive unreadable
-                    rows = [(archive_id, False, f"{type(exc).__name__}: {exc}", None, None, None)]
+                    rows = [(archive_id, False, f"{type(exc).__name__}: {exc}", None, None, None, None)]
                 else:
-                    rows = [(archive_id, True, None, None, None, None)]
-                    rows.extend((archive_id, True, None, m, s, t) for m, s, t in members)
+                    rows = [(archive_id, True, None, None, None, None, None)]
+                    rows.extend((archive_id, True, None, *member, place) for place, member in enumerate(members))
             # One archive per output batch keeps memory bounded by the largest archive.
-            yield pd.DataFrame(rows, columns=columns)
+            yield pd.DataFrame(rows, columns=columns).astype({"size": "Int64", "place": "Int32"})
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def expand_archives(archives: DataFrame) -> DataFrame:
 
     Each archive yields one status row (``member`` NULL) telling whether it
     is readable and why not, followed, when readable, by one row per regular
-    file at any folder depth.  Only ``id`` and ``content`` cross into Python.
+    file at any folder depth, with its ``place`` in the archive (from 0).  Only ``id`` and ``content`` cross into Python.
     """
     return archives.select("id", "content").mapInPandas(_expand_batches, MEMBER_SCHEMA)
 
@@ -104,8 +104,8 @@ def choose_usable_archives(archives: DataFrame) -> DataFrame:
 
     Usable: HTTP status 200 and content that decodes completely; among those
     the newest fetch wins (ties: highest id).  Returns ``tile, archive_day,
-    archive_id, n_fetches, n_failed``, with ``archive_id`` NULL when no fetch
-    was usable.  Each archive is checked where it is stored; only ids and
+    archive_id, fetched_at, n_fetches, n_failed``, with ``archive_id`` and
+    ``fetched_at`` NULL when no fetch was usable.  Each archive is checked where it is stored; only ids and
     flags are shuffled.  Write the choice to a table before using it more than
     once, or with :func:`chosen_members`: its size then decides the join.
     """
@@ -113,15 +113,18 @@ def choose_usable_archives(archives: DataFrame) -> DataFrame:
     usable = F.coalesce(F.col("readable"), F.lit(False))
     tagged = meta.join(archive_readable(archives), "id", "left").withColumn("_ok", usable)
     return tagged.groupBy("tile", "archive_day").agg(
-        F.max_by(F.when(F.col("_ok"), F.col("id")), F.when(F.col("_ok"), F.struct("fetched_at", "id"))).alias("archive_id"),
+        F.max(F.when(F.col("_ok"), F.struct("fetched_at", "id"))).alias("_best"),
         F.count("*").cast("int").alias("n_fetches"),
         F.count(F.when(~F.col("_ok"), 1)).cast("int").alias("n_failed"),
-    )
+    ).select("tile", "archive_day", F.col("_best.id").alias("archive_id"), "_best.fetched_at", "n_fetches", "n_failed")
 
 
 def chosen_members(archives: DataFrame, choice: DataFrame) -> DataFrame:
-    """The member files of the archives in ``choice``: ``archive_id, archive_day, member, size, text``."""
-    chosen = choice.where(F.col("archive_id").isNotNull()).select("archive_id", "archive_day")
+    """The member files of the archives in ``choice``: ``archive_id, archive_day,
+    fetched_at, member, size, text``."""
+    chosen = choice.where(F.col("archive_id").isNotNull()).select("archive_id", "archive_day", "fetched_at")
     picked = archives.join(chosen, archives["id"] == chosen["archive_id"], "left_semi")
     members = expand_archives(picked).where(F.col("member").isNotNull())
-    return members.join(chosen, "archive_id").select("archive_id", "archive_day", "member", "size", "text")
+    return members.join(chosen, "archive_id").select(
+        "archive_id", "archive_day", "fetched_at", "member", "size", "text"
+    )

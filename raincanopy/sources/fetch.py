@@ -63,13 +63,14 @@ def fetch_urls(requests: DataFrame, url: str = "url", timeout: float = 60.0, tas
     return requests.repartition(tasks).mapInPandas(run, out_schema)
 
 
-def daily_archive_requests(days: DataFrame, base_uri: str, tile: str | None = None) -> DataFrame:
+def daily_archive_requests(days: DataFrame, base_uri: str, tile: str | Column | None = None) -> DataFrame:
     """One archive request per day row (column ``archive_day``).
 
-    The path is ``[<tile>/]RW-YYYYMMDD.tar.gz`` under ``base_uri``.
+    The path is ``[<tile>/]RW-YYYYMMDD.tar.gz`` under ``base_uri``; ``tile`` is
+    one folder for all days, or a column that gives each row's.
     """
     name = F.concat(F.lit("RW-"), F.date_format("archive_day", "yyyyMMdd"), F.lit(".tar.gz"))
-    path = F.concat(F.lit(f"{tile}/"), name) if tile else name
+    path = name if tile is None else F.concat(tile if isinstance(tile, Column) else F.lit(tile), F.lit("/"), name)
     return days.select("archive_day", path.alias("path")).withColumn(
         "url", F.concat(F.lit(base_uri.rstrip("/") + "/"), F.col("path"))
     )

@@ -7,12 +7,12 @@ import inspect
 
 import pytest
 
-from raincanopy.plans import grid, layer, rain, regions, streams, tiles, trees, weather
+from raincanopy.plans import archives, grid, layer, rain, regions, streams, tiles, trees, weather
 
 JOBS = sorted(
     {
         (module.__name__.rsplit(".", 1)[-1], name): fn
-        for module in (grid, layer, rain, regions, streams, tiles, trees, weather)
+        for module in (archives, grid, layer, rain, regions, streams, tiles, trees, weather)
         for name, fn in vars(module).items()
         if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
