@@ -78,8 +78,9 @@ def watering_quality_check(waterings: DataFrame, trees: DataFrame, as_of: dt.dat
     """All waterings with the first failing rule as ``reason`` (NULL when clean).
 
     Order: unknown_tree, null_amount, nonpositive_amount, excessive_amount, future.
-    Unknown tree ids are found on the distinct ids first; only that small set
-    meets the watering rows, so the hot tree never drives a skewed join.
+    Unknown tree ids are found on the distinct ids first, and only that small set
+    meets the watering rows.  Once it is too large to broadcast, the rows of a
+    tree with a large share of all waterings are split by Spark's skew handling.
     """
     ids = waterings.select("tree_id").distinct()
     unknown = ids.join(trees.select(F.col("id").alias("tree_id")), "tree_id", "left_anti").withColumn(

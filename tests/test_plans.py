@@ -6,7 +6,10 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from raincanopy.operators import trees as trees_operators
 from raincanopy.plans import archives, grid, layer, rain, regions, streams, tiles, trees, weather
 
 JOBS = sorted(
@@ -24,13 +27,45 @@ JOBS = sorted(
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("key", [k for k, _ in JOBS], ids=lambda k: f"{k[0]}.{k[1]}")
-def test_plan_has_no_quadratic_join_or_row_udf(spark, sf0001, key):
-    fn = dict(JOBS)[key]
-    df = fn(spark, sf0001)
+def _forbidden(df) -> list[str]:
     plan = df._jdf.queryExecution().executedPlan().toString()
-    for word in FORBIDDEN:
-        assert word not in plan, f"{word} in plan of {key}"
+    return [word for word in FORBIDDEN if word in plan]
+
+
+@pytest.mark.parametrize("key", [k for k, _ in JOBS], ids=lambda k: f"{k[0]}.{k[1]}")
+def test_plans_have_no_quadratic_join_or_row_udf(spark, sf0001, key, monkeypatch):
+    """Checks the result's plan and that of every table the job writes on the way.
+
+    No side of a join is broadcast by itself here, as at scale, so a join
+    without a key shows as a Cartesian product.
+    """
+    found = []
+    for name in ("parquet", "csv", "json", "text"):
+        write = getattr(DataFrameWriter, name)
+
+        def checked(self, *args, _write=write, **options):
+            found.extend(_forbidden(self._df))
+            return _write(self, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, name, checked)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found.extend(_forbidden(dict(JOBS)[key](spark, sf0001)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not found
+
+
+def test_a_cross_join_before_a_write_is_found(spark, sf0001, monkeypatch):
+    """The check above fails if the tree rain update crosses its tables."""
+    update = trees_operators.update_tree_rain
+
+    def crossed(trees, cells, series, **options):
+        return update(trees, cells, series, **options).crossJoin(cells.select(F.col("id").alias("other")).limit(2))
+
+    monkeypatch.setattr(trees_operators, "update_tree_rain", crossed)
+    with pytest.raises(AssertionError):
+        test_plans_have_no_quadratic_join_or_row_udf(spark, sf0001, ("rain", "tree_rain_update"), monkeypatch)
 
 
 def test_layer_scan_prunes_columns(spark, sf0001):

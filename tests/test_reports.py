@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from helpers import duck_rows
 from raincanopy.operators import tiles as Ti
-from raincanopy.plans import grid, rain, tiles, trees, weather
+from raincanopy.plans import grid, layer, rain, tiles, trees, weather
 from raincanopy.plans.oracles import reference_sql
 
 
@@ -276,3 +276,56 @@ def test_station_vs_radar_rain_brute_force(spark, data_root):
         expected.add((loc, day, cell, mm, daily.get((cell, day), 0) / 10.0))
     got = {(r.location_id, r.day, r.geom_id, r.station_mm, r.radar_mm) for r in weather.station_vs_radar_rain(spark, path).collect()}
     assert got == expected
+
+
+def test_pyramid_keeps_the_rows_of_a_ranking_per_tile(spark, data_root):
+    located = spark.read.parquet(f"{data_root}/sf0.01/street_trees.parquet").select("id", "lng", "lat")
+    for cap in (3, 40):
+        whole = {tuple(r) for r in Ti.thin_tiles(Ti.assign_tiles(located), cap).select("z", "x", "y", "id").collect()}
+        assert {tuple(r) for r in Ti.tile_pyramid(located, cap).select("z", "x", "y", "id").collect()} == whole
+
+
+def test_water_calendar(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    cell_of = {r.tree_id: r.cell_id for r in trees.trees_near_cells(spark, path).collect()}
+    cell_of |= {r.tree_id: r.cell_id for r in trees.trees_covered_by_cells(spark, path).collect()}
+    fell = {(r.geom_id, r.day): r.rain for r in rain.daily_cell_rain(spark, path).collect()}
+    con = _con(path, "street_trees", "tree_waterings")
+    poured = {(tree, day): (litres, n) for tree, day, litres, n in con.execute(
+        "SELECT tree_id, CAST(timestamp AS DATE), COALESCE(SUM(amount), 0), COUNT(*) FROM tree_waterings "
+        "WHERE tree_id IN (SELECT id FROM street_trees) GROUP BY 1, 2").fetchall()}
+    expected = {}
+    for (tree,) in con.execute("SELECT id FROM street_trees").fetchall():
+        for number in range(30):
+            day = dt.date(2024, 1, 1) + dt.timedelta(days=number)
+            rained = (fell.get((cell_of.get(tree), day)) or 0) / 10
+            if rained > 0 or (tree, day) in poured:
+                litres, n = poured.get((tree, day), (0.0, 0))
+                expected[tree, day] = (round(rained, 6), round(litres, 6), n)
+    got = {(r.id, r.day): (round(r.rain_liters, 6), round(r.watering_liters, 6), r.n_waterings) for r in trees.tree_daily_water(spark, path).collect()}
+    assert got == expected
+
+
+def test_nightly_run_publishes_the_updated_trees(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    sums = {r.id: r.radolan_sum or 0 for r in rain.tree_rainfall_refresh(spark, path).collect()}
+    old = {r.id: r for r in layer.build_layer(spark, path).collect()}
+    new = {r.id: r for r in layer.daily_tree_map_run(spark, path).collect()}
+    assert new.keys() == old.keys()
+    assert all(row.radolan_sum == sums[tree] and row.watering_sum == old[tree].watering_sum for tree, row in new.items())
+
+
+def test_dry_window_and_crowded_cells(spark, data_root, monkeypatch):
+    path = f"{data_root}/sf0.001"
+    usual = {r.id: (r.radolan_sum, r.radolan_days) for r in rain.tree_rain_update(spark, path).collect()}
+    monkeypatch.setattr("raincanopy.operators.trees.TREES_PER_PART", 3)
+    assert {r.id: (r.radolan_sum, r.radolan_days) for r in rain.tree_rain_update(spark, path).collect()} == usual
+    covered = {r.tree_id for r in trees.trees_covered_by_cells(spark, path).collect()}
+    spark.conf.set("raincanopy.asOf", "2024-06-30 00:01")  # months after the last reading
+    spark.conf.set("raincanopy.rainDays", "10")
+    try:
+        dry = {r.id: r for r in rain.dry_cell_rain_update(spark, path).collect()}
+    finally:
+        spark.conf.unset("raincanopy.asOf")
+        spark.conf.unset("raincanopy.rainDays")
+    assert covered and all(dry[tree].radolan_days == [0] * 240 and dry[tree].radolan_sum == 0 for tree in covered)
