@@ -69,6 +69,14 @@ def test_format_stays_and_equal_values_stay_linked(documents, value):
     assert _changed(documents, [value], "other key")[0][0] != alone
 
 
+def test_neighbours_do_not_run_together(documents):
+    values = ["4785380592391139", "86.227.24.100", "+1 (559) 555-3817", "a@b.example.com"]
+    alone = [text for text, _ in _changed(documents, values)]
+    orders = [values, values[::-1], [values[2], values[1], values[0]], [values[2], "12", values[0], "7"]]
+    known = dict(zip(values, alone, strict=True))
+    assert [text for text, _ in _changed(documents, [" ".join(x) for x in orders])] == [" ".join(known.get(v, v) for v in x) for x in orders]
+
+
 def test_other_texts_stay(documents):
     texts = ["plain", "", None, "9777946427004852", "300.1.2.3", "2023-02-30", "version 1.2.3 of 12 trees @ home", "1,234,567 and 3.14", "é" * 9]
     assert _changed(documents, texts) == [(text, 0) for text in texts]
