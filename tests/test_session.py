@@ -7,7 +7,7 @@ import os
 
 from raincanopy.config import DEFAULT_AS_OF
 from raincanopy.plans import trees
-from raincanopy.session import new_run_dir, run_time, stream_path, table_path
+from raincanopy.session import new_run_dir, run_time, stage, stream_path, table_path
 
 
 def test_run_time_default_and_override(spark, sf0001):
@@ -30,4 +30,4 @@ def test_stream_path_for_files_and_folders(sf0001, scratch):
 
 def test_run_folders_are_fresh(spark):
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
-    assert a != b and os.path.isdir(a) and os.path.isdir(b)
+    assert a != b and stage(spark.range(3), f"{a}/table").count() == 3
