@@ -64,17 +64,16 @@ def _canonical(words: wordhash.Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return shown[kept], own[kept], (number | unit | name)[kept], text[kept]
 
 
-def _windows(texts: pa.Array, table: np.ndarray | None) -> tuple[pa.Array, pa.Array]:
-    """Every window of each text (if ``table`` knows it), and how many windows each text has."""
+def _windows(texts: pa.Array, table: np.ndarray | None) -> pa.Array:
+    """The windows of each text, or those that ``table`` knows, with their place and what fills their placeholders."""
     words = wordhash.find_words(texts)
     if not len(words.start):
-        return pa.array([[]] * len(texts), pa.list_(_struct())), np.zeros(len(texts), np.int64)
+        return pa.array([[]] * len(texts), pa.list_(_struct()))
     shown, own, slot, text = _canonical(words)
     hashes, at = wordhash.runs(shown, text, WINDOW)
     filled = np.concatenate([[0], np.cumsum(slot)])
     usable = filled[at + WINDOW] - filled[at] <= MAX_SLOTS
     hashes, at = hashes[usable], at[usable]
-    total = np.bincount(text[at], minlength=len(texts))
     if table is not None:
         known = (table[(hashes >> np.uint64(6)) & np.uint64(len(table) - 1)] >> (hashes & np.uint64(63))) & np.uint64(1)
         hashes, at = hashes[known == 1], at[known == 1]
@@ -90,7 +89,7 @@ def _windows(texts: pa.Array, table: np.ndarray | None) -> tuple[pa.Array, pa.Ar
         [pa.array(hashes.view(np.int64)), pa.array((at - opening[text[at]]).astype(np.int32)), *(pa.array(x.view(np.int64)) for x in slots)],
         ["window", "place", "slot", "other"],
     )
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[at], np.arange(len(texts) + 1)), pa.int32()), found), total
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[at], np.arange(len(texts) + 1)), pa.int32()), found)
 
 
 def _struct() -> pa.DataType:
@@ -101,7 +100,7 @@ def _find_windows(table: np.ndarray | None):
     @F.arrow_udf(_FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [_windows(texts, table)[0] for texts in wordhash.blocks(batch)]
+            parts = [_windows(texts, table) for texts in wordhash.blocks(batch)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(_struct()))
 
     return find
