@@ -64,8 +64,11 @@ def _canonical(words: wordhash.Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return shown[kept], own[kept], (number | unit | name)[kept], text[kept]
 
 
-def _windows(texts: pa.Array, table: np.ndarray | None) -> pa.Array:
-    """The windows of each text, or those that ``table`` knows, with their place and what fills their placeholders."""
+def _windows(texts: pa.Array, table: np.ndarray | None, lengths: tuple[int, ...]) -> pa.Array:
+    """The windows of each text, or those that ``table`` knows, with their place and what fills their placeholders.
+
+    All runs of as many words as ``lengths`` names are added, with their real values.
+    """
     words = wordhash.find_words(texts)
     if not len(words.start):
         return pa.array([[]] * len(texts), pa.list_(_struct()))
@@ -73,10 +76,7 @@ def _windows(texts: pa.Array, table: np.ndarray | None) -> pa.Array:
     hashes, at = wordhash.runs(shown, text, WINDOW)
     filled = np.concatenate([[0], np.cumsum(slot)])
     usable = filled[at + WINDOW] - filled[at] <= MAX_SLOTS
-    hashes, at = hashes[usable], at[usable]
-    if table is not None:
-        known = (table[(hashes >> np.uint64(6)) & np.uint64(len(table) - 1)] >> (hashes & np.uint64(63))) & np.uint64(1)
-        hashes, at = hashes[known == 1], at[known == 1]
+    hashes, at = _known(table, hashes[usable], at[usable])
     slots = np.zeros((2, len(at)), np.uint64)
     for step in range(WINDOW):
         filler = slot[at + step]
@@ -84,6 +84,12 @@ def _windows(texts: pa.Array, table: np.ndarray | None) -> pa.Array:
         slots[1][second] = own[at + step][second]
         first = filler & ~second
         slots[0][first] = own[at + step][first]
+    if lengths:
+        whole = [_known(table, *_whole_runs(own, text, length)) for length in lengths]
+        hashes, at = (np.concatenate(parts) for parts in zip((hashes, at), *whole, strict=True))
+        order = np.argsort(at, kind="stable")
+        slots = np.pad(slots, ((0, 0), (0, len(at) - slots.shape[1])))[:, order]
+        hashes, at = hashes[order], at[order]
     opening = np.searchsorted(text, np.arange(len(texts)))
     found = pa.StructArray.from_arrays(
         [pa.array(hashes.view(np.int64)), pa.array((at - opening[text[at]]).astype(np.int32)), *(pa.array(x.view(np.int64)) for x in slots)],
@@ -92,15 +98,41 @@ def _windows(texts: pa.Array, table: np.ndarray | None) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[at], np.arange(len(texts) + 1)), pa.int32()), found)
 
 
+def _known(table: np.ndarray | None, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that ``table`` knows, with their places; all of them without a table."""
+    if table is None:
+        return hashes, at
+    known = (table[(hashes >> np.uint64(6)) & np.uint64(len(table) - 1)] >> (hashes & np.uint64(63))) & np.uint64(1)
+    return hashes[known == 1], at[known == 1]
+
+
+def _whole_runs(own: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each ``length`` consecutive words of one text, and the first word of each run."""
+    at = np.arange(max(0, len(own) - length + 1))
+    at = at[text[at] == text[at + length - 1]]
+    return wordhash.spans(own, at, at + length), at
+
+
+@F.arrow_udf(StructType([StructField("window", LongType()), StructField("words", IntegerType())]))
+def _whole_question(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A hash of all words of a text with their real values, and the number of words."""
+    for batch in batches:
+        words = wordhash.find_words(batch)
+        _, own, _, text = _canonical(words)
+        border = np.searchsorted(text, np.arange(len(batch) + 1))
+        hashes = wordhash.spans(own, border[:-1], border[1:])
+        yield pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.diff(border).astype(np.int32))], ["window", "words"])
+
+
 def _struct() -> pa.DataType:
     return pa.struct([("window", pa.int64()), ("place", pa.int32()), ("slot", pa.int64()), ("other", pa.int64())])
 
 
-def _find_windows(table: np.ndarray | None):
+def _find_windows(table: np.ndarray | None, lengths: tuple[int, ...] = ()):
     @F.arrow_udf(_FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [_windows(texts, table) for texts in wordhash.blocks(batch)]
+            parts = [_windows(texts, table, lengths) for texts in wordhash.blocks(batch)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(_struct()))
 
     return find
@@ -136,28 +168,42 @@ def find_leaks(
     question has leaked if its counting alignments cover ``min_share`` of its
     windows, whatever numbers, names and units were put in.
 
+    Windows with more than two placeholders say too little and are left out.
+    A question with so few others that one missing window would hide it is
+    also searched as a whole, word for word with its real values.  So a plain
+    copy of any question is found, however short; only questions without a
+    word (empty ones and nulls) never match.
+
     Returns ``doc_id, item_id, share, same_values, text_hash``, one row for
     each document row and question; ``same_values`` tells a plain copy from a
     re-parameterised one, and ``text_hash`` (of the id and the text) finds the
-    document row again.  Windows with more than two placeholders say too
-    little and are left out, so questions without others (also those of fewer
-    than five words, empty ones and nulls) never match.  Repeated questions
-    are matched each by its own id.
+    document row again.  Repeated questions are matched each by its own id.
     """
     folder = new_run_dir(docs.sparkSession, "leaks")
     find = _find_windows(None)
+    # A whole question stands at the place minus its number of words.
+    whole = F.struct("whole.window", (-F.col("whole.words")).alias("place"), F.lit(0).cast("long").alias("slot"), F.lit(0).cast("long").alias("other"))
+    needs_whole = (F.col("whole.words") > 0) & (F.col("windows") - 1 < F.col("windows") * min_share)
     questions = stage(
-        benchmark.select(F.monotonically_increasing_id().alias("question"), F.col(item_col).alias("item_id"), find(F.col(question_col)).alias("found"))
-        .select("question", "item_id", F.size("found").alias("windows"), F.explode("found").alias("found"))
+        benchmark.select(
+            F.monotonically_increasing_id().alias("question"),
+            F.col(item_col).alias("item_id"),
+            find(F.col(question_col)).alias("found"),
+            _whole_question(F.col(question_col)).alias("whole"),
+        )
+        .withColumn("windows", F.size("found"))
+        .withColumn("found", F.when(needs_whole, F.concat("found", F.array(whole))).otherwise(F.col("found")))
+        .select("question", "item_id", "windows", F.explode("found").alias("found"))
         .select("question", "item_id", "windows", "found.window", *(F.col(f"found.{x}").alias(f"item_{x}") for x in ("place", "slot", "other"))),
         f"{folder}/questions",
     )
+    lengths = tuple(-row.item_place for row in questions.where("item_place < 0").select("item_place").distinct().collect())
     found = (
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             F.col(id_col).alias("doc_id"),
             F.xxhash64(id_col, text_col).alias("text_hash"),
-            _find_windows(_known_windows(questions))(F.col(text_col)).alias("found"),
+            _find_windows(_known_windows(questions), lengths)(F.col(text_col)).alias("found"),
         )
         .select("row", "doc_id", "text_hash", F.explode("found").alias("found"))
         .select("row", "doc_id", "text_hash", "found.*")
@@ -165,7 +211,7 @@ def find_leaks(
     fills = F.array(*(F.struct(F.col(f"item_{x}").alias("asked"), F.col(x).alias("given")) for x in ("slot", "other")))
     aligned = (
         found.join(questions, "window")
-        .groupBy("row", "question", (F.col("place") - F.col("item_place")).alias("alignment"))
+        .groupBy("row", "question", F.when(F.col("item_place") >= 0, F.col("place") - F.col("item_place")).alias("alignment"))
         .agg(
             *(F.first(x).alias(x) for x in ("doc_id", "text_hash", "item_id", "windows")),
             F.collect_set("item_place").alias("places"),
@@ -180,7 +226,7 @@ def find_leaks(
             F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
             F.min(F.forall("fills", lambda x: x["asked"] == x["given"])).alias("same_values"),
         )
-        .withColumn("share", F.size("places") / F.col("windows"))
+        .withColumn("share", F.when(F.exists("places", lambda place: place < 0), 1.0).otherwise(F.size("places") / F.col("windows")))
         .where(F.col("share") >= min_share)
         .select("doc_id", "item_id", "share", "same_values", "text_hash")
     )

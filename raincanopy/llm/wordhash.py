@@ -151,6 +151,14 @@ def runs(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray,
     return mixed(joined[at]), at
 
 
+def spans(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from each ``start`` up to its ``end``; long spans cost no more than short ones."""
+    up, down = _Powers.to(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mixed((sums[end] - sums[start]) * down[start])
+
+
 class HashSet:
     """A set of 64-bit hashes that answers for whole arrays, most of it from one small table."""
 

@@ -40,7 +40,7 @@ def test_copies_and_other_values_are_found(spark, documents):
         (None, QUESTIONS[2]),
     ]
     assert _found(documents, spark, texts) == [
-        (0, 2, True), (1, 1, True), (2, 2, True), (3, 1, False), (9, 1, True), (9, 2, True), (10, 1, False)
+        (0, 2, True), (1, 1, True), (2, 2, True), (3, 1, False), (8, 3, True), (9, 1, True), (9, 2, True), (10, 1, False)
     ]
 
 
@@ -52,6 +52,15 @@ def test_equal_values_must_stay_equal(spark, documents):
     assert sorted(row.doc_id for row in find_leaks(docs, benchmark).collect()) == [1, 3]
 
 
+def test_copies_of_every_question_are_found(spark, documents):
+    """Few words, nearly only numbers, and a first word that looks like a name inside a sentence."""
+    questions = ["What is 3 + 4 + 5?", "Why?", "Add 1 2 3 4 5 6 7 8 9", "Which river is the longest", "?"]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = documents([(number, f"we ask {text} and go on") for number, text in enumerate(questions)] + [(9, "What is 3 + 4 + 6? Add 1 2 3 4 5 6 7 8")])
+    found = sorted((row.doc_id, row.item_id, row.share, row.same_values) for row in find_leaks(docs, benchmark).collect())
+    assert found == [(number, number, 1.0, True) for number in range(4)]
+
+
 def test_one_common_line_is_no_leak(spark, documents):
     docs = documents([(1, "Which of these rivers is the longest one? " * 50)])
     assert find_leaks(docs, _benchmark(spark)).count() == 0
