@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,11 @@ def _canonical(words: wordhash.Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
     unit = np.zeros(len(start), bool)
     unit[_UNIT_HASHES.find(own)[0]] = True
     unit &= after_number
-    kept = ~joined
+    kept = np.flatnonzero(~joined)
+    # A number's value is the whole number, with all groups of digits.
+    last = np.append(kept[1:], len(start))[: len(kept)] - 1
+    grouped = last > kept
+    own[kept[grouped]] = replace(words, start=start[kept[grouped]], end=words.end[last[grouped]]).hashes()
     shown = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, own)))
     return shown[kept], own[kept], (number | unit | name)[kept], text[kept]
 

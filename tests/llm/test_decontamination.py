@@ -61,6 +61,14 @@ def test_copies_of_every_question_are_found(spark, documents):
     assert found == [(number, number, 1.0, True) for number in range(4)]
 
 
+def test_numbers_count_with_all_their_digits(spark, documents):
+    question = "A jar holds 0.5 litres of honey and a spoon takes 0.25 litres, so how many spoons fill 1,200 jars of this kind?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    other = question.replace("0.5", "1.5").replace("0.25", "2.75")
+    docs = documents([(1, question), (2, other), (3, question.replace("1,200", "1,500"))])
+    assert sorted((row.doc_id, row.same_values) for row in find_leaks(docs, benchmark).collect()) == [(1, True), (2, False), (3, False)]
+
+
 def test_one_common_line_is_no_leak(spark, documents):
     docs = documents([(1, "Which of these rivers is the longest one? " * 50)])
     assert find_leaks(docs, _benchmark(spark)).count() == 0
