@@ -39,6 +39,20 @@ def test_notices_survive_a_word_more_or_less(documents):
     assert found[1][1] == 1.0 and 0 < found[3][1] < 0.5
 
 
+def test_similar_licenses_are_told_apart(documents):
+    terms = {
+        "Attribution": "cc-by", "Attribution-ShareAlike": "cc-by-sa", "Attribution-NonCommercial": "cc-by-nc", "Attribution-NoDerivatives": "cc-by-nd",
+        "Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa", "Attribution-NonCommercial-NoDerivatives": "cc-by-nc-nd",
+        "Attribution-Share Alike": "cc-by-sa", "Attribution-Non-Commercial-Share Alike": "cc-by-nc-sa",
+    }
+    texts = {f"This text is licensed under a Creative Commons {term} 4.0 International License.": label for term, label in terms.items()}
+    gnu = "You can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    texts |= {gnu.format(kind): label for kind, label in {"": "gpl", "Lesser ": "lgpl", "Library ": "lgpl", "Affero ": "agpl"}.items()}
+    texts["This library comes under the MIT License and the GNU General Public License"] = "gpl,mit"
+    found = by_id(find_licenses(documents(list(enumerate(texts)))), "labels")
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_repeated_null_and_no_rows(documents):
     rows = find_licenses(documents([(1, "mit license"), (1, "mit license"), (None, "mit license"), (None, None)])).collect()
     assert sorted(row.n_base for row in rows) == [0, 1, 1, 1]
