@@ -197,12 +197,18 @@ def window_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention of the reading store, written as the next store."""
-    kept = R.expire_readings(read_table(spark, data_dir, "rain_readings"), run_time(spark), rain_days(spark))
+    """Retention of the reading store, written as the next store.
+
+    Repeated rows of a cell and hour stay.  A ``day`` column promises the next
+    load that there are none, so only a store that had it keeps it; others are
+    partitioned by ``measured_day``.
+    """
+    stored = stored_readings(spark, data_dir)
+    day = "day" if "day" in stored.columns else "measured_day"
+    kept = R.expire_readings(stored.select(*R.READING_COLUMNS), run_time(spark), rain_days(spark))
     out = new_run_dir(spark, "expire_readings")
-    return stage(I.by_day(kept.withColumn("day", F.to_date("measured_at"))), f"{out}/rain_readings", ["day"]).select(
-        *R.READING_COLUMNS
-    )
+    by_day = kept.withColumn(day, F.to_date("measured_at")).hint("rebalance", day)
+    return stage(by_day, f"{out}/rain_readings", [day]).select(*R.READING_COLUMNS)
 
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ loads that must work without, or on top of, an earlier store."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 from collections import defaultdict
 
@@ -111,6 +112,20 @@ def test_loading_onto_an_earlier_result_shuffles_only_new_days(spark, data_root,
     assert "Repartition" not in carried and "Rebalance" not in carried and "Window" not in carried
 
 
+def test_repeated_readings_go_with_the_first_load_after_expiry(spark, data_root, scratch):
+    path = f"{data_root}/sf0.001"
+    for table in ("radar_archives", "grid_cells", "harvest_checkpoint"):
+        shutil.copy(f"{path}/{table}.parquet", f"{scratch}/{table}.parquet")
+    stored = spark.read.parquet(f"{path}/rain_readings.parquet")
+    os.mkdir(f"{scratch}/before")
+    stored.unionByName(stored.withColumn("id", F.col("id") - 1_000_000_000)).write.parquet(f"{scratch}/before/rain_readings.parquet")
+    expired = rain.expire_readings(spark, f"{scratch}/before")
+    assert expired.count() > expired.select("geom_id", "measured_at").distinct().count()
+    shutil.copytree(os.path.dirname(os.path.dirname(expired.inputFiles()[0].removeprefix("file://"))), f"{scratch}/rain_readings.parquet")
+    loaded = rain.radar_archive_ingest(spark, scratch)
+    assert loaded.count() == loaded.select("geom_id", "measured_at").distinct().count()
+
+
 def test_status_never_expands_an_archive(spark, data_root):
     plan = rain.archive_fetch_status(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInPandas") == 1  # the check whether an archive is readable
