@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> tuple[pa.Array, np.ndarray]:
-    """Texts with their 0/1 labels: at most ``per_class`` ids of each label, picked by a hash of the id.
+    """Texts with their 0/1 labels: at most ``per_class`` rows of each label, picked by a hash of the id.
 
-    The choice is the same on every run.  Null ids and labels are left out; an
+    An id that stands in several rows gives one of their texts, the one with
+    the smallest hash.  The choice is the same on every run.  Null ids and labels are left out; an
     id with several labels counts with the largest.  A null text is empty.
     """
     ranked = (
@@ -27,7 +28,8 @@ def labelled_sample(
     rows = (
         docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
         .join(F.broadcast(picked[0].unionByName(picked[1])), F.col("_id") == F.col("_labelled"))
-        .select("_order", "_text", "_label")
+        .groupBy("_labelled", "_order", "_label")
+        .agg(F.min_by("_text", F.xxhash64("_text")).alias("_text"))
         .orderBy("_order", "_text")
         .select("_text", "_label")
         .toArrow()
