@@ -9,12 +9,20 @@ from raincanopy.llm.sketches import let
 
 #: Turns of the Feistel network.
 TURNS = 8
+#: Characters of an international bank account number after its country and check digits, and the countries that use so many.
+ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FO FK GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV", 18: "BG BH CR DE GB GE IE ME RS VA",
+    19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG", 21: "LY PT ST", 22: "IS TR", 23: "BI DJ FR GR IT MC MR SM",
+    24: "AL AZ BY CY DO GT HN HU LB NI PL SV", 25: "BR EG PS QA UA", 26: "JO KW MU YE", 27: "MT SC", 28: "LC", 29: "RU",
+}
+_ACCOUNTS = "|".join(rf"(?:{'|'.join(countries.split())})\d\d(?: ?[0-9A-Z]){{{length}}}" for length, countries in ACCOUNT_LENGTHS.items())
 #: What is looked for, in this order.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
+    "account": rf"(?<![0-9A-Za-z])(?:{_ACCOUNTS})(?![0-9A-Za-z])",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
-    "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/-]|\.\d)",
+    "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!(?!T\d\d)[\w/-]|\.\d)",
     "tax_number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
     "card": r"(?<!\w)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
@@ -22,9 +30,10 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 #: Leading digits that card issuers use.
 ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|64[4-9]|65)"
-#: Dates are permuted inside a range of 220 * 232 days, from 1900-01-01 to 2039-09-28.
+#: Dates are permuted inside three ranges, which hold all days of the years 1 to 9999: before 1900, to 2039-09-28, and later.
+#: For each its first day, counted from 1900-01-01, and two radices whose product is its number of days.
 FIRST_DAY = "1900-01-01"
-DAY_RADICES = (220, 232)
+DAY_RANGES = ((-693595, 931, 745), (0, 220, 232), (51040, 1928, 1508))
 
 
 def permute(values: Column, radices: Column, key: str) -> Column:
@@ -107,16 +116,45 @@ def _address(found: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda part: part < 256), F.array_join(moved.cast("array<string>"), "."))
 
 
+def account_remainder(account: Column) -> Column:
+    """The remainder by 97 of a bank account number without blanks; 1 for a valid one."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    codes = F.transform(F.sequence(F.lit(1), F.length(account)), lambda at: F.ascii(F.substring(moved, at, F.lit(1))))
+    return F.aggregate(codes, F.lit(0), lambda rest, code: F.when(code < 65, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97)
+
+
+def _account(found: Column, key: str) -> Column:
+    """The country stays and the check digits are right; null if those of the number aren't."""
+
+    def closed(moved: Column) -> Column:
+        body = F.substring(moved, F.lit(5), F.length(moved))
+        check = 98 - account_remainder(F.regexp_replace(F.concat(F.substring(moved, 1, 2), F.lit("00"), body), " ", ""))
+        return F.concat(F.substring(moved, 1, 2), F.lpad(check.cast("string"), 2, "0"), body)
+
+    return F.when(account_remainder(F.regexp_replace(found, " ", "")) == 1, let(_permute_characters(found, key, 4), closed))
+
+
+def _permute_day(day: Column, key: str) -> Column:
+    """Another day of the same range, both counted from ``FIRST_DAY``."""
+    ranges = [F.array(*map(F.lit, numbers)) for numbers in DAY_RANGES]
+    own = F.when(day < DAY_RANGES[1][0], ranges[0]).when(day < DAY_RANGES[2][0], ranges[1]).otherwise(ranges[2])
+
+    def move(own: Column) -> Column:
+        first, low = own[0], own[2]
+        values = F.array(F.floor((day - first) / low).cast("int"), (day - first) % low)
+        return let(permute(values, F.slice(own, 2, 2), key), lambda x: first + x[0] * low + x[1])
+
+    return let(own, move)
+
+
 def _date(found: Column, key: str) -> Column:
-    """Null for days that don't exist or lie outside the range."""
+    """Null for days that don't exist."""
     result = None
     for sign, layouts in (("-", ["yyyy-MM-dd"]), (".", ["dd.MM.yyyy"]), ("/", ["dd/MM/yyyy", "MM/dd/yyyy"])):
         for layout in layouts:
             day = F.datediff(F.try_to_timestamp(found, F.lit(layout)), F.to_date(F.lit(FIRST_DAY)))
-            values = F.array(F.floor(day / DAY_RADICES[1]).cast("int"), (day % DAY_RADICES[1]).cast("int"))
-            moved = permute(values, F.array(*map(F.lit, DAY_RADICES)), key)
-            new = let(moved, lambda x: F.date_add(F.to_date(F.lit(FIRST_DAY)), F.element_at(x, 1) * DAY_RADICES[1] + F.element_at(x, 2)))
-            written = F.when(found.contains(sign) & day.between(0, DAY_RADICES[0] * DAY_RADICES[1] - 1), F.date_format(new, layout))
+            new = let(day, lambda day: F.date_add(F.to_date(F.lit(FIRST_DAY)), _permute_day(day, key)))
+            written = F.when(found.contains(sign) & day.isNotNull(), F.date_format(new, layout))
             result = written if result is None else F.coalesce(result, written)
     return result
 
@@ -128,6 +166,7 @@ def _pseudonym(found: Column, key: str) -> Column:
     return (
         F.when(found.contains("@"), _permute_characters(found, key, end=domain_end))
         .when(found.rlike(r"^[0-9A-Fa-f]{32,}$"), _permute_characters(found, key, letters=6))
+        .when(found.rlike(r"^[A-Z]{2}\d\d"), _account(found, key))
         .when(found.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), _address(found, key))
         .when(found.rlike(r"^(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})$"), _date(found, key))
         .when(found.rlike(r"^\d{3}-\d\d-\d{4}$"), _permute_characters(found, key))
@@ -140,8 +179,9 @@ def pseudonymize(text: Column, key: str) -> Column:
     """A text column as a struct of ``text`` with pseudonyms and ``replaced``, their number.
 
     Replaced are e-mail addresses, phone numbers, card numbers with a known
-    issuer and a right check digit, network addresses, tax numbers, existing
-    dates, and long hexadecimal secrets.  Each is permuted inside its own
+    issuer and a right check digit, international bank account numbers with
+    right check digits, network addresses, tax numbers, existing dates (also
+    those of timestamps), and long hexadecimal secrets.  Each is permuted inside its own
     format under ``key``: separators, letter case, country codes and top domains
     stay, check digits stay right, and equal values get equal pseudonyms in all
     documents.  Everything else in a text stays as it is.  A null text

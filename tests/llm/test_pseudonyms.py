@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from raincanopy.llm.pseudonyms import TURNS, permute, pseudonymize, pseudonymize_documents
+from raincanopy.llm.pseudonyms import DAY_RANGES, TURNS, permute, pseudonymize, pseudonymize_documents
 
 
 def _undone(values, radices, key):
@@ -69,6 +69,30 @@ def test_format_stays_and_equal_values_stay_linked(documents, value):
     assert _changed(documents, [value], "other key")[0][0] != alone
 
 
+def test_dates_of_all_years_and_timestamps_are_replaced(documents):
+    texts = ["born 1985-03-12T08:00:00Z", "1985-03-12", "0001-01-01", "1899-12-31", "2039-09-29", "31.12.9999"]
+    changed = _changed(documents, texts)
+    assert all(new != old and count == 1 for (new, count), old in zip(changed, texts, strict=True))
+    assert changed[0][0] == f"born {changed[1][0]}T08:00:00Z"
+    assert all(datetime.date.fromisoformat(text) for text, _ in changed[1:5]) and datetime.datetime.strptime(changed[5][0], "%d.%m.%Y")
+
+
+def test_day_ranges_hold_every_day():
+    first = datetime.date(1900, 1, 1).toordinal()
+    ends = [start + high * low for start, high, low in DAY_RANGES]
+    assert first + DAY_RANGES[0][0] == 1 and ends == [DAY_RANGES[1][0], DAY_RANGES[2][0], datetime.date.max.toordinal() - first + 1]
+
+
+def test_bank_accounts_keep_country_and_check_digits(documents):
+    values = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    for value, (new, count) in zip(values, _changed(documents, [f"to {value} 5 TREES" for value in values]), strict=True):
+        new = new.removeprefix("to ").removesuffix(" 5 TREES")
+        assert count == 1 and new[4:] != value[4:] and new[:2] == value[:2] and len(new) == len(value)
+        plain = new.replace(" ", "")
+        assert int("".join(str(int(sign, 36)) for sign in plain[4:] + plain[:4])) % 97 == 1
+    assert _changed(documents, ["DE88370400440532013000"]) == [("DE88370400440532013000", 0)]
+
+
 def test_neighbours_do_not_run_together(documents):
     values = ["4785380592391139", "86.227.24.100", "+1 (559) 555-3817", "a@b.example.com"]
     alone = [text for text, _ in _changed(documents, values)]
