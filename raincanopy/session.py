@@ -142,6 +142,11 @@ def stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     It lies under the session setting ``raincanopy.streamDir``, else under the
     work root, and is the same for every run over the same tables, so a job
     goes on where its last run stopped.
+
+    Input files must only be added, never rewritten: a stream takes a file
+    under a known path as seen and doesn't read it again.  A run that must read
+    everything anew, to be timed or compared, needs a ``raincanopy.streamDir``
+    of its own.
     """
     root = spark.conf.get("raincanopy.streamDir", None) or f"{work_root(spark)}/raincanopy/streams"
     return f"{root.rstrip('/')}/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex}"
