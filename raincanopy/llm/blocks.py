@@ -8,18 +8,21 @@ from functools import lru_cache
 from typing import NamedTuple
 
 #: Elements whose content is never shown as text.
-UNSEEN = "script|style|title|noscript|template|textarea|select|svg|math|iframe|object|canvas"
+UNSEEN = "script|style|title|noscript|template|textarea|select|svg|annotation|annotation-xml|iframe|object|canvas"
 #: Elements that run on inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup time tt u var wbr "
+    "math semantics maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover".split()
 )
 #: Block elements without content.
 VOID = frozenset("area base col embed hr link meta param source track".split())
 
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
-    |({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |(?:svg|annotation|annotation-xml)(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>
+    |({UNSEEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)
     |(/?)([a-z][\w:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |[a-z/!?][^>]*>)""",
     re.S | re.I | re.X,
@@ -46,7 +49,7 @@ def _element(tag: str, attributes: str) -> tuple[str, ...]:
 def leaf_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order.
 
-    Comments, scripts and other unseen content are dropped, character
+    Comments, scripts and other unseen content are dropped, formulas are text, character
     references decoded, and white space inside a block becomes one blank.
     Unclosed and stray tags are taken as browsers take them: a paragraph ends
     where the next block starts, a list item where the next one does.
