@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raincanopy.llm import decontamination, licenses, packing, simhash, tokens
+from raincanopy.llm import alignment, decontamination, licenses, packing, rules, simhash, tokens
 from raincanopy.llm import pages as web
 from raincanopy.llm import pseudonyms as personal
 from raincanopy.llm.quality import quality_score, train_quality
@@ -91,3 +91,17 @@ def pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for personal data, and how many it got."""
     changed = personal.pseudonymize(F.col("text"), pseudonym_key(spark))
     return read_table(spark, data_dir, "documents").select("doc_id", changed.alias("changed")).select("doc_id", "changed.*")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens meet in every document, and how common these pairs are in the corpus."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    index = alignment.index_pairs(read_table(spark, data_dir, "documents"), *files, groups="sha256")
+    return alignment.align_tokenizers(index).withColumnRenamed("groups", "groups_sha256")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements and failed rules of every document, and whether the newest policy keeps it."""
+    ledger = rules.rule_ledger(read_table(spark, data_dir, "documents"))
+    judged = rules.apply_policy(ledger, rules.POLICIES["base"], "base_kept")
+    return rules.apply_policy(judged, rules.POLICIES["2"]).withColumn("base_failed", ~F.col("base_kept")).drop("base_kept")
