@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,10 @@ KNOWN_CHARS = 1 << 22
 #: Where both tokenizers end a token: at a blank after a visible character.
 CUT = re.compile(r"(?<=[!-~\w])(?= )")
 WORDS = BLOCK_DOCS // 64
+#: Above the ids of any vocabulary, so that a pair of ids and a place in a block fit one long.
+MOST_TOKENS = 1 << 26
+#: What follows a token where groups are written: more of its kind, the other kind, another group, another chunk.
+AFTER = ",|;\n"
 
 INDEX_SCHEMA = (
     "kind string, block long, place int, id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -55,7 +60,9 @@ def _byte_level(model: str) -> tuple:
     others = [byte for byte in range(256) if byte not in plain]
     alphabet = {chr(byte): byte for byte in plain} | {chr(256 + place): byte for place, byte in enumerate(others)}
     entries = json.loads(model)["model"]["vocab"]
-    tokens = {number: bytes(alphabet[c] for c in entry) for entry, number in entries.items() if alphabet.keys() >= set(entry)}
+    tokens = [b""] * (max(entries.values()) + 1)
+    for entry, number in entries.items():
+        tokens[number] = bytes(alphabet[c] for c in entry)
     return tokenizer, tokens
 
 
@@ -79,17 +86,18 @@ class _Chunks:
     def __init__(self, a_model: str, b_model: bytes):
         self.a, self.a_bytes = _byte_level(a_model)
         self.b, self.b_bytes, self.cuttable = _piece_level(b_model)
+        self.a_size, self.b_size = (np.array([len(token) for token in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        self.written = [f"{number}{after}" for number in range(max(len(self.a_size), len(self.b_size))) for after in AFTER]
         # A letter before each chunk stands in for the text before it, so that blanks at the start stay as they are.
         self.lead = len(self.b.encode("a"))
         self.forget()
 
     def forget(self) -> None:
-        self.pairs: dict[tuple[int, int], int] = {}
         self.places: dict[str, int] = {}
         self.groups: list[str] = []
         self.counts = array("q")  # tokens of either kind and links of each chunk; -1 where the bytes aren't those of the text
         self.links = array("q")
-        self.starts = array("q", [0])
+        self.starts = array("q")
         self.chars = 0
 
     def cut(self, text: str) -> list[str]:
@@ -97,40 +105,52 @@ class _Chunks:
 
     def learn(self, chunks: list[str]) -> None:
         """Encode chunks that aren't known yet."""
-        tokens = zip(
-            chunks,
-            (found.ids for found in self.a.encode_batch_fast(chunks, add_special_tokens=False)),
-            (found[self.lead :] for found in self.b.encode(["a" + chunk for chunk in chunks], num_threads=1)),
-            strict=True,
+        a = [found.ids for found in self.a.encode_batch_fast(chunks, add_special_tokens=False)]
+        b = [found[self.lead :] for found in self.b.encode(["a" + chunk for chunk in chunks], num_threads=1)]
+        if not self._spelled(chunks, a, b):
+            right = [self._spelled([chunk], [x], [y]) for chunk, x, y in zip(chunks, a, b, strict=True)]
+            for chunk in [chunk for chunk, ok in zip(chunks, right, strict=True) if not ok]:
+                self._keep([chunk], [""], [[-1, -1, 0]], [])
+            chunks, a, b = (list(compress(x, right)) for x in (chunks, a, b))
+        if chunks:
+            self._keep(chunks, *self._align(a, b))
+
+    def _spelled(self, chunks: list[str], a: list[list[int]], b: list[list[int]]) -> bool:
+        """Whether the tokens of both kinds give back the chunks."""
+        text = "".join(chunks).encode()
+        return all(
+            b"".join(map(tokens.__getitem__, chain.from_iterable(ids))) == text for tokens, ids in ((self.a_bytes, a), (self.b_bytes, b))
         )
-        for chunk, a, b in tokens:
-            groups, links = self._align(chunk.encode(), a, b)
-            self.places[chunk] = len(self.groups)
-            self.groups.append(";".join(groups))
-            self.counts.extend((len(a), len(b), len(links)) if links else (-1, -1, 0))
-            self.links.extend(links)
-            self.starts.append(len(self.links))
-            self.chars += len(chunk)
-
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> tuple[list[str], list[int]]:
-        a_parts, b_parts = [self.a_bytes.get(x, b"") for x in a], [self.b_bytes[x] for x in b]
-        groups: list[str] = []
-        links: list[int] = []
-        if b"".join(a_parts) != text or b"".join(b_parts) != text:
-            return groups, links
-        i = j = from_i = from_j = a_end = b_end = 0
-        while i < len(a) or j < len(b):
-            if a_end <= b_end:
-                a_end += len(a_parts[i])
-                i += 1
-            else:
-                b_end += len(b_parts[j])
-                j += 1
-            if a_end == b_end:
-                groups.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
-                links.append(self.pairs.setdefault((a[i - 1], b[j - 1]), len(self.pairs)))
-                from_i, from_j = i, j
-        return groups, links
+
+    def _keep(self, chunks: list[str], groups: list[str], counts: list[list[int]], links: list[int]) -> None:
+        self.places.update(zip(chunks, range(len(self.groups), len(self.groups) + len(chunks)), strict=True))
+        self.groups.extend(groups)
+        start = len(self.links)
+        for count in counts:
+            self.starts.append(start)
+            self.counts.extend(count)
+            start += count[2]
+        self.links.extend(links)
+        self.chars += sum(map(len, chunks))
+
+    def _align(self, a: list[list[int]], b: list[list[int]]) -> tuple[list[str], list[list[int]], list[int]]:
+        """The written groups, the counts and the links of chunks, from the tokens of all of them in a row."""
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((a, n_a), (b, n_b)))
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        a_last, b_last = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
+        a_at, b_at = np.nonzero(a_last)[0], np.nonzero(b_last)[0]
+        group_ends = np.searchsorted(a_at, np.cumsum(n_a))
+        # A group is written as its tokens of the first kind and then those of the second.
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        after = 2 * b_last
+        after[np.cumsum(n_b) - 1] = 3
+        row = np.empty(len(a) + len(b), np.int64)
+        row[np.arange(len(a)) + np.concatenate(([0], b_at + 1))[a_group]] = a * len(AFTER) + a_last
+        row[np.arange(len(b)) + a_at[b_group] + 1] = b * len(AFTER) + after
+        groups = "".join(map(self.written.__getitem__, row.tolist())).split("\n")[:-1]
+        counts = np.stack((n_a, n_b, np.diff(group_ends, prepend=0)), axis=1)
+        return groups, counts.tolist(), (a[a_at] * MOST_TOKENS + b[b_at]).tolist()
 
 
 class _Block:
@@ -150,7 +170,8 @@ class _Block:
         new = set(flat).difference(chunks.places)
         if new:
             chunks.learn(sorted(new))
-        at = np.fromiter(map(chunks.places.__getitem__, flat), np.int64, len(flat))
+        row = list(map(chunks.places.__getitem__, flat))
+        at = np.array(row, np.int64)
         counts = np.frombuffer(chunks.counts, np.int64).reshape(-1, 3)[at]
         doc = np.repeat(np.arange(len(texts)), [len(cut) for cut in cuts])
         spelled = np.ones(len(texts), bool)
@@ -166,10 +187,11 @@ class _Block:
         self.docs.append(np.repeat(doc, size) + len(self.rows))
         self.n_links += len(step)
 
+        ends = np.cumsum([len(cut) for cut in cuts]).tolist()
         for place, (number, cut) in enumerate(zip(ids, cuts, strict=True)):
             groups = ""
             if cut and spelled[place]:
-                groups = ";".join([chunks.groups[x] for x in map(chunks.places.__getitem__, cut)])
+                groups = ";".join(map(chunks.groups.__getitem__, row[ends[place] - len(cut) : ends[place]]))
                 if as_digest:
                     groups = hashlib.sha256(groups.encode()).hexdigest()
             n_a, n_b, n_links = sums[place].tolist()
@@ -179,14 +201,13 @@ class _Block:
         """Whether ``more`` documents belong to the next block."""
         return len(self.rows) + more > BLOCK_DOCS or self.n_links >= BLOCK_LINKS
 
-    def table(self, pairs: dict[tuple[int, int], int]) -> Iterator[pa.RecordBatch]:
+    def table(self) -> Iterator[pa.RecordBatch]:
         """The block's documents, then its bitmaps."""
         ids, n_a, n_b, n_links, groups = zip(*self.rows, strict=True)
         yield _batch(
             len(ids), kind="document", block=self.number, place=range(len(ids)),
             id=ids, n_a=n_a, n_b=n_b, n_groups=n_links, n_links=n_links, groups=groups,
         )
-        names = np.array(list(pairs), np.int64).reshape(-1, 2)
         # How often each document has each pair; the excess over one is kept in binary, one plane for each digit.
         keys, times = np.unique(np.concatenate(self.pairs) * BLOCK_DOCS + np.concatenate(self.docs), return_counts=True)
         plane, rest = 0, times
@@ -201,7 +222,7 @@ class _Block:
             if len(found):
                 documents, n_set = _bitmaps(row, keys[chosen] % BLOCK_DOCS, len(found))
                 yield _batch(
-                    len(found), kind="pair", block=self.number, a=names[found, 0], b=names[found, 1],
+                    len(found), kind="pair", block=self.number, a=found // MOST_TOKENS, b=found % MOST_TOKENS,
                     plane=plane, documents=documents, n_set=n_set,
                 )
             plane += 1
@@ -297,13 +318,13 @@ def index_pairs(
         block = _Block(first)
         for ids, texts in _slices(batches):
             if block.full(len(ids)):
-                yield from block.table(chunks.pairs)
+                yield from block.table()
                 block = _Block(block.number + 1)
                 if chunks.chars > KNOWN_CHARS:
                     chunks.forget()
             block.add(ids, texts, chunks, as_digest)
         if block.rows:
-            yield from block.table(chunks.pairs)
+            yield from block.table()
 
     narrow = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     return stage(narrow.mapInArrow(encode, INDEX_SCHEMA), f"{new_run_dir(spark, 'token_pairs')}/index", ["kind"])
