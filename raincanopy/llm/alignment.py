@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raincanopy.llm.tokens import RANKS_PATTERN
 from raincanopy.session import new_run_dir, stage
 
 #: Documents and links at which a block of the index is closed; a bitmap has one bit for each document of its block.
@@ -48,22 +49,25 @@ INDEX_SCHEMA = (
 
 @lru_cache(maxsize=2)
 def _byte_level(model: str) -> tuple:
-    """A byte-level tokenizer and the bytes of each of its tokens."""
-    from tokenizers import Tokenizer
+    """An encoder for a byte-level vocabulary and the bytes of each of its tokens."""
+    import tiktoken
 
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
     # Byte-level vocabularies write printable bytes as they are and the others as the characters from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in plain]
     alphabet = {chr(byte): byte for byte in plain} | {chr(256 + place): byte for place, byte in enumerate(others)}
-    entries = json.loads(model)["model"]["vocab"]
+    stored = json.loads(model)
+    special = {token["id"] for token in stored["added_tokens"]}
+    entries = stored["model"]["vocab"]
+    merged = [entries["".join(merge if isinstance(merge, list) else merge.split(" "))] for merge in stored["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the merges of a byte-level vocabulary must come in the order of their ids")
     tokens = [b""] * (max(entries.values()) + 1)
     for entry, number in entries.items():
-        tokens[number] = bytes(alphabet[c] for c in entry)
-    return tokenizer, tokens
+        if number not in special:
+            tokens[number] = bytes(alphabet[c] for c in entry)
+    ranks = {token: number for number, token in enumerate(tokens) if token}
+    return tiktoken.Encoding("bytes", pat_str=RANKS_PATTERN, mergeable_ranks=ranks, special_tokens={}), tokens
 
 
 @lru_cache(maxsize=2)
@@ -105,7 +109,7 @@ class _Chunks:
 
     def learn(self, chunks: list[str]) -> None:
         """Encode chunks that aren't known yet."""
-        a = [found.ids for found in self.a.encode_batch_fast(chunks, add_special_tokens=False)]
+        a = list(map(self.a.encode_ordinary, chunks))
         b = [found[self.lead :] for found in self.b.encode(["a" + chunk for chunk in chunks], num_threads=1)]
         if not self._spelled(chunks, a, b):
             right = [self._spelled([chunk], [x], [y]) for chunk, x, y in zip(chunks, a, b, strict=True)]
@@ -291,8 +295,8 @@ def index_pairs(
 ) -> DataFrame:
     """Encode all texts with both tokenizers and write the index of linked tokens.
 
-    ``a_tokenizer`` is a byte-level ``.json`` file, ``b_tokenizer`` a
-    sentencepiece ``.model`` file; the driver reads both.  As the second adds a
+    ``a_tokenizer`` is a byte-level ``.json`` file with merges in the order of
+    their ids, ``b_tokenizer`` a sentencepiece ``.model`` file; the driver reads both.  As the second adds a
     blank before a text, the first encodes the text with one before it.
     Special tokens are neither added nor looked for.
 
