@@ -130,7 +130,8 @@ def daily_cell_rain(readings: DataFrame) -> DataFrame:
     )
 
 
-def _on_minute_50(ts: str = "measured_at") -> Column:
+def on_minute_50(ts: str = "measured_at") -> Column:
+    """Whether a time lies exactly on an hourly slot."""
     return (F.minute(ts) == 50) & (F.second(ts) == 0) & (F.date_format(ts, "SSSSSS") == "000000")
 
 
@@ -174,7 +175,7 @@ def rain_events(readings: DataFrame, gap_hours: int = 3) -> DataFrame:
     Uses de-duplicated on-slot readings with a positive value.  The window is
     per cell over its stored hours, which retention keeps bounded.
     """
-    wet = filter_wet(dedup_readings(readings)).where(_on_minute_50())
+    wet = filter_wet(dedup_readings(readings)).where(on_minute_50())
     w = Window.partitionBy("geom_id").orderBy("measured_at", "id")
     prev = F.lag("measured_at").over(w)
     gap = epoch_micros("measured_at") - epoch_micros(prev)
@@ -226,7 +227,7 @@ def readings_integrity_report(readings: DataFrame, cells: DataFrame, as_of: dt.d
     flagged = readings.join(ids, "geom_id", "left").withColumn("_top", top)
     checks = {
         "duplicate": F.col("id") < F.col("_top"),
-        "off_slot": ~_on_minute_50(),
+        "off_slot": ~on_minute_50(),
         "null_value": F.col("value").isNull(),
         "nonpositive_value": F.col("value") <= 0,
         "unknown_cell": F.col("_known").isNull(),

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raincanopy.config import AREA_BUFFER_M, RAIN_DAYS
+from raincanopy.config import AREA_BUFFER_M
 from raincanopy.functions import geometry as geo
 from raincanopy.operators import grid as G
 from raincanopy.operators import readings as R
 from raincanopy.operators.spatial import point_candidates, with_bbox
-from raincanopy.session import new_run_dir, read_table, run_time, stage
+from raincanopy.session import new_run_dir, rain_days, read_table, run_time, stage
 
 # Side of the square buckets of the cell-in-district join, in degrees.
 DISTRICT_BUCKET_DEG = 0.05
@@ -65,7 +65,7 @@ def district_rain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and maximum 30-day rain over the cells whose centre lies in each district."""
     cells = read_table(spark, data_dir, "grid_cells")
     readings = read_table(spark, data_dir, "rain_readings")
-    totals = R.cell_rain_totals(R.cell_series(readings, run_time(spark), RAIN_DAYS))
+    totals = R.cell_rain_totals(R.cell_series(readings, run_time(spark), rain_days(spark)))
     centres = G.cell_centres(cells).select("id", "centroid_x", "centroid_y")
     polys = with_bbox(_districts(spark, data_dir).withColumnRenamed("id", "district_id"))
     # Cell centres lie on a lattice, so a bucket holds a bounded number of them: no salt.

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from raincanopy.functions.timecols import date_lit
 from raincanopy.operators import trees as T
 from raincanopy.operators import waterings as W
 from raincanopy.operators.grid import grid_extent
 from raincanopy.plans.rain import refresh_tree_rain, updated_trees
-from raincanopy.session import new_run_dir, read_table, run_time, stage
+from raincanopy.published import publish
+from raincanopy.session import STATE_TABLES, new_run_dir, read_table, run_time, settings, stage
 from raincanopy.sources.sinks import export_layer_csv, write_table
 
 
@@ -58,7 +63,9 @@ def daily_tree_map_run(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, write the next tree table and its species summary, write the
     layer as CSV, and only then the watering table with its inclusion flags.
     Every step writes to the run's own folder, so a run repeated after a stop
-    ends in the same tables.
+    ends in the same tables.  With the session setting ``raincanopy.stateDir``
+    the readings, checkpoint and trees are published there together at the
+    end, and the next run starts from them.
     """
     out = new_run_dir(spark, "daily_tree_map_run")
     _, cells, waterings, adoptions = _inputs(spark, data_dir)
@@ -67,9 +74,29 @@ def daily_tree_map_run(spark: SparkSession, data_dir: str) -> DataFrame:
     T.tree_species_summary(trees).write.parquet(f"{out}/tree_species_summary")
     layer = export_layer_csv(T.tree_water_layer(trees, cells, waterings, adoptions, as_of), f"{out}/layer_csv")
     stage(W.flag_included_waterings(waterings, as_of), f"{out}/tree_waterings")
+    state = spark.conf.get("raincanopy.stateDir", None)
+    if state:
+        publish(spark, state, {name: f"{out}/{name}" for name in STATE_TABLES})
     return layer
 
 
+def consecutive_map_runs(spark: SparkSession, data_dir: str, nights: int = 2) -> DataFrame:
+    """Nightly map runs in a row, a day apart; each starts from the state that the one before it published.
+
+    Returns every run's layer totals, with the run's date.  The runs publish to
+    a folder of their own and leave any other state alone.
+    """
+    state, first = f"{new_run_dir(spark, 'consecutive_map_runs')}/state", run_time(spark)
+    layers = []
+    for night in range(nights):
+        as_of = first + dt.timedelta(days=night)
+        with settings(spark, stateDir=state, asOf=as_of.isoformat(" ", "minutes")):
+            layer = daily_tree_map_run(spark, data_dir)
+        totals = layer.select("id", "radolan_sum", "watering_sum", "total_water_sum_liters")
+        layers.append(totals.select(date_lit(as_of.date()).alias("run_day"), "*"))
+    return reduce(DataFrame.unionByName, layers)
+
+
 def watering_flags_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the layer, then, only if that succeeded, write the watering table
     with the inclusion flag set for exactly the last 30 complete days."""

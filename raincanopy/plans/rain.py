@@ -19,7 +19,7 @@ from raincanopy.operators import ingest as I
 from raincanopy.operators import readings as R
 from raincanopy.operators import trees as T
 from raincanopy.operators.rasters import clip_to_cells, lattice_block, raster_pixels, stamp_members
-from raincanopy.session import new_run_dir, rain_days, read_table, run_time, stage, table_path
+from raincanopy.session import current_path, new_run_dir, rain_days, read_table, run_time, stage
 from raincanopy.sources.archives import archive_tile, choose_usable_archives, chosen_members, expand_archives
 from raincanopy.sources.sinks import export_geojson_features
 
@@ -129,7 +129,7 @@ def archive_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings; with their ``day`` if an earlier merge wrote the table by day."""
-    as_written = spark.read.parquet(table_path(data_dir, "rain_readings"))
+    as_written = spark.read.parquet(current_path(spark, data_dir, "rain_readings"))
     return as_written if "day" in as_written.columns else read_table(spark, data_dir, "rain_readings")
 
 
@@ -248,7 +248,7 @@ def daily_cell_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 def lattice_hourly_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areal rain per hourly slot over all cells: mean, wet cells and maximum."""
     return R.lattice_hourly_rain(
-        read_table(spark, data_dir, "rain_readings"), read_table(spark, data_dir, "grid_cells"), run_time(spark)
+        read_table(spark, data_dir, "rain_readings"), read_table(spark, data_dir, "grid_cells"), run_time(spark), rain_days(spark)
     )
 
 
@@ -260,13 +260,13 @@ def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, the longest run of dry hourly slots in the window and its start."""
     cells = read_table(spark, data_dir, "grid_cells")
-    return R.dry_spells(_series(spark, data_dir), cells, run_time(spark))
+    return R.dry_spells(_series(spark, data_dir), cells, run_time(spark), rain_days(spark))
 
 
 def readings_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of reading rows failing each validation check."""
     return R.readings_integrity_report(
-        read_table(spark, data_dir, "rain_readings"), read_table(spark, data_dir, "grid_cells"), run_time(spark)
+        read_table(spark, data_dir, "rain_readings"), read_table(spark, data_dir, "grid_cells"), run_time(spark), rain_days(spark)
     )
 
 

@@ -5,14 +5,20 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from raincanopy.config import DEFAULT_AS_OF, RAIN_DAYS
+from raincanopy.published import published
 from raincanopy.schemas import TABLE_SCHEMAS
 
 
+#: Tables that a nightly run replaces and the next one starts from.
+STATE_TABLES = ("rain_readings", "harvest_checkpoint", "street_trees")
+
+
 def build_session(
     master: str = "local[*]", app_name: str = "raincanopy", conf: dict[str, str] | None = None, **settings: str
 ) -> SparkSession:
@@ -45,15 +51,48 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def current_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where table ``name`` lies now: the folder that the last nightly run published, else its place in ``data_dir``.
+
+    Runs publish under the session setting ``raincanopy.stateDir``; without it
+    every run starts from the tables in ``data_dir``.
+    """
+    state = spark.conf.get("raincanopy.stateDir", None)
+    folders = published(spark, state)[1] if state and name in STATE_TABLES else {}
+    return folders.get(name) or table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one Parquet table ``<data_dir>/<name>.parquet`` (a file or a folder).
+    """Scan one Parquet table ``<data_dir>/<name>.parquet`` (a file or a folder), or its published successor.
 
     Known input tables are read with their declared schema.
     """
-    reader = spark.read
-    if name in TABLE_SCHEMAS:
-        reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    path = current_path(spark, data_dir, name)
+    if name not in TABLE_SCHEMAS:
+        return spark.read.parquet(path)
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    # A published table can be partitioned by a column of its own.
+    return table.drop("day") if name == "rain_readings" else table
+
+
+@contextmanager
+def settings(spark: SparkSession, **values: str | None) -> Iterator[None]:
+    """Session settings ``raincanopy.<name>`` that hold within a ``with`` block."""
+    names = {f"raincanopy.{name}": value for name, value in values.items()}
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        _set(spark, names)
+        yield
+    finally:
+        _set(spark, before)
+
+
+def _set(spark: SparkSession, values: dict[str, str | None]) -> None:
+    for name, value in values.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 def stream_path(data_dir: str, name: str) -> str:
@@ -90,16 +129,6 @@ def rain_days(spark: SparkSession) -> int:
     return int(spark.conf.get("raincanopy.rainDays", None) or RAIN_DAYS)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A scan of the Parquet table at ``path``, or an empty table while nothing has been written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh ``path`` and return a scan of it.
 

@@ -11,6 +11,7 @@ a truncated archive yields no members at all, never a partial set.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import tarfile
 from collections.abc import Iterator
@@ -20,14 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MEMBER_SCHEMA = (
-    "archive_id bigint, readable boolean, error string, member string, size bigint, text string, place int"
+    "archive_id bigint, readable boolean, error string, member string, size bigint, text string, digest string, place int"
 )
 
 
-def read_tar_members(content: bytes) -> list[tuple[str, int, str]]:
-    """All regular files of a gzip tar as ``(path, size, utf-8 text)``.
+def read_tar_members(content: bytes) -> list[tuple[str, int, str, str]]:
+    """All regular files of a gzip tar as ``(path, size, utf-8 text, sha-256 of the bytes)``.
 
-    Raises when the archive does not decode completely.
+    Bytes of a path or text that aren't UTF-8 are replaced.  Raises when the
+    archive does not decode completely.
     """
     out = []
     with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
@@ -36,23 +38,24 @@ def read_tar_members(content: bytes) -> list[tuple[str, int, str]]:
                 continue
             handle = tar.extractfile(info)
             data = handle.read() if handle is not None else b""
-            out.append((info.name, int(info.size), data.decode("utf-8", errors="replace")))
+            name = info.name.encode("utf-8", "surrogateescape").decode("utf-8", "replace")
+            out.append((name, int(info.size), data.decode("utf-8", "replace"), hashlib.sha256(data).hexdigest()))
     return out
 
 
 def _expand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["archive_id", "readable", "error", "member", "size", "text", "place"]
+    columns = ["archive_id", "readable", "error", "member", "size", "text", "digest", "place"]
     for pdf in batches:
         for archive_id, content in zip(pdf["id"], pdf["content"]):
             if content is None:
-                rows = [(archive_id, False, "no content", None, None, None, None)]
+                rows = [(archive_id, False, "no content", None, None, None, None, None)]
             else:
                 try:
                     members = read_tar_members(bytes(content))
                 except Exception as exc:  # any decoding failure makes the archive unreadable
-                    rows = [(archive_id, False, f"{type(exc).__name__}: {exc}", None, None, None, None)]
+                    rows = [(archive_id, False, f"{type(exc).__name__}: {exc}", None, None, None, None, None)]
                 else:
-                    rows = [(archive_id, True, None, None, None, None, None)]
+                    rows = [(archive_id, True, None, None, None, None, None, None)]
                     rows.extend((archive_id, True, None, *member, place) for place, member in enumerate(members))
             # One archive per output batch keeps memory bounded by the largest archive.
             yield pd.DataFrame(rows, columns=columns).astype({"size": "Int64", "place": "Int32"})
@@ -128,3 +131,24 @@ def chosen_members(archives: DataFrame, choice: DataFrame) -> DataFrame:
     return members.join(chosen, "archive_id").select(
         "archive_id", "archive_day", "fetched_at", "member", "size", "text"
     )
+
+
+def latest_archives(archives: DataFrame) -> DataFrame:
+    """The latest fetched usable archive of every path (ties: highest id): ``path, archive_id, fetched_at``.
+
+    Usable as in :func:`choose_usable_archives`.
+    """
+    usable = archives.select("id", "path", "fetched_at").join(archive_readable(archives).where("readable"), "id")
+    best = usable.groupBy("path").agg(F.max(F.struct("fetched_at", "id")).alias("best"))
+    return best.select("path", F.col("best.id").alias("archive_id"), "best.fetched_at")
+
+
+def one_member_an_hour(members: DataFrame) -> DataFrame:
+    """Of the rasters of an archive that stamp the same hour, the last in path order.
+
+    ``members`` carries ``archive_id, member, place, measured_at`` and should be a
+    written table, as it is read twice.  A path that occurs again is one member
+    with its last content.
+    """
+    last = members.groupBy("archive_id", "measured_at").agg(F.max(F.struct("member", "place")).alias("last"))
+    return members.join(last.select("archive_id", "last.member", "last.place"), ["archive_id", "member", "place"], "left_semi")

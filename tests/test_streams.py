@@ -152,7 +152,7 @@ def test_a_second_run_reads_only_new_files(spark, scratch):
     assert later == {"a": 3, "b": 1, "c": 1}
     out = stream_dir(spark, "watering_stream_totals", f"{scratch}/tables")
     assert spark.read.parquet(f"{out}/totals/batches").select("batch_id").distinct().count() == 2
-    assert spark.read.parquet(f"{out}/totals/merged").select("upto").distinct().count() == 2
+    assert spark.read.parquet(f"{out}/totals/merged").select("version").distinct().count() == 2
 
 
 def test_states_without_arrivals_are_the_stored_rows(spark, data_root, scratch):
