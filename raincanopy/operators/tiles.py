@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from raincanopy.session import stage
+
 # Points kept per tile when thinning, and the zoom range of the layer.
 MAX_FEATURES = 2000
 MIN_ZOOM = 0
@@ -116,3 +118,108 @@ def tile_pyramid(
         pyramid = pyramid.unionByName(below)
         level, zoom = below.where(F.col("z") == lowest), lowest
     return pyramid.drop("_h")
+
+
+# Bytes that a tile may hold, and bytes of a tree beside its texts.
+TILE_BYTES = 500_000
+TREE_BYTES = 45
+#: Leading hexadecimal digits of a tree's hash by which crowded tiles are searched first.
+PREFIX = 3
+
+
+def tiles_by_fraction(points: DataFrame, folder: str, limit: int = TILE_BYTES, min_zoom: int = MIN_ZOOM, max_zoom: int = MAX_ZOOM) -> DataFrame:
+    """Thin all tiles of a zoom alike, so that none holds more than ``limit`` bytes.
+
+    ``points`` carries ``id, lng, lat, size`` (bytes).  Trees are ordered by
+    ``(md5(id), id)``; a zoom keeps the longest beginning of that order with which
+    every tile fits.  Returns the kept trees of every tile with ``fraction``,
+    the zoom's share of all trees.
+
+    Only tiles over the limit can end a zoom's beginning.  Their sizes are
+    summed by the start of the hash, which finds the part of the order where a
+    tile fills up; the trees of that part alone are then ranked.
+    """
+    hashed = points.withColumn("_h", F.md5("id")).withColumn("_part", F.substring("_h", 1, PREFIX))
+    placed = stage(assign_tiles(hashed, min_zoom, max_zoom), f"{folder}/placed")
+    tile = ["z", "x", "y"]
+    crowded = placed.groupBy(*tile).agg(F.sum("size").alias("_all")).where(F.col("_all") > limit).drop("_all")
+    inside = placed.join(crowded, tile, "left_semi")
+    parts = inside.groupBy(*tile, "_part").agg(F.sum("size").alias("_size"))
+    so_far = F.sum("_size").over(Window.partitionBy(*tile).orderBy("_part"))
+    filled = parts.withColumn("_upto", so_far)
+    full = filled.where(F.col("_upto") > limit).groupBy("z").agg(F.min("_part").alias("_full"))
+    # The first part in which some tile of the zoom fills up, with what each tile holds before it.
+    before = filled.join(full, "z").where(F.col("_part") == F.col("_full")).select(*tile, "_part", (F.col("_upto") - F.col("_size")).alias("_before"))
+    tail = inside.join(before, [*tile, "_part"])
+    held = F.col("_before") + F.sum("size").over(Window.partitionBy(*tile).orderBy("_h", "id").rowsBetween(Window.unboundedPreceding, 0))
+    ends = tail.withColumn("_held", held).where(F.col("_held") > limit).groupBy("z").agg(F.min(F.struct("_h", "id")).alias("_end"))
+    kept = placed.join(F.broadcast(ends), "z", "left").where(F.col("_end").isNull() | (F.struct("_h", "id") < F.col("_end")))
+    total = points.agg(F.count("*")).scalar()
+    shares = kept.groupBy("z").agg((F.count("*") / total).alias("fraction"))
+    return kept.select(*tile, "id").join(F.broadcast(shares), "z")
+
+
+TILE = ["z", "x", "y"]
+
+
+def write_tiles(tiles: DataFrame, folder: str, version: int, replaced: DataFrame) -> None:
+    """Add a version of some tiles to the stored ones.
+
+    ``replaced`` lists the tiles (``z, x, y``) that this version stands for; one
+    without rows in ``tiles`` is gone.  It is written last, so a write that
+    stops earlier changes nothing.  Versions count from 0.
+    """
+    tiles.write.mode("overwrite").parquet(f"{folder}/rows/version={version}")
+    replaced.select(*TILE).write.mode("overwrite").parquet(f"{folder}/replaced/version={version}")
+
+
+def stored_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of every stored tile in its newest version."""
+    newest = spark.read.parquet(f"{folder}/replaced").groupBy(*TILE).agg(F.max("version").alias("version"))
+    return spark.read.parquet(f"{folder}/rows").join(newest, [*TILE, "version"], "left_semi").drop("version")
+
+
+def refresh_tiles(
+    stored: DataFrame, before: DataFrame, after: DataFrame, differs: Column, folder: str, max_features: int = MAX_FEATURES, max_zoom: int = MAX_ZOOM
+) -> tuple[DataFrame, DataFrame]:
+    """Rebuild the tiles that changed rows of a layer lie in.
+
+    ``stored`` holds the tiles of :func:`tile_pyramid` over the layer ``before``;
+    ``after`` is the layer now.  Both have the same columns, ``id, lng, lat``
+    among them; ``differs`` compares the aliases ``b`` and ``a`` of one tree.
+    Changed trees mark the tile that they were in and the one that they are in,
+    and every tile above.  A marked tile is ranked again: at the top zoom from
+    the layer's rows in it, below from the tiles inside it, stored or rebuilt.
+    Returns the rebuilt tiles and the marked ones.
+    """
+    pairs = before.alias("b").join(after.alias("a"), "id", "full")
+    changed = pairs.where(F.col("b.lng").isNull() | F.col("a.lng").isNull() | differs)
+    places = F.explode(F.array(F.struct("b.lng", "b.lat"), F.struct("a.lng", "a.lat")))
+    marks = assign_tiles(changed.select(places.alias("p")).select("p.*"), MIN_ZOOM, max_zoom).select(*TILE).distinct()
+    marks = stage(marks, f"{folder}/marks")
+
+    placed = assign_tiles(after, max_zoom, max_zoom)
+    level = thin_tiles(placed.join(marks, TILE, "left_semi"), max_features)
+    rebuilt, zoom = stage(level, f"{folder}/zoom-{max_zoom}"), max_zoom
+    level = rebuilt
+    while zoom > MIN_ZOOM:
+        lowest = max(MIN_ZOOM, zoom - ZOOMS_AT_ONCE)
+        whole = stored.where(F.col("z") == zoom).join(marks, TILE, "left_anti").unionByName(level.where(F.col("z") == zoom))
+        up = F.pow(F.lit(2.0), F.lit(zoom) - F.col("z"))
+        parents = (
+            whole.withColumn("z", F.explode(F.sequence(F.lit(lowest), F.lit(zoom - 1))))
+            .withColumn("x", F.floor(F.col("x") / up).cast("int"))
+            .withColumn("y", F.floor(F.col("y") / up).cast("int"))
+        )
+        again = parents.join(marks, TILE, "left_semi").withColumn("_h", F.md5("id"))
+        level = stage(_smallest(again, max_features, *TILE).drop("_h"), f"{folder}/zoom-{lowest}")
+        rebuilt, zoom = rebuilt.unionByName(level), lowest
+    return rebuilt, marks
+
+
+def changed_tiles(before: DataFrame, after: DataFrame, differs: Column) -> DataFrame:
+    """Tiles whose trees or values differ between two sets of tiles: ``z, x, y, n_trees`` (now) and ``n_changed``."""
+    pairs = before.withColumn("_was", F.lit(1)).alias("b").join(after.withColumn("_is", F.lit(1)).alias("a"), [*TILE, "id"], "full")
+    changed = F.col("_was").isNull() | F.col("_is").isNull() | differs
+    counts = pairs.groupBy(*TILE).agg(F.count("_is").alias("n_trees"), F.count(F.when(changed, 1)).alias("n_changed"))
+    return counts.where("n_changed > 0")

@@ -16,7 +16,7 @@ from raincanopy.config import NEARBY_TOLERANCE_DEG, RAIN_DAYS, WATERING_DAYS
 from raincanopy.functions import geometry as geo
 from raincanopy.functions.timecols import date_lit, ntz
 from raincanopy.operators.grid import grid_extent, parse_cells
-from raincanopy.operators.spatial import point_candidates
+from raincanopy.operators.spatial import point_candidates, with_bbox
 
 # Side of the square buckets of the tree-to-cell join, in degrees; a radar
 # cell (about 0.015 x 0.009 degrees) overlaps at most 2 x 2 buckets.
@@ -373,3 +373,30 @@ def trees_per_cell(trees: DataFrame, cells: DataFrame, as_of: dt.datetime) -> Da
         F.count(F.when(F.col("age").between(0, 15), 1)).alias("n_young"),
         F.count(F.when(F.col("age").isNull(), 1)).alias("n_unknown_age"),
     )
+
+
+def find_districts(trees: DataFrame, districts: DataFrame, bucket_deg: float) -> DataFrame:
+    """Each tree's district by its position: ``id, district, n_districts, status``.
+
+    ``districts`` carries ``id, name, geom``.  Of several districts that contain a
+    tree, one with the registered name goes first, then the lowest id.
+    ``status`` is ``no_position``, ``outside`` (no district), ``missing`` (none
+    registered), ``agrees`` or ``differs``.
+    """
+    polys = with_bbox(districts.select(F.col("id").alias("_district"), "name", "geom"))
+    points = trees.select("id", "lng", "lat", "bezirk")
+    inside = point_candidates(points, polys, "lng", "lat", bucket_deg).where(geo.strictly_contains("geom", "lng", "lat", "td"))
+    same = district_key("name").eqNullSafe(district_key("bezirk"))
+    found = inside.select("id", "name", "_district", same.alias("_same")).groupBy("id").agg(
+        F.count("*").alias("_n"), F.max("_same").alias("_agrees"), F.min_by("name", F.struct(~F.col("_same"), "_district")).alias("district")
+    )
+    status = (
+        F.when(F.col("lng").isNull() | F.col("lat").isNull(), "no_position")
+        .when(F.col("_n").isNull(), "outside")
+        .when(F.coalesce(district_key("bezirk"), F.lit("")) == "", "missing")
+        .when(F.col("_agrees"), "agrees")
+        .otherwise("differs")
+    )
+    return points.join(found, "id", "left").select(
+        "id", "district", F.coalesce("_n", F.lit(0)).cast("long").alias("n_districts"), status.alias("status")
+    )

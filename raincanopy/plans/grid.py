@@ -9,6 +9,8 @@ from raincanopy.config import AREA_BUFFER_M
 from raincanopy.functions import geometry as geo
 from raincanopy.operators import grid as G
 from raincanopy.operators import readings as R
+from raincanopy.operators import trees as T
+from raincanopy.operators.outline import outline, outline_multipolygon
 from raincanopy.operators.spatial import point_candidates, with_bbox
 from raincanopy.session import new_run_dir, rain_days, read_table, run_time, stage
 
@@ -50,6 +52,30 @@ def prepare_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(table, f"{out}/grid_cells").select("id", "grid_row", "grid_col", "centroid_x", "centroid_y")
 
 
+def area_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed rings around the area of interest, holes included, also written as one GeoJSON multipolygon."""
+    out = new_run_dir(spark, "area_outline")
+    cells = read_table(spark, data_dir, "grid_cells")
+    area = stage(cells.join(G.area_mask(cells, _districts(spark, data_dir), AREA_BUFFER_M).select("id"), "id", "left_semi"), f"{out}/area")
+    rings = stage(outline(area), f"{out}/rings")
+    outline_multipolygon(area, rings).select("geometry").write.text(f"{out}/outline")
+    return rings
+
+
+def tree_district_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tree's district by its position, held against the register.
+
+    Writes the next tree table, in which missing districts are filled in.
+    """
+    trees = read_table(spark, data_dir, "street_trees")
+    out = new_run_dir(spark, "tree_district_check")
+    found = stage(T.find_districts(trees, _districts(spark, data_dir), DISTRICT_BUCKET_DEG), f"{out}/districts")
+    missing = found.where("status = 'missing'").select("id", "district")
+    filled = F.coalesce("district", "bezirk").alias("bezirk")
+    trees.join(missing, "id", "left").select(*(filled if c == "bezirk" else c for c in trees.columns)).write.parquet(f"{out}/street_trees")
+    return found
+
+
 def lattice_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Square lattice cells for the block of rows and columns of the stored cells."""
     spec = G.lattice_spec(read_table(spark, data_dir, "grid_cells"))
