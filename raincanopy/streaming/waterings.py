@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from raincanopy.operators.waterings import duplicate_waterings
 from raincanopy.streaming.log import latest_rows
 
+ROW_SCHEMA = "id bigint, tree_id string, uuid string, amount double, timestamp timestamp_ntz"
+DAILY_SCHEMA = "tree_id string, day date, n_waterings bigint, liters double, last_at timestamp_ntz, batch bigint"
 TOTALS_SCHEMA = "tree_id string, n_waterings bigint, liters double, last_at timestamp_ntz, batch bigint"
 
 
@@ -46,3 +49,43 @@ def start_watering_totals(waterings: DataFrame, sink_path: str, checkpoint: str)
 def watering_totals_state(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current totals: the row of the latest batch per tree."""
     return latest_rows(spark, sink_path, TOTALS_SCHEMA, ["tree_id"], F.col("batch")).drop("batch")
+
+
+def start_daily_waterings(waterings: DataFrame, folder: str, checkpoint: str, drop_doubles: bool = True) -> StreamingQuery:
+    """Keep litres per tree and day over a stream of watering rows.
+
+    The stream holds no state.  Each batch adds its rows to a table kept by
+    day, and counts the days of those trees that it touches anew from that
+    table.  So a row that comes again counts once, however late, and with
+    ``drop_doubles`` a double submission doesn't count, whichever of its rows
+    comes first.  A batch done again after a stop replaces what it wrote.
+    """
+    gap = F.expr("INTERVAL 10 SECONDS")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("id", "tree_id", "uuid", "amount", "timestamp", F.to_date("timestamp").alias("day"))
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{folder}/waterings/batch_id={batch_id}")
+        new = spark.read.schema(f"{ROW_SCHEMA}, day date").parquet(f"{folder}/waterings/batch_id={batch_id}")
+        # A row can make one shortly after midnight a double submission.
+        days = F.array_distinct(F.array("day", F.to_date(F.col("timestamp") + gap)))
+        touched = new.select("tree_id", F.explode(days).alias("day")).distinct()
+        touched.write.mode("overwrite").parquet(f"{folder}/touched/batch_id={batch_id}")
+        touched = spark.read.schema("tree_id string, day date").parquet(f"{folder}/touched/batch_id={batch_id}")
+        around = touched.select("tree_id", F.explode(F.array("day", F.date_sub("day", 1))).alias("day")).distinct()
+        known = spark.read.schema(f"{ROW_SCHEMA}, batch_id bigint, day date").parquet(f"{folder}/waterings").where(F.col("batch_id") <= batch_id)
+        known = known.join(around, ["tree_id", "day"], "left_semi").dropDuplicates(["id"]).drop("batch_id")
+        if drop_doubles:
+            known = known.join(duplicate_waterings(known).select("id"), "id", "left_anti")
+        totals = touched.join(known, ["tree_id", "day"], "left").groupBy("tree_id", "day").agg(
+            F.count("id").alias("n_waterings"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("liters"), F.max("timestamp").alias("last_at")
+        )
+        totals.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{folder}/batches/batch_id={batch_id}")
+
+    return waterings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def daily_waterings_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Current totals per tree and day: ``tree_id, day, n_waterings, liters, last_at``."""
+    latest = latest_rows(spark, folder, DAILY_SCHEMA, ["tree_id", "day"], F.col("batch"))
+    return latest.where("n_waterings > 0").drop("batch")
