@@ -60,6 +60,9 @@ NOTICES = (
     Template("lgpl", "under the terms of the gnu lesser general public license", needed="lesser"),
     Template("lgpl", "under the terms of the gnu library general public license", needed="library"),
     Template("agpl", "under the terms of the gnu affero general public license", needed="affero"),
+    Template("lgpl", "lesser general public license", exact=True),
+    Template("lgpl", "library general public license", exact=True),
+    Template("agpl", "affero general public license", exact=True),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     Template("mpl", "subject to the terms of the mozilla public license", needed="mozilla"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
@@ -151,7 +154,7 @@ def find_licenses(
     - ``base_labels``, ``labels``: labels of the phrases, and of phrases and
       notices; distinct, sorted, comma-joined, empty if there are none.  A phrase
       inside the name of another license ("lesser general public license")
-      counts for ``base_labels`` only;
+      counts too, beside that license;
     - ``score``: the largest share of any template that was found (0 to 1).
 
     A null or empty text has no words and no labels.
@@ -212,7 +215,7 @@ def find_licenses(
             F.min(F.when(whole, F.col("start").cast("long"))).alias("first_word"),
             F.max(F.when(whole, F.col("start").cast("long"))).alias("last_word"),
             F.array_join(F.sort_array(F.collect_set(F.when(whole, F.col("label")))), ",").alias("base_labels"),
-            F.array_join(F.sort_array(F.collect_set(F.when(verified, F.col("label")))), ",").alias("labels"),
+            F.array_join(F.sort_array(F.collect_set(F.when(whole | verified, F.col("label")))), ",").alias("labels"),
             F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
         )
         .drop("row")

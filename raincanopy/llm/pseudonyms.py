@@ -34,6 +34,9 @@ ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|64[4-9]|65)"
 #: For each its first day, counted from 1900-01-01, and two radices whose product is its number of days.
 FIRST_DAY = "1900-01-01"
 DAY_RANGES = ((-693595, 931, 745), (0, 220, 232), (51040, 1928, 1508))
+#: The same for the days after the 12th of a month alone, which can only be read as month/day/year; a month has 18.436875 on average.
+LATE_DAY_RANGES = ((-420139, 567, 741), (8, 174, 178), (30980, 1278, 1378))
+LATE_DAYS = 18.436875
 
 
 def permute(values: Column, radices: Column, key: str) -> Column:
@@ -47,11 +50,15 @@ def permute(values: Column, radices: Column, key: str) -> Column:
 
     def turn(now: Column, number: Column) -> Column:
         others = F.filter(now, lambda _, at: at % 2 != number % 2)
-        digest = F.sha2(F.concat_ws("|", F.lit(key), number.cast("string"), F.array_join(others.cast("array<string>"), ",")), 256)
+        seen = F.concat_ws("|", F.lit(key), number.cast("string"), F.array_join(others.cast("array<string>"), ","))
+        # Every symbol that moves takes a step from a place of its own; one digest has 16.
+        further = F.sequence(F.lit(1), F.floor((F.size(now) - 1) / 32).cast("int"))
+        more = F.array_join(F.transform(further, lambda n: F.sha2(F.concat_ws("|", seen, n.cast("string")), 256)), "")
+        digest = F.concat(F.sha2(seen, 256), F.when(F.size(now) > 32, more).otherwise(""))
 
         def moved(digest: Column) -> Column:
             def move(value: Column, at: Column) -> Column:
-                step = F.conv(F.substring(digest, at % 16 * 4 + 1, F.lit(4)), 16, 10).cast("int")
+                step = F.conv(F.substring(digest, (at / 2).cast("int") * 4 + 1, F.lit(4)), 16, 10).cast("int")
                 return F.when(at % 2 == number % 2, F.pmod(value + step, F.element_at(radices, at + 1))).otherwise(value)
 
             return F.transform(now, move)
@@ -134,10 +141,10 @@ def _account(found: Column, key: str) -> Column:
     return F.when(account_remainder(F.regexp_replace(found, " ", "")) == 1, let(_permute_characters(found, key, 4), closed))
 
 
-def _permute_day(day: Column, key: str) -> Column:
+def _permute_day(day: Column, key: str, within: tuple[tuple[int, int, int], ...] = DAY_RANGES) -> Column:
     """Another day of the same range, both counted from ``FIRST_DAY``."""
-    ranges = [F.array(*map(F.lit, numbers)) for numbers in DAY_RANGES]
-    own = F.when(day < DAY_RANGES[1][0], ranges[0]).when(day < DAY_RANGES[2][0], ranges[1]).otherwise(ranges[2])
+    ranges = [F.array(*map(F.lit, numbers)) for numbers in within]
+    own = F.when(day < within[1][0], ranges[0]).when(day < within[2][0], ranges[1]).otherwise(ranges[2])
 
     def move(own: Column) -> Column:
         first, low = own[0], own[2]
@@ -147,16 +154,38 @@ def _permute_day(day: Column, key: str) -> Column:
     return let(own, move)
 
 
+def _permute_late_day(day: Column, key: str) -> Column:
+    """Another day after the 12th of a month for such a day, so that none of them meets an earlier day of a month."""
+    start = F.to_date(F.lit(FIRST_DAY))
+
+    def before(month: Column) -> Column:
+        """How many late days lie between the start and a month, both counted from there."""
+        return F.datediff(F.add_months(start, month), start) - 12 * month
+
+    def found(rank: Column) -> Column:
+        near = F.floor(rank / LATE_DAYS).cast("int")
+        month = F.array_max(F.filter(F.array(near - 1, near, near + 1), lambda month: before(month) <= rank))
+        return let(month, lambda month: F.date_add(F.add_months(start, month), (rank - before(month) + 12).cast("int")))
+
+    month = (F.year(day) - 1900) * 12 + F.month(day) - 1
+    rank = let(month, before) + F.dayofmonth(day) - 13
+    return let(let(rank, lambda rank: _permute_day(rank, key, LATE_DAY_RANGES)), found)
+
+
 def _date(found: Column, key: str) -> Column:
-    """Null for days that don't exist."""
-    result = None
-    for sign, layouts in (("-", ["yyyy-MM-dd"]), (".", ["dd.MM.yyyy"]), ("/", ["dd/MM/yyyy", "MM/dd/yyyy"])):
-        for layout in layouts:
-            day = F.datediff(F.try_to_timestamp(found, F.lit(layout)), F.to_date(F.lit(FIRST_DAY)))
-            new = let(day, lambda day: F.date_add(F.to_date(F.lit(FIRST_DAY)), _permute_day(day, key)))
-            written = F.when(found.contains(sign) & day.isNotNull(), F.date_format(new, layout))
-            result = written if result is None else F.coalesce(result, written)
-    return result
+    """Null for days that don't exist; a date with slashes is read as day/month/year if it can be."""
+    start = F.to_date(F.lit(FIRST_DAY))
+
+    def moved(day: Column) -> Column:
+        return F.date_add(start, let(F.datediff(day, start), lambda number: _permute_day(number, key)))
+
+    results = []
+    for sign, layout, change in (
+        ("-", "yyyy-MM-dd", moved), (".", "dd.MM.yyyy", moved), ("/", "dd/MM/yyyy", moved), ("/", "MM/dd/yyyy", lambda day: _permute_late_day(day, key))
+    ):
+        day = F.to_date(F.try_to_timestamp(found, F.lit(layout)))
+        results.append(F.when(found.contains(sign) & day.isNotNull(), F.date_format(let(day, change), layout)))
+    return F.coalesce(*results)
 
 
 def _pseudonym(found: Column, key: str) -> Column:

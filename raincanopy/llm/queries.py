@@ -9,6 +9,7 @@ Tokenizer files are taken from the folder in the environment variable
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,10 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The secret under which personal data is replaced."""
-    return spark.conf.get("raincanopy.pseudonymKey", None) or DEFAULT_KEY
+    key = spark.conf.get("raincanopy.pseudonymKey", None)
+    if not key:
+        warnings.warn("pseudonyms are made with a public key and can be undone; set raincanopy.pseudonymKey to a secret", stacklevel=2)
+    return key or DEFAULT_KEY
 
 
 def pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

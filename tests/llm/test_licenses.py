@@ -47,12 +47,23 @@ def test_similar_licenses_are_told_apart(documents):
     }
     texts = {f"This text is licensed under a Creative Commons {term} 4.0 International License.": label for term, label in terms.items()}
     gnu = "You can redistribute it and/or modify it under the terms of the GNU {}General Public License"
-    texts |= {gnu.format(kind): label for kind, label in {"": "gpl", "Lesser ": "lgpl", "Library ": "lgpl", "Affero ": "agpl"}.items()}
+    texts |= {gnu.format(kind): label for kind, label in {"": "gpl", "Lesser ": "gpl,lgpl", "Library ": "gpl,lgpl", "Affero ": "agpl,gpl"}.items()}
+    texts["under the GNU Lesser General Public License version 3"] = "gpl,lgpl"
     texts["This library comes under the MIT License and the GNU General Public License"] = "gpl,mit"
     found = by_id(find_licenses(documents(list(enumerate(texts)))), "labels")
     assert found == dict(enumerate(texts.values()))
 
 
+def test_phrases_keep_their_labels_whatever_stands_around_them(documents):
+    pick = random.Random(1)
+    words = "the gnu lesser library affero general public license mit apache version 2 licensed under".split()
+    texts = [" ".join(pick.choices(words, k=pick.randint(1, 40))) for _ in range(200)]
+    phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    for number, (base, labels) in by_id(find_licenses(documents(list(enumerate(texts)))), "base_labels", "labels").items():
+        assert base == ",".join(sorted(label for phrase, label in phrases.items() if f" {phrase} " in f" {texts[number]} "))
+        assert set(base.split(",")) - {""} <= set(labels.split(","))
+
+
 def test_repeated_null_and_no_rows(documents):
     rows = find_licenses(documents([(1, "mit license"), (1, "mit license"), (None, "mit license"), (None, None)])).collect()
     assert sorted(row.n_base for row in rows) == [0, 1, 1, 1]

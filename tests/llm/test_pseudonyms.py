@@ -16,9 +16,10 @@ def _undone(values, radices, key):
     values = list(values)
     for turn in range(TURNS, 0, -1):
         others = ",".join(str(value) for at, value in enumerate(values) if at % 2 != turn % 2)
-        digest = hashlib.sha256(f"{key}|{turn}|{others}".encode()).hexdigest()
+        seen = f"{key}|{turn}|{others}"
+        digest = "".join(hashlib.sha256(text.encode()).hexdigest() for text in (seen, f"{seen}|1", f"{seen}|2"))
         for at in range(turn % 2, len(values), 2):
-            values[at] = (values[at] - int(digest[at % 16 * 4 : at % 16 * 4 + 4], 16)) % radices[at]
+            values[at] = (values[at] - int(digest[at // 2 * 4 : at // 2 * 4 + 4], 16)) % radices[at]
     return values
 
 
@@ -26,7 +27,7 @@ def test_permutation_can_be_undone(spark):
     pick = random.Random(2)
     rows = []
     for _ in range(100):
-        radices = pick.choices((1, 10, 26, 256, 232), k=pick.randint(2, 40))
+        radices = pick.choices((1, 10, 26, 256, 232), k=pick.randint(2, 90))
         rows.append(([pick.randrange(radix) for radix in radices], radices))
     frame = spark.createDataFrame(rows, "v array<int>, r array<int>")
     for values, radices, moved in frame.select("v", "r", permute(F.col("v"), F.col("r"), "secret").alias("moved")).collect():
@@ -117,3 +118,23 @@ def test_documents_keep_rows_and_columns(documents):
     changed = pseudonymize_documents(docs, "k")
     assert changed.columns == docs.columns and changed.count() == 3
     assert pseudonymize_documents(documents([]), "k").count() == 0
+
+
+def test_no_two_places_of_a_secret_move_together(spark):
+    pick = random.Random(4)
+    # Made-up secrets and addresses in which symbols a fixed distance apart are equal.
+    secrets = ["".join(pick.choices("0123456789", k=16)) * 4 for _ in range(60)]
+    rows = spark.createDataFrame([(secret,) for secret in secrets], "text string").select(pseudonymize(F.col("text"), "key")["text"]).collect()
+    moved = [[(int(new) - int(old)) % 10 for old, new in zip(secret, row[0])] for secret, row in zip(secrets, rows)]
+    for one in range(64):
+        for other in range(one):
+            assert len({(steps[one] - steps[other]) % 10 for steps in moved}) > 3
+
+
+def test_dates_with_slashes_stay_apart(spark):
+    days = [datetime.date(1, 1, 1) + datetime.timedelta(days=n) for n in (*range(0, 3652059, 501), *range(693000, 694400), 3652058)]
+    dates = sorted({f"{a:02}/{b:02}/{day.year:04}" for day in days for a, b in ((day.day, day.month), (day.month, day.day))})
+    rows = spark.createDataFrame([(date,) for date in dates], "text string").select(pseudonymize(F.col("text"), "key")["text"]).collect()
+    assert len({row[0] for row in rows}) == len(dates)
+    for date, row in zip(dates, rows):
+        assert (int(date[3:5]) > 12) == (int(row[0][3:5]) > 12) and len(row[0]) == 10
