@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version bigint, folders map<string, string>"
+LOG_SCHEMA = "version bigint, turn bigint, folders map<string, string>"
 
 
 def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -30,14 +30,16 @@ def publish(spark: SparkSession, log: str, folders: dict[str, str], version: int
 
     Call it after the tables are written.  Spark moves the one file of the row
     into place as a whole.  Tables not named keep their folder of before; the
-    version is the next one unless given.
+    version is the next one unless given; of rows with the same version the
+    later one counts.
     """
     last, before = published(spark, log)
-    row = (last + 1 if version is None else version, before | folders)
+    turn = read_if_written(spark, log, LOG_SCHEMA).count()
+    row = (last + 1 if version is None else version, turn, before | folders)
     spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
 
 
 def published(spark: SparkSession, log: str) -> tuple[int, dict[str, str]]:
     """The newest version in ``log`` and its folders; -1 and none before the first."""
-    newest = read_if_written(spark, log, LOG_SCHEMA).agg(F.max_by(F.struct("version", "folders"), "version")).first()[0]
+    newest = read_if_written(spark, log, LOG_SCHEMA).agg(F.max_by(F.struct("version", "folders"), F.struct("version", "turn"))).first()[0]
     return (newest.version, dict(newest.folders)) if newest else (-1, {})

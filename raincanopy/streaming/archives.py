@@ -10,15 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from raincanopy.config import RAIN_DAYS
 from raincanopy.functions.timecols import ntz, window_start
-from raincanopy.operators.rasters import clip_to_cells, lattice_block, raster_pixels
+from raincanopy.operators.rasters import clip_to_cells, lattice_block, raster_pixels, stamp_members
 from raincanopy.operators.readings import filter_wet
-from raincanopy.sources.archives import expand_archives
+from raincanopy.sources.archives import expand_archives, one_member_an_hour
 from raincanopy.streaming.log import latest_rows
 
 LOG_SCHEMA = "geom_id bigint, measured_at timestamp_ntz, value int, fetched_at timestamp_ntz, archive_id bigint, member string"
 
 
-def _write_batch(batch: DataFrame, batch_id: int, cells: DataFrame, log_path: str, report_path: str) -> None:
+def _write_batch(
+    batch: DataFrame, batch_id: int, cells: DataFrame, log_path: str, report_path: str, last_of_hour: bool
+) -> None:
     archives = batch.where(F.col("http_status") == 200).select("id", "content", "fetched_at")
     expanded = expand_archives(archives)
     staged_path = f"{log_path}/_expanded/batch_id={batch_id}"
@@ -28,6 +30,8 @@ def _write_batch(batch: DataFrame, batch_id: int, cells: DataFrame, log_path: st
         f"{report_path}/batch_id={batch_id}"
     )
     members = staged.where(F.col("readable") & F.col("member").isNotNull())
+    if last_of_hour:
+        members = one_member_an_hour(stamp_members(members).where("valid"))
     pixels = clip_to_cells(filter_wet(raster_pixels(members, lattice_block(cells))), cells)
     fetched = archives.select(F.col("id").alias("archive_id"), "fetched_at")
     tagged = pixels.join(fetched, "archive_id", "inner")
@@ -37,17 +41,19 @@ def _write_batch(batch: DataFrame, batch_id: int, cells: DataFrame, log_path: st
 
 
 def start_archive_stream(
-    archives: DataFrame, cells: DataFrame, log_path: str, report_path: str, checkpoint: str
+    archives: DataFrame, cells: DataFrame, log_path: str, report_path: str, checkpoint: str, last_of_hour: bool = False
 ) -> StreamingQuery:
     """Merge each arriving archive's wet pixels on the stored cells into a log.
 
     ``archives`` is a streaming DataFrame of radar archive rows.  Unreadable
-    archives are skipped and written to ``report_path``.  Runs until the
-    source has no new files.
+    archives are skipped and written to ``report_path``.  With ``last_of_hour``
+    an archive that has an hour several times counts with the last raster in
+    path order alone, even where that one is dry.  Runs until the source has no
+    new files.
     """
     return (
         archives.writeStream.foreachBatch(
-            lambda df, batch_id: _write_batch(df, batch_id, cells, log_path, report_path)
+            lambda df, batch_id: _write_batch(df, batch_id, cells, log_path, report_path, last_of_hour)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
