@@ -22,8 +22,9 @@ ROUNDS = 4
 #: Hashed places for path words and for text words, and measures of a block's form.
 PATH_PLACES, WORD_PLACES, MEASURES = 192, 16, 4
 FEATURES = PATH_PLACES + WORD_PLACES + MEASURES
-#: Pages labelled together, and blocks of a training page.
+#: Pages labelled together, their places for blocks (padding included), and blocks of a training page.
 TOGETHER = 64
+TOGETHER_BLOCKS = 16_384
 TRAINING_BLOCKS = 60
 
 #: Usual surroundings of an article, and of everything else on a page: elements with class words.
@@ -37,6 +38,8 @@ OTHER_HOMES = (
     "|form|form.search|form.newsletter|div.newsletter|div.subscribe|div.login form|div.share|div.social|div.breadcrumb|div.tags|div.author.bio"
     "|footer|footer.site|div.footer|div.copyright|div.legal"
 ).split("|")
+#: What an article's text stands in; all but the first few hold short pieces as well as sentences.
+ARTICLE_PARTS = "p|p|h1|h2|h3|blockquote|blockquote p|pre|ul li|ol li|ul li p|table tr td|table tbody tr td|table thead tr th|dl dt|dl dd|figure figcaption|table caption".split("|")
 COMMENT_HOMES = "div.comments div.comment|section.comments|section.comments article.comment|div.replies|ul.comments li|ol.commentlist li|div.discussion".split("|")
 
 
@@ -107,6 +110,30 @@ def _first_labels(pages: list[list[Block]]) -> list[tuple[list[Block], list[bool
     return label(True) or label(False)
 
 
+def _some_blocks(blocks: list, pick: random.Random) -> list:
+    """At most ``TRAINING_BLOCKS`` of the blocks, picked from all of them and in their order."""
+    return [blocks[at] for at in sorted(pick.sample(range(len(blocks)), min(len(blocks), TRAINING_BLOCKS)))]
+
+
+def _article_parts(blocks: list[Block], pick: random.Random) -> Iterator[Block]:
+    """An article's blocks, some runs of them put into lists, tables, captions and the like.
+
+    Items and cells are often short, so half of those runs are cut to a few words.
+    """
+    at = 0
+    while at < len(blocks):
+        run = blocks[at : at + pick.randint(1, 6)]
+        at += len(run)
+        part = _home(pick.choice(ARTICLE_PARTS)) if pick.random() < 0.5 else None
+        short = part is not None and part[0] not in ("p", "blockquote", "pre") and pick.random() < 0.5
+        for block in run:
+            own = part or (block.path[-1] if block.path and block.path[-1] in ("p", "h1", "h2", "h3", "li", "blockquote", "td", "pre") else "p",)
+            words = block.text.split()
+            first = pick.randrange(len(words))
+            text = " ".join(words[first : first + pick.randint(1, 5)]) if short else block.text
+            yield Block(own, text, min(block.linked, len(text)))
+
+
 def _redressed(page: list[Block], labels: list[bool], strangers: list[str], pick: random.Random) -> tuple[list[Block], list[bool]]:
     """A page with the same article and side texts in other, equally usual surroundings."""
     article = [block for block, label in zip(page, labels, strict=True) if label]
@@ -123,9 +150,8 @@ def _redressed(page: list[Block], labels: list[bool], strangers: list[str], pick
     for _ in range(pick.randint(1, 3)):
         side(OTHER_HOMES, pick.choices(sides, k=pick.randint(1, 6)))
     home = _home(pick.choice(ARTICLE_HOMES))
-    for block in article[:TRAINING_BLOCKS]:
-        own = block.path[-1] if block.path and block.path[-1] in ("p", "h1", "h2", "h3", "li", "blockquote", "td", "pre") else "p"
-        new.append((Block((*around, *home, own), block.text, block.linked), True))
+    for block in _article_parts(_some_blocks(article, pick), pick):
+        new.append((block._replace(path=(*around, *home, *block.path)), True))
         if pick.random() < 0.06:
             side(OTHER_HOMES, pick.choices(sides, k=1), home)
     if pick.random() < 0.5:
@@ -136,7 +162,7 @@ def _redressed(page: list[Block], labels: list[bool], strangers: list[str], pick
 
 
 def train_labeller(pages: list[str]) -> BiLstm:
-    """Fit the labeller on pages, each as it is and twice in other surroundings.
+    """Fit the labeller on pages, each as it is and three times in other surroundings.
 
     Nobody has labelled the pages: the elements that name their content
     (article, navigation, footer ...) give the labels, and the redressed
@@ -145,8 +171,8 @@ def train_labeller(pages: list[str]) -> BiLstm:
     pick = random.Random(11)
     labelled = _first_labels([leaf_blocks(page) for page in pages])
     strangers = [block.text for blocks, labels in labelled for block, label in zip(blocks, labels, strict=True) if label] or ["Thanks for sharing this."]
-    shown = [(blocks[:TRAINING_BLOCKS], labels[:TRAINING_BLOCKS]) for blocks, labels in labelled]
-    shown += [_redressed(*page, strangers, pick) for page in labelled for _ in range(2)]
+    shown = [tuple(zip(*_some_blocks(list(zip(*page, strict=True)), pick), strict=True)) for page in labelled]
+    shown += [_redressed(*page, strangers, pick) for page in labelled for _ in range(3)]
     pick.shuffle(shown)
     shown.sort(key=lambda page: len(page[0]) // 8)
     batches = []
@@ -168,8 +194,10 @@ def article_texts(labeller: BiLstm, pages: list[str | None]) -> list[str]:
     read = [leaf_blocks(page) if page else [] for page in pages]
     order = sorted((number for number, blocks in enumerate(read) if blocks), key=lambda number: len(read[number]))
     texts = [""] * len(pages)
-    for at in range(0, len(order), TOGETHER):
-        some = order[at : at + TOGETHER]
+    while order:
+        # The longest page of a group sets the padding of all.
+        size = max(1, sum(len(read[number]) * place <= TOGETHER_BLOCKS for place, number in enumerate(order[:TOGETHER], 1)))
+        some, order = order[:size], order[size:]
         chances = labeller.chances(*_padded(block_features([read[number] for number in some]), [len(read[number]) for number in some]))
         for column, number in enumerate(some):
             texts[number] = "\n".join(block.text for block, chance in zip(read[number], chances[:, column], strict=False) if chance >= 0.5)
