@@ -41,11 +41,12 @@ _FOUND = ArrayType(
 )
 
 
-def _canonical(words: wordhash.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes with typed placeholders, the words' own hashes, which are placeholders, and the words' texts.
+def _canonical(words: wordhash.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes with typed placeholders for quantities, the words' own hashes, which are quantities, which are names, and the words' texts.
 
-    Placeholders stand for numbers (``1,234.5`` is one), for the units after
-    them and for names: capitalised words inside a sentence.
+    Quantities are numbers (``1,234.5`` is one) and the units after them.
+    Names are the capitalised words inside a sentence (1), and those that open
+    a sentence but stand capitalised inside another one of the same text (2).
     """
     data, start, own, text = words.data, words.start, words.hashes(), words.text
     before = np.where(start > words.offsets[text], data[start - 1], 0x0A)
@@ -56,7 +57,11 @@ def _canonical(words: wordhash.Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
     joined = number & after_number & ((before == 0x2C) | (before == 0x2E)) & _DIGIT[further]
     second = data[np.minimum(start + 1, len(data) - 1)] if len(data) else data
     capital = _CAPITAL[data[start]] | ((data[start] == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-    name = capital & _SMALL[second] & (words.end - start > 1) & (before == 0x20) & _INSIDE_SENTENCE[further]
+    capital &= _SMALL[second] & (words.end - start > 1)
+    name = (capital & (before == 0x20) & _INSIDE_SENTENCE[further]).astype(np.int8)
+    in_text = own + wordhash.mixed(text)
+    opening = np.flatnonzero(capital & (name == 0))
+    name[opening[np.isin(in_text[opening], in_text[name == 1])]] = 2
     unit = np.zeros(len(start), bool)
     unit[_UNIT_HASHES.find(own)[0]] = True
     unit &= after_number
@@ -65,23 +70,55 @@ def _canonical(words: wordhash.Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
     last = np.append(kept[1:], len(start))[: len(kept)] - 1
     grouped = last > kept
     own[kept[grouped]] = replace(words, start=start[kept[grouped]], end=words.end[last[grouped]]).hashes()
-    shown = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, own)))
-    return shown[kept], own[kept], (number | unit | name)[kept], text[kept]
+    shown = np.where(number, _NUMBER, np.where(unit, _UNIT, own))
+    return shown[kept], own[kept], (number | unit)[kept], np.where(number | unit, 0, name)[kept], text[kept]
 
 
-def _windows(texts: pa.Array, table: np.ndarray | None, lengths: tuple[int, ...]) -> pa.Array:
+def _windows(texts: pa.Array, table: np.ndarray | None, lengths: tuple[int, ...], readings: tuple[int, ...]) -> pa.Array:
     """The windows of each text, or those that ``table`` knows, with their place and what fills their placeholders.
 
-    All runs of as many words as ``lengths`` names are added, with their real values.
+    Each of the ``readings`` gives windows of its own: 0 takes names for
+    words like any other, 1 puts placeholders for names inside sentences, and
+    2 for those that open one too.  Windows that a reading shares with the
+    one before it are given once.  All runs of as many words as ``lengths``
+    names are added, with their real values.
     """
     words = wordhash.find_words(texts)
     if not len(words.start):
         return pa.array([[]] * len(texts), pa.list_(_struct()))
-    shown, own, slot, text = _canonical(words)
-    hashes, at = wordhash.runs(shown, text, WINDOW)
-    filled = np.concatenate([[0], np.cumsum(slot)])
-    usable = filled[at + WINDOW] - filled[at] <= MAX_SLOTS
-    hashes, at = _known(table, hashes[usable], at[usable])
+    shown, own, quantity, name, text = _canonical(words)
+    parts = []
+    for number, reading in enumerate(readings):
+        named = (name > 0) & (name <= reading)
+        slot = quantity | named
+        found, at = wordhash.runs(np.where(named, _NAME, shown), text, WINDOW)
+        usable = _among(slot, at) <= MAX_SLOTS
+        if number:
+            usable &= _among(named & (name > readings[number - 1]), at) > 0
+        found, at = _known(table, found[usable], at[usable])
+        parts.append((found, at, *_fillers(own, slot, at)))
+    for length in lengths:
+        found, at = _known(table, *_whole_runs(own, text, length))
+        parts.append((found, at, *np.zeros((2, len(at)), np.uint64)))
+    hashes, at, *slots = (np.concatenate(part) for part in zip(*parts, strict=True))
+    order = np.argsort(at, kind="stable")
+    hashes, at, *slots = (part[order] for part in (hashes, at, *slots))
+    opening = np.searchsorted(text, np.arange(len(texts)))
+    found = pa.StructArray.from_arrays(
+        [pa.array(hashes.view(np.int64)), pa.array((at - opening[text[at]]).astype(np.int32)), *(pa.array(x.view(np.int64)) for x in slots)],
+        ["window", "place", "slot", "other"],
+    )
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[at], np.arange(len(texts) + 1)), pa.int32()), found)
+
+
+def _among(marked: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How many words of each window are marked."""
+    before = np.concatenate([[0], np.cumsum(marked)])
+    return before[at + WINDOW] - before[at]
+
+
+def _fillers(own: np.ndarray, slot: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The words that fill the first and the second placeholder of each window, or 0."""
     slots = np.zeros((2, len(at)), np.uint64)
     for step in range(WINDOW):
         filler = slot[at + step]
@@ -89,18 +126,7 @@ def _windows(texts: pa.Array, table: np.ndarray | None, lengths: tuple[int, ...]
         slots[1][second] = own[at + step][second]
         first = filler & ~second
         slots[0][first] = own[at + step][first]
-    if lengths:
-        whole = [_known(table, *_whole_runs(own, text, length)) for length in lengths]
-        hashes, at = (np.concatenate(parts) for parts in zip((hashes, at), *whole, strict=True))
-        order = np.argsort(at, kind="stable")
-        slots = np.pad(slots, ((0, 0), (0, len(at) - slots.shape[1])))[:, order]
-        hashes, at = hashes[order], at[order]
-    opening = np.searchsorted(text, np.arange(len(texts)))
-    found = pa.StructArray.from_arrays(
-        [pa.array(hashes.view(np.int64)), pa.array((at - opening[text[at]]).astype(np.int32)), *(pa.array(x.view(np.int64)) for x in slots)],
-        ["window", "place", "slot", "other"],
-    )
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[at], np.arange(len(texts) + 1)), pa.int32()), found)
+    return slots
 
 
 def _known(table: np.ndarray | None, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +149,7 @@ def _whole_question(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """A hash of all words of a text with their real values, and the number of words."""
     for batch in batches:
         words = wordhash.find_words(batch)
-        _, own, _, text = _canonical(words)
+        _, own, *_, text = _canonical(words)
         border = np.searchsorted(text, np.arange(len(batch) + 1))
         hashes = wordhash.spans(own, border[:-1], border[1:])
         yield pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.diff(border).astype(np.int32))], ["window", "words"])
@@ -133,11 +159,11 @@ def _struct() -> pa.DataType:
     return pa.struct([("window", pa.int64()), ("place", pa.int32()), ("slot", pa.int64()), ("other", pa.int64())])
 
 
-def _find_windows(table: np.ndarray | None, lengths: tuple[int, ...] = ()):
+def _find_windows(table: np.ndarray | None = None, lengths: tuple[int, ...] = (), readings: tuple[int, ...] = (0, 1, 2)):
     @F.arrow_udf(_FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [_windows(texts, table, lengths) for texts in wordhash.blocks(batch)]
+            parts = [_windows(texts, table, lengths, readings) for texts in wordhash.blocks(batch)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(_struct()))
 
     return find
@@ -165,13 +191,16 @@ def find_leaks(
     """Pairs of a document and a benchmark question that it contains.
 
     Texts are canonicalised first: numbers, units after numbers and names
-    become typed placeholders.  Every window of five words of every document
-    is joined with the windows of all questions.  Matches are gathered by
+    become typed placeholders.  Every question gives two templates, one with
+    its names and one with placeholders for them: the first finds copies in
+    capitals or small letters, in which names can't be told from other words,
+    the second those with other names.  Every window of five words of every
+    document is joined with the windows of all templates.  Matches are gathered by
     alignment (position in the document minus position in the question); an
-    alignment counts if its placeholders are filled consistently, that is if
+    alignment counts if its template's placeholders are filled consistently, that is if
     equal values in the question have equal values in the document.  A
-    question has leaked if its counting alignments cover ``min_share`` of its
-    windows, whatever numbers, names and units were put in.
+    question has leaked if its counting alignments cover ``min_share`` of a
+    template's windows, whatever numbers, names and units were put in.
 
     Windows with more than two placeholders say too little and are left out.
     A question with so few others that one missing window would hide it is
@@ -185,7 +214,8 @@ def find_leaks(
     document row again.  Repeated questions are matched each by its own id.
     """
     folder = new_run_dir(docs.sparkSession, "leaks")
-    find = _find_windows(None)
+    # A question without names has equal templates, of which one is enough.
+    templates = F.array_distinct(F.array(*(_find_windows(readings=(reading,))(F.col(question_col)) for reading in (0, 2))))
     # A whole question stands at the place minus its number of words.
     whole = F.struct("whole.window", (-F.col("whole.words")).alias("place"), F.lit(0).cast("long").alias("slot"), F.lit(0).cast("long").alias("other"))
     needs_whole = (F.col("whole.words") > 0) & (F.col("windows") - 1 < F.col("windows") * min_share)
@@ -193,13 +223,14 @@ def find_leaks(
         benchmark.select(
             F.monotonically_increasing_id().alias("question"),
             F.col(item_col).alias("item_id"),
-            find(F.col(question_col)).alias("found"),
+            templates.alias("templates"),
             _whole_question(F.col(question_col)).alias("whole"),
         )
+        .select("question", "item_id", "whole", F.posexplode("templates").alias("template", "found"))
         .withColumn("windows", F.size("found"))
         .withColumn("found", F.when(needs_whole, F.concat("found", F.array(whole))).otherwise(F.col("found")))
-        .select("question", "item_id", "windows", F.explode("found").alias("found"))
-        .select("question", "item_id", "windows", "found.window", *(F.col(f"found.{x}").alias(f"item_{x}") for x in ("place", "slot", "other"))),
+        .select("question", "template", "item_id", "windows", F.explode("found").alias("found"))
+        .select("question", "template", "item_id", "windows", "found.window", *(F.col(f"found.{x}").alias(f"item_{x}") for x in ("place", "slot", "other"))),
         f"{folder}/questions",
     )
     lengths = tuple(-row.item_place for row in questions.where("item_place < 0").select("item_place").distinct().collect())
@@ -216,7 +247,7 @@ def find_leaks(
     fills = F.array(*(F.struct(F.col(f"item_{x}").alias("asked"), F.col(x).alias("given")) for x in ("slot", "other")))
     aligned = (
         found.join(questions, "window")
-        .groupBy("row", "question", F.when(F.col("item_place") >= 0, F.col("place") - F.col("item_place")).alias("alignment"))
+        .groupBy("row", "question", "template", F.when(F.col("item_place") >= 0, F.col("place") - F.col("item_place")).alias("alignment"))
         .agg(
             *(F.first(x).alias(x) for x in ("doc_id", "text_hash", "item_id", "windows")),
             F.collect_set("item_place").alias("places"),
@@ -225,7 +256,7 @@ def find_leaks(
         .where(F.size("fills") == F.size(F.array_distinct(F.transform("fills", lambda x: x["asked"]))))
     )
     return (
-        aligned.groupBy("row", "question")
+        aligned.groupBy("row", "question", "template")
         .agg(
             *(F.first(x).alias(x) for x in ("doc_id", "text_hash", "item_id", "windows")),
             F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
@@ -233,6 +264,8 @@ def find_leaks(
         )
         .withColumn("share", F.when(F.exists("places", lambda place: place < 0), 1.0).otherwise(F.size("places") / F.col("windows")))
         .where(F.col("share") >= min_share)
+        .groupBy("row", "question")
+        .agg(*(F.first(x).alias(x) for x in ("doc_id", "item_id", "text_hash")), F.max("share").alias("share"), F.min("same_values").alias("same_values"))
         .select("doc_id", "item_id", "share", "same_values", "text_hash")
     )
 

@@ -1,6 +1,7 @@
 """Leaks of benchmark questions; questions and documents are made up."""
 
 import random
+import re
 
 from raincanopy.llm.decontamination import drop_leaks, find_leaks
 
@@ -81,3 +82,67 @@ def test_leaking_rows_go(spark, documents):
     assert sorted((row.doc_id, row.text or "") for row in kept.collect()) == [(1, "clean text of the same id"), (2, "clean"), (3, "")]
     assert drop_leaks(documents([]), _benchmark(spark)).count() == 0
     assert drop_leaks(docs, _benchmark(spark).limit(0)).count() == 5
+
+
+def test_other_names_and_letter_case_are_found(spark, documents):
+    question = (
+        "Anna has 12 apples and gives Ben 5 of them. Ben eats two and hands the rest to Anna at noon. "
+        "Anna then shares what is left with her friends, so how many apples does each friend get?"
+    )
+    renamed = question.replace("Anna", "Maria").replace("Ben", "Otto")
+    texts = [question, question.replace("12", "15"), renamed, question.lower(), question.upper(), question.upper().replace("12", "15"), renamed.replace("12", "15")]
+    texts += [f"The old road to The Hague. {renamed}", question.replace("gives Ben", "gives Otto")]
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = {row.doc_id: row.same_values for row in find_leaks(documents(list(enumerate(texts))), benchmark).collect()}
+    assert {number: found.get(number) for number in range(8)} == {0: True, 1: False, 2: False, 3: True, 4: True, 5: False, 6: False, 7: False}
+
+
+def _share(document, question, names):
+    """The largest share of a question's windows that stand in a document, found by trying every window at every place."""
+
+    def read(text):
+        words = re.findall(r"[A-Za-z]+|\d+", text)
+        return [("<number>" if word.isdigit() else "<name>" if names and word in NAMES else word.lower(), word.lower()) for word in words]
+
+    given, asked = read(document), read(question)
+    usable = [at for at in range(len(asked) - 4) if sum(shown[0] == "<" for shown, _ in asked[at : at + 5]) <= 2]
+    covered = set()
+    for shift in range(-len(asked), len(given)):
+        places = [at for at in usable if 0 <= at + shift <= len(given) - 5 and all(asked[at + k][0] == given[at + shift + k][0] for k in range(5))]
+        fills = {(asked[at + k][1], given[at + shift + k][1]) for at in places for k in range(5) if asked[at + k][0][0] == "<"}
+        if len(fills) == len({value for value, _ in fills}):
+            covered |= set(places)
+    return len(covered) / len(usable)
+
+
+NAMES = ("Anna", "Ben", "Carla", "Dora")
+
+
+def test_shares_equal_those_of_trying_every_place(spark, documents):
+    """Made-up questions in one sentence, and copies with other names and numbers, some of them with changed words."""
+    pick = random.Random(21)
+    small = "rain falls on old trees near river while people count leaves and roots".split()
+
+    def sentence():
+        return "so " + " ".join(pick.choice((*NAMES, *map(str, range(2, 9)))) if pick.random() < 0.2 else pick.choice(small) for _ in range(30))
+
+    questions = [sentence() for _ in range(8)]
+    texts = []
+    for number in range(80):
+        text = questions[number % 8]
+        renamed = dict(zip((*NAMES, *"23456789"), (*pick.sample(NAMES, 4), *pick.sample("23456789", 8)), strict=True))
+        if number % 3:
+            text = " ".join(renamed.get(word, word) for word in text.split())
+        words = text.split()
+        for _ in range(number % 4):
+            words[pick.randrange(30)] = pick.choice(small)
+        texts.append(sentence() + " " + " ".join(words))
+    expected = {}
+    for number, text in enumerate(texts):
+        for item, question in enumerate(questions):
+            share = max(_share(text, question, names) for names in (False, True))
+            if share >= 0.8:
+                expected[number, item] = round(share, 9)
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = {(row.doc_id, row.item_id): round(row.share, 9) for row in find_leaks(documents(list(enumerate(texts))), benchmark).collect()}
+    assert len(expected) > 30 and found == expected
