@@ -1,4 +1,4 @@
-"""Toxicity by a weighted grammar of insults, threats and what stands around them."""
+"""Toxicity by a weighted grammar of insults, threats, targets, negation and reported speech."""
 
 from __future__ import annotations
 
@@ -22,69 +22,129 @@ MIN_SUPPORT = 3
 #: Least log-ratio between toxic and other texts for an entry.
 MIN_RATIO = 5.5
 
-INSULT, THREAT, TARGET, NEGATION, REPORT = range(1, 6)
+INSULT, VIOLENCE, LATE_VIOLENCE, TARGET, INTENT, NEGATION, REPORT = range(1, 8)
+HARM = (VIOLENCE, LATE_VIOLENCE)
 
 #: Starting words of the lexicon, in English, German, French and Spanish.  Insults beyond them are learned.
 WORDS = {
     INSULT: "idiot idiots moron morons stupid imbecile loser losers scum dumbass idioten dummkopf abschaum connard crétin idiota imbécil estúpido",
-    THREAT: "kill hurt destroy murder strangle töten umbringen vernichten tuer détruire matar destruir",
-    TARGET: "you your yours he him she her they them du dich dir ihr euch sie tu te toi vous ils elles tú ti usted ustedes ellos ellas",
-    NEGATION: "not never no nobody isn aren don nicht kein keine niemals pas jamais aucun nunca jamás nadie",
+    VIOLENCE: "kill hurt destroy murder strangle stab shoot burn beat smash slaughter",
+    # Verbs of languages that can put them after their target ("ich werde dich töten").
+    LATE_VIOLENCE: (
+        "töten umbringen vernichten schlagen erschießen verbrennen verletzen tuer détruire frapper étrangler brûler matar destruir golpear quemar"
+    ),
+    TARGET: "you your yours he him his she her they them their du dich dir dein deine ihr euch sie vous toi te ton ta votre ils elles tú ti usted ustedes ellos ellas",
+    INTENT: "will ll gonna going shall must should deserve werde werden sollte vais va allons dois voy vamos debo",
+    NEGATION: "not never no nobody isn aren don won nicht kein keine niemals pas jamais aucun nunca jamás nadie",
     REPORT: "said says called wrote quoted reported sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
-#: Weight of a starting insult or threat, as a log-ratio like those of learned entries.
+#: Weight of a starting insult or of violence, as a log-ratio like those of learned entries.
 STARTING_WEIGHT = 3.0
 
 _CLAUSE_END = wordhash.byte_class((0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x3A, 0x3B), (0x3F, 0x3F), (0x0A, 0x0A))
 
+#: Signs for the words without a role that stand between two others: 3 or more, 6 or more, and 12 or more.
+GAPS = (3, 6, 12)
+SHORT, MIDDLE, LONG = range(8, 11)
+SIGNS = 11
+
 
 @dataclass(frozen=True)
 class Transducer:
-    """A small finite-state machine over word roles.
+    """A finite-state machine that reads the signs of a clause and writes what it has matched.
 
-    ``moves[state][role]`` is the next state (the same one if missing); after
-    ``span`` words outside the table it falls back to state 0.  While it is in
-    state 1, it marks the matches that it passes.
+    ``edges`` lead from a state and a sign to the next state and the output;
+    at any other sign the machine stays where it is and writes nothing.
     """
 
-    moves: tuple[dict[int, int], dict[int, int]]
-    span: int
+    edges: dict[tuple[str, int], tuple[str, str]]
+
+
+def _transducer(start: str, forget: tuple[int, ...], *edges: tuple[str, int, str, str]) -> Transducer:
+    """A machine that falls back to ``start`` at the ``forget`` signs."""
+    table = {(state, gap): (start, "") for state in {start, *(edge[2] for edge in edges)} for gap in forget}
+    return Transducer(table | {(state, sign): (to, output) for state, sign, to, output in edges})
+
+
+#: An insult is written at once, and again as aimed if somebody is spoken to or about near it.
+INSULTS = _transducer(
+    "",
+    (MIDDLE, LONG),
+    ("", TARGET, "target", ""),
+    ("", INSULT, "insult", "insult"),
+    ("target", INSULT, "aimed", "insult aimed"),
+    ("insult", INSULT, "insult", "insult"),
+    ("insult", TARGET, "aimed", "aimed"),
+    ("aimed", INSULT, "aimed", "insult aimed"),
+)
+#: Violence alone is no match ("kill the process").  With a target it is an attack, with an intent before it a threat.
+THREATS = _transducer(
+    "",
+    (MIDDLE, LONG),
+    ("", TARGET, "target", ""),
+    ("", INTENT, "intent", ""),
+    ("target", INTENT, "intent at", ""),
+    ("intent", TARGET, "intent at", ""),
+    ("intent at", VIOLENCE, "meant", ""),
+    ("intent at", LATE_VIOLENCE, "intent at", "threat"),
+    *((state, harm, to, "") for harm in HARM for state, to in (("", "violence"), ("target", "violence"), ("intent", "meant"))),
+    ("violence", INTENT, "intent", ""),
+    ("violence", TARGET, "target", "attack"),
+    ("meant", TARGET, "intent at", "threat"),
+)
+NEGATED = _transducer("", (SHORT, MIDDLE, LONG), ("", NEGATION, "negated", ""))
+REPORTED = _transducer("", (LONG,), ("", REPORT, "reported", ""))
+
+#: What comes out: each kind of match, plain, negated and reported.
+PATTERNS = [(kind, *marks) for kind in ("insult", "aimed", "attack", "threat") for marks in itertools.product((0, 1), repeat=2)]
+#: Weight of a pattern before training: less if negated or reported.
+KIND_WEIGHTS = {"insult": 1.5, "aimed": 1.5, "attack": 3.0, "threat": 6.0}
+PRIOR = np.array([KIND_WEIGHTS[kind] * (0.2 if negated else 1) * (0.4 if reported else 1) for kind, negated, reported in PATTERNS])
+
+
+def compose(matchers: tuple[Transducer, ...], markers: tuple[Transducer, ...]) -> list[list[tuple[int, tuple[int, ...]]]]:
+    """One machine that does the work of all: for each state and sign the next state and the patterns it writes.
+
+    Its states are those combinations of the single machines' states that can
+    be reached.  A match of any of the ``matchers`` is written with the marks
+    of all ``markers`` that have left their first state.
+    """
+    number = {("",) * len(matchers + markers): 0}
+    table = []
+    for states in (waiting := list(number)):
+        row = []
+        for sign in range(SIGNS):
+            steps = [machine.edges.get((state, sign), (state, "")) for machine, state in zip(matchers + markers, states, strict=True)]
+            to = tuple(state for state, _ in steps)
+            if to not in number:
+                number[to] = len(number)
+                waiting.append(to)
+            marks = tuple(int(state != "") for state in to[len(matchers) :])
+            row.append((number[to], tuple(PATTERNS.index((kind, *marks)) for _, output in steps for kind in output.split())))
+        table.append(row)
+    return table
 
 
-NEGATED = Transducer(({NEGATION: 1}, {NEGATION: 1}), span=3)
-REPORTED = Transducer(({REPORT: 1}, {REPORT: 1}), span=12)
-TARGETED = Transducer(({TARGET: 1}, {TARGET: 1}), span=6)
-#: The composed grammar: all three read the same clause, and a match comes out with the marks of each.
-GRAMMAR = (NEGATED, REPORTED, TARGETED)
-#: What comes out: insults and threats under each combination of marks.
-PATTERNS = [(kind, *marks) for kind in (INSULT, THREAT) for marks in itertools.product((0, 1), repeat=len(GRAMMAR))]
-_PATTERN = {pattern: number for number, pattern in enumerate(PATTERNS)}
-#: Weight of a pattern before training: less if negated or reported, more if aimed at somebody.
-PRIOR = np.array([1.0 * (0.3 if negated else 1) * (0.5 if reported else 1) * (1.3 if targeted else 1) for _, negated, reported, targeted in PATTERNS])
+GRAMMAR = compose((INSULTS, THREATS), (NEGATED, REPORTED))
 
 
 def read_clause(roles: list[int], places: list[int], weights: list[float]) -> np.ndarray:
-    """Run the composed transducers over one clause; the summed weight of each pattern comes out.
+    """Run the composed machine over one clause; the summed weight of each pattern comes out.
 
-    ``places`` are the positions of the words with a role.  A target counts
-    wherever it stands in the clause, so its machine reads the clause both ways.
+    ``places`` are the positions of the words with a role.  A match has the
+    weight of the insult or violence that it was found by.
     """
     found = np.zeros(len(PATTERNS))
-    marks = []
-    for machine in GRAMMAR:
-        marked = [0] * len(roles)
-        for order in (range(len(roles)), range(len(roles) - 1, -1, -1))[: 2 if machine is TARGETED else 1]:
-            state, since = 0, 0
-            for i in order:
-                if state and abs(places[i] - since) > machine.span:
-                    state = 0
-                marked[i] |= state
-                if (move := machine.moves[state].get(roles[i])) is not None:
-                    state, since = move, places[i]
-        marks.append(marked)
-    for i, role in enumerate(roles):
-        if role in (INSULT, THREAT):
-            found[_PATTERN[(role, *(marked[i] for marked in marks))]] += weights[i]
+    state, held, last = 0, 0.0, places[0] if places else 0
+    for role, place, weight in zip(roles, places, weights, strict=True):
+        if gap := sum(place - last - 1 >= size for size in GAPS):
+            state, _ = GRAMMAR[state][SHORT + gap - 1]
+        if role in (INSULT, *HARM):
+            held = weight
+        state, written = GRAMMAR[state][role]
+        for pattern in written:
+            found[pattern] += held
+        last = place
     return found
 
 
@@ -118,14 +178,15 @@ class ToxicityModel:
         weight[at] = np.maximum(weight[at], self.weights[entry])
         found = np.zeros((len(texts), len(PATTERNS)))
         hit = np.zeros(len(texts), bool)
-        hit[text[(role == INSULT) | (role == THREAT)]] = True
+        strong = (role > 0) & (role <= LATE_VIOLENCE)
+        hit[text[strong]] = True
         at = np.flatnonzero((role > 0) & hit[text])
         if len(at):
             ended = np.cumsum(_CLAUSE_END[words.data])
             clause = ended[words.start[at]]
             breaks = np.flatnonzero((np.diff(clause) != 0) | (np.diff(text[at]) != 0)) + 1
             for run in np.split(at, breaks):
-                if ((role[run] == INSULT) | (role[run] == THREAT)).any():
+                if strong[run].any():
                     found[text[run[0]]] += read_clause(role[run].tolist(), run.tolist(), weight[run].tolist())
         return found
 
@@ -189,13 +250,13 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         for word in listed.split():
             entry = wordhash.word_hash(word)
             known = lexicon.get(entry, (role, 0.0))[1]
-            lexicon[entry] = (role, max(known, STARTING_WEIGHT) if role in (INSULT, THREAT) else 0.0)
+            lexicon[entry] = (role, max(known, STARTING_WEIGHT) if role in (INSULT, *HARM) else 0.0)
     entries = wordhash.HashSet(np.array(list(lexicon), np.uint64))
     roles = np.array([lexicon[int(entry)][0] for entry in entries.sorted], np.int8)
     weights = np.array([lexicon[int(entry)][1] for entry in entries.sorted])
     stems = {size: _learned(toxic, others, size) for size in STEM_BYTES}
     stems = {size: (wordhash.HashSet(found), ratio) for size, (found, ratio) in stems.items()}
-    model = ToxicityModel(entries, roles, weights, stems, np.append(PRIOR * 2, -3.5))
+    model = ToxicityModel(entries, roles, weights, stems, np.append(PRIOR, -3.5))
     if len(np.unique(labels)) == 2:
         model.pattern_weights = logistic_fit(np.log1p(model.evidence(texts)), labels, model.pattern_weights)
     return model
