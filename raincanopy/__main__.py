@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", help="zoneless run time, e.g. '2024-01-31 00:01'")
     parser.add_argument("--rain-days", type=int, help="length of the rain window in days (default 30)")
     parser.add_argument("--state-dir", help="folder where nightly runs publish their tables and find those of the last run")
+    parser.add_argument("--archive-url", help="base address of the radar archives (default: the public one)")
+    parser.add_argument("--archive-dir", help="folder where archive_landing puts the downloaded archives")
     parser.add_argument("--master", default=None, help="Spark master; default: the one spark-submit gives")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -60,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
         spark.conf.set("raincanopy.asOf", args.as_of)
     if args.state_dir:
         spark.conf.set("raincanopy.stateDir", args.state_dir)
+    if args.archive_url:
+        spark.conf.set("raincanopy.archiveUrl", args.archive_url)
+    if args.archive_dir:
+        spark.conf.set("raincanopy.archiveDir", args.archive_dir)
     if args.rain_days:
         spark.conf.set("raincanopy.rainDays", str(args.rain_days))
     result = registry[args.job](spark, args.data_dir)

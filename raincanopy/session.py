@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincanopy.config import DEFAULT_AS_OF, RAIN_DAYS
+from raincanopy.config import ARCHIVE_URL, DEFAULT_AS_OF, RAIN_DAYS
 from raincanopy.published import published
 from raincanopy.schemas import TABLE_SCHEMAS
 
@@ -129,6 +129,11 @@ def rain_days(spark: SparkSession) -> int:
     return int(spark.conf.get("raincanopy.rainDays", None) or RAIN_DAYS)
 
 
+def archive_url(spark: SparkSession) -> str:
+    """Base address of the radar archives: the session setting ``raincanopy.archiveUrl``, else the public one."""
+    return spark.conf.get("raincanopy.archiveUrl", None) or ARCHIVE_URL
+
+
 def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh ``path`` and return a scan of it.
 

@@ -11,6 +11,7 @@ a truncated archive yields no members at all, never a partial set.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import tarfile
@@ -32,7 +33,8 @@ def read_tar_members(content: bytes) -> list[tuple[str, int, str, str]]:
     archive does not decode completely.
     """
     out = []
-    with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
+    # Unpacked as a whole first: a tar reader stops before the checksum at the end of the stream.
+    with tarfile.open(fileobj=io.BytesIO(gzip.decompress(content)), mode="r:") as tar:
         for info in tar.getmembers():
             if not info.isfile():
                 continue

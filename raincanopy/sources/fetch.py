@@ -28,7 +28,8 @@ from raincanopy.functions.timecols import day_span
 FETCH_COLUMNS = ["fetched_at", "http_status", "content", "error"]
 
 
-def _fetch_one(url: str, timeout: float) -> tuple[dt.datetime, int | None, bytes | None, str | None]:
+def fetch_one(url: str, timeout: float) -> tuple[dt.datetime, int | None, bytes | None, str | None]:
+    """Fetch one document: time, status, content and error; a failure is returned, not raised."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
@@ -55,7 +56,7 @@ def fetch_urls(requests: DataFrame, url: str = "url", timeout: float = 60.0, tas
         for pdf in batches:
             for at in range(len(pdf)):
                 row = pdf.iloc[at : at + 1].copy()
-                for name, found in zip(FETCH_COLUMNS, _fetch_one(row[url].iloc[0], timeout)):
+                for name, found in zip(FETCH_COLUMNS, fetch_one(row[url].iloc[0], timeout)):
                     row[name] = [found]
                 row["http_status"] = row["http_status"].astype("Int32")
                 yield row
