@@ -19,6 +19,8 @@ MAX_BITS = 2
 SEED = 42
 #: Fingerprints in one tile; a pair of tiles is compared in one piece.
 TILE = 2048
+#: Tiles of one cell that meet the same visitors in one task.
+TILES_PER_PART = 16
 #: Parts of a fingerprint whose set bits are counted one by one.
 PARTS = 4
 _PART_BITS = 64 // PARTS
@@ -101,8 +103,10 @@ def near_fingerprints(prints: DataFrame, fingerprint: str, max_bits: int = MAX_B
     the parts of a fingerprint.  So they are laid out in tiles by the bit
     counts of their four parts, and only tiles whose counts lie within the
     radius meet; those are compared by exclusive-or and bit counts.  Crowded
-    counts make several tiles of at most about ``TILE`` fingerprints, which
-    spread over tasks.  Of the links inside a pair of tiles, as many are
+    counts make several tiles of at most about ``TILE`` fingerprints; the
+    tiles that visit them are dealt out over parts, one for each
+    ``TILES_PER_PART`` of them, so all pairs of a crowded cell spread over
+    tasks.  Of the links inside a pair of tiles, as many are
     returned as it takes to keep linked fingerprints connected, so a dense
     group of copies gives links in proportion to its size.
     """
@@ -123,8 +127,15 @@ def near_fingerprints(prints: DataFrame, fingerprint: str, max_bits: int = MAX_B
         if sum(map(abs, steps)) <= max_bits
     ]
     visits = F.array(*(F.lit(step).cast("long") for step in sorted(steps) if step >= 0))
-    visitors = tiles.select(F.col("cell").alias("home"), F.col("tile").alias("other"), F.col("prints").alias("others"), F.explode(visits).alias("step"))
-    pairs = tiles.join(visitors.withColumn("cell", F.col("home") + F.col("step")), "cell").where((F.col("step") > 0) | (F.col("tile") <= F.col("other")))
+    parts = crowds.select("cell", F.ceil(F.col("tiles") / TILES_PER_PART).alias("parts"))
+    visitors = (
+        tiles.select(F.col("cell").alias("home"), F.col("tile").alias("other"), F.col("prints").alias("others"), F.explode(visits).alias("step"))
+        .withColumn("cell", F.col("home") + F.col("step"))
+        .join(F.broadcast(parts), "cell")
+        .withColumn("part", F.pmod(F.xxhash64("home", "other"), "parts"))
+    )
+    homes = tiles.join(F.broadcast(parts), "cell").select("cell", "tile", "prints", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = homes.join(visitors, ["cell", "part"]).where((F.col("step") > 0) | (F.col("tile") <= F.col("other")))
     return pairs.select(F.explode(_compare_tiles(max_bits)("prints", "others")).alias("link")).select("link.a", "link.b")
 
 

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from raincanopy.llm.components import connected_components
@@ -53,10 +54,13 @@ def test_groups_match_all_pairs(documents):
     assert {number: row.component_id for number, row in rows.items()} == expected
 
 
-def test_tiles_find_every_close_fingerprint(spark, monkeypatch):
-    monkeypatch.setattr("raincanopy.llm.simhash.TILE", 8)  # many tiles for few fingerprints
+@pytest.mark.parametrize(("tile", "tiles_per_part"), [(8, 16), (2, 3)])
+def test_tiles_find_every_close_fingerprint(spark, monkeypatch, tile, tiles_per_part):
+    monkeypatch.setattr("raincanopy.llm.simhash.TILE", tile)  # many tiles for few fingerprints
+    monkeypatch.setattr("raincanopy.llm.simhash.TILES_PER_PART", tiles_per_part)
     pick = random.Random(6)
     values = {0, (1 << 64) - 1}
+    values |= {(1 << a) + (1 << b) for a in range(16) for b in range(a)}  # one crowded cell
     for _ in range(60):
         value = pick.getrandbits(64)
         for _ in range(6):
