@@ -176,6 +176,16 @@ def assign_cells(
     ).where(F.col("cell_id").isNotNull())
 
 
+def _crowded_cells(assigned: DataFrame) -> DataFrame:
+    """Cells with more trees than one part takes, as ``cell_id, _parts``, to be broadcast.
+
+    At most one row for each cell of the lattice (810,000 pairs of numbers).
+    """
+    return F.broadcast(
+        assigned.groupBy("cell_id").agg(F.ceil(F.count("*") / TREES_PER_PART).alias("_parts")).where("_parts > 1")
+    )
+
+
 def update_tree_rain(
     trees: DataFrame,
     cells: DataFrame,
@@ -210,10 +220,7 @@ def update_tree_rain(
     else:
         live = cells.join(series.select(F.col("geom_id").alias("id")), "id", "left_semi")
     assigned = assign_cells(trees, live, tolerance, refresh_nearby)
-    # At most one row for each cell of the lattice (810,000 pairs of numbers).
-    crowded = F.broadcast(
-        assigned.groupBy("cell_id").agg(F.ceil(F.count("*") / TREES_PER_PART).alias("_parts")).where("_parts > 1")
-    )
+    crowded = _crowded_cells(assigned)
     placed = trees.join(assigned, F.col("id") == F.col("tree_id"), "left").join(crowded, "cell_id", "left")
     # Trees without a cell find no series; a hash of their ids keeps them from meeting in one task.
     parts = F.when(F.col("cell_id").isNull(), 1 << 30).otherwise(F.coalesce("_parts", F.lit(1)))
@@ -320,13 +327,22 @@ def tree_daily_water(
 
     ``daily_rain`` carries ``geom_id, day, rain``.  A tree takes the rain of the
     cell covering it (highest id), else of the nearest by rule (lowest id).
-    Days without either kind of water have no row.
+    Days without either kind of water have no row.  The trees of a crowded cell
+    meet its rain days in parts, as in :func:`update_tree_rain`.
     """
     first = as_of.date() - dt.timedelta(days=days)
     recent = daily_rain.where((F.col("day") >= date_lit(first)) & (F.col("day") < date_lit(as_of.date())) & (F.col("rain") > 0))
-    placed = assign_cells(trees, cells, refresh_nearby=True).select("tree_id", F.col("cell_id").alias("geom_id"))
+    assigned = assign_cells(trees, cells, refresh_nearby=True)
+    crowded = _crowded_cells(assigned)
+    parts = F.coalesce("_parts", F.lit(1))
+    placed = assigned.join(crowded, "cell_id", "left").select(
+        "tree_id", F.col("cell_id").alias("geom_id"), F.pmod(F.xxhash64("tree_id"), parts).alias("_part")
+    )
+    recent = recent.join(crowded, F.col("geom_id") == F.col("cell_id"), "left").select(
+        "geom_id", "day", "rain", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
+    )
     none = F.lit(0.0)
-    rained = placed.join(recent, "geom_id").select(
+    rained = placed.join(recent, ["geom_id", "_part"]).select(
         "tree_id", "day", (F.col("rain") / 10.0).alias("rain"), none.alias("watered"), F.lit(0).cast("long").alias("n")
     )
     watered = window_waterings(waterings, as_of, days).groupBy("tree_id", F.to_date("timestamp").alias("day")).agg(

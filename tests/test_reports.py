@@ -285,7 +285,7 @@ def test_pyramid_keeps_the_rows_of_a_ranking_per_tile(spark, data_root):
         assert {tuple(r) for r in Ti.tile_pyramid(located, cap).select("z", "x", "y", "id").collect()} == whole
 
 
-def test_water_calendar(spark, data_root):
+def test_water_calendar(spark, data_root, monkeypatch):
     path = f"{data_root}/sf0.001"
     cell_of = {r.tree_id: r.cell_id for r in trees.trees_near_cells(spark, path).collect()}
     cell_of |= {r.tree_id: r.cell_id for r in trees.trees_covered_by_cells(spark, path).collect()}
@@ -302,8 +302,11 @@ def test_water_calendar(spark, data_root):
             if rained > 0 or (tree, day) in poured:
                 litres, n = poured.get((tree, day), (0.0, 0))
                 expected[tree, day] = (round(rained, 6), round(litres, 6), n)
-    got = {(r.id, r.day): (round(r.rain_liters, 6), round(r.watering_liters, 6), r.n_waterings) for r in trees.tree_daily_water(spark, path).collect()}
-    assert got == expected
+    for trees_per_part in (20_000, 3):
+        monkeypatch.setattr("raincanopy.operators.trees.TREES_PER_PART", trees_per_part)
+        rows = trees.tree_daily_water(spark, path).collect()
+        assert {(r.id, r.day): (round(r.rain_liters, 6), round(r.watering_liters, 6), r.n_waterings) for r in rows} == expected
+        assert len(rows) == len(expected)
 
 
 def test_nightly_run_publishes_the_updated_trees(spark, data_root):
