@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from raincanopy.operators import trees as trees_operators
 from raincanopy.plans import archives, grid, layer, rain, regions, streams, tiles, trees, weather
+from raincanopy.session import settings
 
 JOBS = sorted(
     {
@@ -33,7 +34,7 @@ def _forbidden(df) -> list[str]:
 
 
 @pytest.mark.parametrize("key", [k for k, _ in JOBS], ids=lambda k: f"{k[0]}.{k[1]}")
-def test_plans_have_no_quadratic_join_or_row_udf(spark, sf0001, key, monkeypatch):
+def test_plans_have_no_quadratic_join_or_row_udf(spark, sf0001, key, monkeypatch, scratch):
     """Checks the result's plan and that of every table the job writes on the way.
 
     No side of a join is broadcast by itself here, as at scale, so a join
@@ -50,7 +51,8 @@ def test_plans_have_no_quadratic_join_or_row_udf(spark, sf0001, key, monkeypatch
         monkeypatch.setattr(DataFrameWriter, name, checked)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        found.extend(_forbidden(dict(JOBS)[key](spark, sf0001)))
+        with settings(spark, archiveUrl=f"file://{scratch}/source", archiveDir=f"{scratch}/archives"):
+            found.extend(_forbidden(dict(JOBS)[key](spark, sf0001)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert not found
