@@ -19,6 +19,9 @@ from raincanopy.operators.trees import district_key
 
 MICROS = 1_000_000
 
+# Waterings of one tree that are checked in one task; those of busier trees are split.
+WATERINGS_PER_PART = 100_000
+
 
 def _midnight(as_of: dt.datetime) -> dt.datetime:
     return dt.datetime.combine(as_of.date(), dt.time())
@@ -74,19 +77,34 @@ def duplicate_waterings(waterings: DataFrame, gap_seconds: float = 10.0) -> Data
     )
 
 
-def watering_quality_check(waterings: DataFrame, trees: DataFrame, as_of: dt.datetime) -> DataFrame:
+def checked_trees(waterings: DataFrame, trees: DataFrame) -> DataFrame:
+    """What :func:`watering_quality_check` has to know of the watered trees: ``tree_id, parts, unknown``.
+
+    Lists the ids that are missing from the register, and the trees with more
+    waterings than one part takes.  Write it to storage first: by its size Spark
+    then sees whether the waterings can stay where they are.
+    """
+    counts = waterings.groupBy("tree_id").agg(F.ceil(F.count("*") / WATERINGS_PER_PART).alias("parts"))
+    known = trees.select(F.col("id").alias("tree_id"), F.lit(True).alias("_known")).distinct()
+    return counts.join(known, "tree_id", "left").select("tree_id", "parts", F.col("_known").isNull().alias("unknown")).where(
+        F.col("unknown") | (F.col("parts") > 1)
+    )
+
+
+def watering_quality_check(waterings: DataFrame, checked: DataFrame, as_of: dt.datetime) -> DataFrame:
     """All waterings with the first failing rule as ``reason`` (NULL when clean).
 
     Order: unknown_tree, null_amount, nonpositive_amount, excessive_amount, future.
-    Unknown tree ids are found on the distinct ids first, and only that small set
-    meets the watering rows.  Once it is too large to broadcast, the rows of a
-    tree with a large share of all waterings are split by Spark's skew handling.
+    ``checked`` comes from :func:`checked_trees`.  The waterings of a busy tree
+    meet the unknown ids in parts, so no task holds them all.
     """
-    ids = waterings.select("tree_id").distinct()
-    unknown = ids.join(trees.select(F.col("id").alias("tree_id")), "tree_id", "left_anti").withColumn(
-        "_unknown", F.lit(True)
+    busy = F.broadcast(checked.where("parts > 1").select("tree_id", "parts"))
+    unknown = checked.where("unknown").select(
+        "tree_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("_part"), F.lit(True).alias("_unknown")
     )
-    j = waterings.join(unknown, "tree_id", "left")
+    parts = F.when(F.col("tree_id").isNull(), 1 << 30).otherwise(F.coalesce("parts", F.lit(1)))
+    placed = waterings.join(busy, "tree_id", "left").withColumn("_part", F.pmod(F.xxhash64("id"), parts))
+    j = placed.join(unknown, ["tree_id", "_part"], "left")
     reason = (
         F.when(F.col("_unknown") | F.col("tree_id").isNull(), "unknown_tree")
         .when(F.col("amount").isNull(), "null_amount")

@@ -125,14 +125,15 @@ def watering_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing waterings with their first failing rule.
 
     Writes one table with a folder for the rows that passed and one for those
-    in quarantine.
+    in quarantine.  Each folder is written by itself, so no task has to sort its
+    rows by folder.
     """
-    checked = W.watering_quality_check(
-        _t(spark, data_dir, "tree_waterings"), _t(spark, data_dir, "street_trees"), run_time(spark)
-    )
+    waterings = _t(spark, data_dir, "tree_waterings")
     out = new_run_dir(spark, "watering_quality_check")
-    staged = stage(checked.withColumn("passed", F.col("reason").isNull()), f"{out}/tree_waterings", ["passed"])
-    return staged.where(~F.col("passed")).select("id", "reason")
+    listed = stage(W.checked_trees(waterings, _t(spark, data_dir, "street_trees")), f"{out}/checked_trees")
+    checked = W.watering_quality_check(waterings, listed, run_time(spark))
+    checked.where(F.col("reason").isNull()).write.parquet(f"{out}/tree_waterings/passed=true")
+    return stage(checked.where(F.col("reason").isNotNull()), f"{out}/tree_waterings/passed=false").select("id", "reason")
 
 
 def user_watering_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Double-submission detection on hand-built rows around hour boundaries."""
+"""Double submissions around hour boundaries and the quality check, on hand-built rows."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from raincanopy.operators.waterings import duplicate_waterings
+from raincanopy.plans.trees import watering_quality_check
 
 SCHEMA = "id bigint, tree_id string, uuid string, username string, amount double, timestamp timestamp_ntz, included_in_map_layer boolean"
 
@@ -76,3 +78,27 @@ def test_session_time_zone_does_not_matter(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == berlin == _brute(rows)
+
+
+def test_busy_trees_are_checked_in_parts(spark, scratch, monkeypatch):
+    """Rows of one tree, known or not, don't all pass one task; the made-up tables have two busy trees."""
+    monkeypatch.setattr("raincanopy.operators.waterings.WATERINGS_PER_PART", 20)
+    day = dt.datetime(2024, 1, 5)
+    rows = [(i, ("known", "gone")[i % 2], "u", "n", (5.0, None, -1.0, 2000.0)[i // 2 % 4], day, False) for i in range(800)]
+    rows += [(800, "known", "u", "n", 5.0, dt.datetime(2030, 1, 1), False), (801, "seldom", "u", "n", 5.0, day, False)]
+    columns = "id bigint, tree_id string, uuid string, username string, amount double, timestamp timestamp_ntz, included_in_map_layer boolean"
+    spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{scratch}/tree_waterings.parquet")
+    spark.createDataFrame([("known",), ("known",)], "id string").write.parquet(f"{scratch}/street_trees.parquet")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = watering_quality_check(spark, scratch).select("id", "reason", F.input_file_name().alias("file")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    kinds = {None: "null_amount", -1.0: "nonpositive_amount", 2000.0: "excessive_amount"}
+    expected = {i: "unknown_tree" if tree != "known" else kinds[amount] for i, tree, _, _, amount, _, _ in rows if tree != "known" or amount in kinds}
+    assert {r.id: r.reason for r in found} == expected | {800: "future"} and len(found) == len(expected) + 1
+    for tree in (0, 1):
+        assert len({r.file for r in found if r.id < 800 and r.id % 2 == tree}) > 4
