@@ -325,32 +325,44 @@ def tree_daily_water(
 ) -> DataFrame:
     """Litres from rain and from people per tree and day of the last complete days.
 
-    ``daily_rain`` carries ``geom_id, day, rain``.  A tree takes the rain of the
-    cell covering it (highest id), else of the nearest by rule (lowest id).
-    Days without either kind of water have no row.  The trees of a crowded cell
-    meet its rain days in parts, as in :func:`update_tree_rain`.
+    ``daily_rain`` carries ``geom_id, day, rain``, one row per cell and day.  A
+    tree takes the rain of the cell covering it (highest id), else of the nearest
+    by rule (lowest id).  Days without either kind of water have no row.
+
+    Trees meet their waterings and their cell's rain as one row each, with at
+    most ``days`` entries; the days become rows last, so none of them is
+    shuffled or grouped.  The trees of a crowded cell meet its rain in parts, as
+    in :func:`update_tree_rain`.
     """
     first = as_of.date() - dt.timedelta(days=days)
     recent = daily_rain.where((F.col("day") >= date_lit(first)) & (F.col("day") < date_lit(as_of.date())) & (F.col("rain") > 0))
+    rained = recent.groupBy("geom_id").agg(F.map_from_entries(F.collect_list(F.struct("day", "rain"))).alias("_rain"))
+    poured = window_waterings(waterings, as_of, days).groupBy("tree_id", F.to_date("timestamp").alias("day")).agg(
+        F.sum("amount").alias("liters"), F.count("*").alias("n")
+    )
+    watered = poured.groupBy("tree_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("day", F.struct("liters", "n")))).alias("_watered")
+    ).join(trees.select(F.col("id").alias("tree_id")), "tree_id", "left_semi")
     assigned = assign_cells(trees, cells, refresh_nearby=True)
     crowded = _crowded_cells(assigned)
-    parts = F.coalesce("_parts", F.lit(1))
-    placed = assigned.join(crowded, "cell_id", "left").select(
-        "tree_id", F.col("cell_id").alias("geom_id"), F.pmod(F.xxhash64("tree_id"), parts).alias("_part")
-    )
-    recent = recent.join(crowded, F.col("geom_id") == F.col("cell_id"), "left").select(
-        "geom_id", "day", "rain", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
+    # Trees without a cell find no rain; a hash of their ids keeps them from meeting in one task.
+    parts = F.when(F.col("cell_id").isNull(), 1 << 30).otherwise(F.coalesce("_parts", F.lit(1)))
+    placed = assigned.join(watered, "tree_id", "full_outer").join(crowded, "cell_id", "left").select(
+        "tree_id", "_watered", F.col("cell_id").alias("geom_id"), F.pmod(F.xxhash64("tree_id"), parts).alias("_part")
     )
-    none = F.lit(0.0)
-    rained = placed.join(recent, ["geom_id", "_part"]).select(
-        "tree_id", "day", (F.col("rain") / 10.0).alias("rain"), none.alias("watered"), F.lit(0).cast("long").alias("n")
+    rained = rained.join(crowded, F.col("geom_id") == F.col("cell_id"), "left").select(
+        "geom_id", "_rain", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)).alias("_part")
     )
-    watered = window_waterings(waterings, as_of, days).groupBy("tree_id", F.to_date("timestamp").alias("day")).agg(
-        none.alias("rain"), F.coalesce(F.sum("amount"), none).alias("watered"), F.count("*").alias("n")
+    days_of = [F.coalesce(F.map_keys(c), F.array().cast("array<date>")) for c in ("_rain", "_watered")]
+    calendar = placed.join(rained, ["geom_id", "_part"], "left").select(
+        F.col("tree_id").alias("id"), "_rain", "_watered", F.explode(F.array_union(*days_of)).alias("day")
     )
-    known = watered.join(trees.select(F.col("id").alias("tree_id")), "tree_id", "left_semi")
-    return rained.unionByName(known).groupBy(F.col("tree_id").alias("id"), "day").agg(
-        F.sum("rain").alias("rain_liters"), F.sum("watered").alias("watering_liters"), F.sum("n").alias("n_waterings")
+    water = F.try_element_at("_watered", F.col("day"))
+    return calendar.select(
+        "id", "day",
+        F.coalesce(F.try_element_at("_rain", F.col("day")) / 10.0, F.lit(0.0)).alias("rain_liters"),
+        F.coalesce(water["liters"], F.lit(0.0)).alias("watering_liters"),
+        F.coalesce(water["n"], F.lit(0)).cast("long").alias("n_waterings"),
     )
 
 

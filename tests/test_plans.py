@@ -58,7 +58,7 @@ def test_plans_have_no_quadratic_join_or_row_udf(spark, sf0001, key, monkeypatch
     assert not found
 
 
-def test_a_cross_join_before_a_write_is_found(spark, sf0001, monkeypatch):
+def test_a_cross_join_before_a_write_is_found(spark, sf0001, monkeypatch, scratch):
     """The check above fails if the tree rain update crosses its tables."""
     update = trees_operators.update_tree_rain
 
@@ -67,7 +67,14 @@ def test_a_cross_join_before_a_write_is_found(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(trees_operators, "update_tree_rain", crossed)
     with pytest.raises(AssertionError):
-        test_plans_have_no_quadratic_join_or_row_udf(spark, sf0001, ("rain", "tree_rain_update"), monkeypatch)
+        test_plans_have_no_quadratic_join_or_row_udf(spark, sf0001, ("rain", "tree_rain_update"), monkeypatch, scratch)
+
+
+def test_water_calendar_shuffles_no_days(spark, sf0001):
+    """Trees become one row per day only after the last shuffle."""
+    plan = trees.tree_daily_water(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    after_joins = plan[: plan.index("Join")]
+    assert "Generate explode" in after_joins and "Exchange" not in after_joins and "Aggregate" not in after_joins
 
 
 def test_layer_scan_prunes_columns(spark, sf0001):
