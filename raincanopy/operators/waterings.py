@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincanopy.config import WATERING_DAYS
@@ -19,6 +19,9 @@ from raincanopy.operators.trees import district_key
 
 MICROS = 1_000_000
 
+# What two rows of a double submission have in common.
+LIKE = ("tree_id", "uuid", "amount")
+
 # Waterings of one tree that are checked in one task; those of busier trees are split.
 WATERINGS_PER_PART = 100_000
 
@@ -43,38 +46,41 @@ def duplicate_waterings(waterings: DataFrame, gap_seconds: float = 10.0) -> Data
     """Double submissions: the previous row of the same tree, user and amount
     at most ``gap_seconds`` earlier, in (timestamp, id) order.
 
+    Returns ``id, repeat_of, gap_seconds``.
+    """
+    narrow = waterings.where(_comparable()).select("id", *LIKE, "timestamp")
+    return mark_doubles(narrow, gap_seconds).where(F.col("repeat_of").isNotNull()).select("id", "repeat_of", "gap_seconds")
+
+
+def _comparable() -> Column:
+    return F.col("tree_id").isNotNull() & F.col("uuid").isNotNull() & F.col("amount").isNotNull()
+
+
+def mark_doubles(waterings: DataFrame, gap_seconds: float = 10.0) -> DataFrame:
+    """Every row with ``repeat_of, gap_seconds``, which are NULL unless it is a double submission.
+
     Rows are windowed per (tree, user, amount, hour), so even one account
     flooding one tree is spread over many tasks.  A row in the last
     ``gap_seconds`` of its hour is also carried into the next hour's
     partition, so the first row of an hour still sees a predecessor close
-    enough to matter; one shuffle and one window pass, no join.  Returns
-    ``id, repeat_of, gap_seconds``.
+    enough to matter; one shuffle and one window pass, no join.
     """
-    keys = ["tree_id", "uuid", "amount"]
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     # Hours since 1970 on the zoneless clock: no session time zone is involved.
     hour = F.floor(epoch_micros("timestamp") / F.lit(3_600 * MICROS))
-    base = waterings.where(
-        F.col("tree_id").isNotNull() & F.col("uuid").isNotNull() & F.col("amount").isNotNull()
-    ).select("id", *keys, "timestamp", hour.alias("_h"))
+    base = waterings.select("*", hour.alias("_h"), F.lit(False).alias("_carry"))
     next_hour = F.col("_h") + 1
     tail_start = F.timestamp_add(
         "MICROSECOND", next_hour * F.lit(3_600 * MICROS) - F.lit(int(gap_seconds * MICROS)), epoch
     )
-    carried = base.where(F.col("timestamp") >= tail_start).select(
-        "id", *keys, "timestamp", next_hour.alias("_h"), F.lit(True).alias("_carry")
-    )
-    both = base.withColumn("_carry", F.lit(False)).unionByName(carried)
-    w = Window.partitionBy(*keys, "_h").orderBy("timestamp", "id")
-    win = both.select(
-        "id", "timestamp", "_carry",
-        F.lag("id").over(w).alias("_pid"),
-        F.lag("timestamp").over(w).alias("_pts"),
-    ).where(~F.col("_carry") & F.col("_pid").isNotNull())
+    carried = base.where(_comparable() & (F.col("timestamp") >= tail_start)).withColumns({"_h": next_hour, "_carry": F.lit(True)})
+    w = Window.partitionBy(*LIKE, "_h").orderBy("timestamp", "id")
+    win = base.unionByName(carried).select(
+        *waterings.columns, "_carry", F.lag("id").over(w).alias("_pid"), F.lag("timestamp").over(w).alias("_pts")
+    ).where(~F.col("_carry"))
     gap = (epoch_micros("timestamp") - epoch_micros("_pts")) / F.lit(float(MICROS))
-    return win.select("id", F.col("_pid").alias("repeat_of"), gap.alias("gap_seconds")).where(
-        F.col("gap_seconds") <= gap_seconds
-    )
+    double = _comparable() & (gap <= gap_seconds)
+    return win.select(*waterings.columns, F.when(double, F.col("_pid")).alias("repeat_of"), F.when(double, gap).alias("gap_seconds"))
 
 
 def checked_trees(waterings: DataFrame, trees: DataFrame) -> DataFrame:

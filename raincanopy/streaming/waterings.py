@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from raincanopy.operators.waterings import duplicate_waterings
+from raincanopy.operators.waterings import mark_doubles
+from raincanopy.published import read_if_written
 from raincanopy.streaming.log import latest_rows
 
 ROW_SCHEMA = "id bigint, tree_id string, uuid string, amount double, timestamp timestamp_ntz"
@@ -55,29 +56,43 @@ def start_daily_waterings(waterings: DataFrame, folder: str, checkpoint: str, dr
     """Keep litres per tree and day over a stream of watering rows.
 
     The stream holds no state.  Each batch adds its rows to a table kept by
-    day, and counts the days of those trees that it touches anew from that
-    table.  So a row that comes again counts once, however late, and with
-    ``drop_doubles`` a double submission doesn't count, whichever of its rows
-    comes first.  A batch done again after a stop replaces what it wrote.
+    day, without those whose id is there already, and counts the days of the
+    trees that it touches anew from that table.  So a row that comes again
+    counts once, however late, and with ``drop_doubles`` a double submission
+    doesn't count, whichever of its rows comes first.  A batch done again after
+    a stop replaces what it wrote.
     """
     gap = F.expr("INTERVAL 10 SECONDS")
+    key = ["tree_id", "day"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        stored = read_if_written(spark, f"{folder}/waterings", f"{ROW_SCHEMA}, batch_id bigint, day date")
+        earlier = stored.where(F.col("batch_id") < batch_id)
+        first = earlier.isEmpty()
         rows = batch.select("id", "tree_id", "uuid", "amount", "timestamp", F.to_date("timestamp").alias("day"))
+        if not first:
+            rows = rows.join(earlier.select("id"), "id", "left_anti")
         rows.write.mode("overwrite").partitionBy("day").parquet(f"{folder}/waterings/batch_id={batch_id}")
         new = spark.read.schema(f"{ROW_SCHEMA}, day date").parquet(f"{folder}/waterings/batch_id={batch_id}")
-        # A row can make one shortly after midnight a double submission.
-        days = F.array_distinct(F.array("day", F.to_date(F.col("timestamp") + gap)))
-        touched = new.select("tree_id", F.explode(days).alias("day")).distinct()
-        touched.write.mode("overwrite").parquet(f"{folder}/touched/batch_id={batch_id}")
-        touched = spark.read.schema("tree_id string, day date").parquet(f"{folder}/touched/batch_id={batch_id}")
-        around = touched.select("tree_id", F.explode(F.array("day", F.date_sub("day", 1))).alias("day")).distinct()
-        known = spark.read.schema(f"{ROW_SCHEMA}, batch_id bigint, day date").parquet(f"{folder}/waterings").where(F.col("batch_id") <= batch_id)
-        known = known.join(around, ["tree_id", "day"], "left_semi").dropDuplicates(["id"]).drop("batch_id")
+        if new.isEmpty():
+            return
+        if first:
+            # Only ids are shuffled to see whether any comes twice; mostly none does.
+            twice = not new.groupBy("id").count().where("count > 1").isEmpty()
+            known = new.dropDuplicates(["id"]) if twice else new
+        else:
+            # A row can make one shortly after midnight a double submission.
+            days = F.array_distinct(F.array("day", F.to_date(F.col("timestamp") + gap)))
+            touched = new.select("tree_id", F.explode(days).alias("day")).distinct()
+            touched.write.mode("overwrite").parquet(f"{folder}/touched/batch_id={batch_id}")
+            touched = spark.read.schema("tree_id string, day date").parquet(f"{folder}/touched/batch_id={batch_id}")
+            around = touched.select("tree_id", F.explode(F.array("day", F.date_sub("day", 1))).alias("day")).distinct()
+            known = earlier.drop("batch_id").unionByName(new).join(around, key, "left_semi").dropDuplicates(["id"])
         if drop_doubles:
-            known = known.join(duplicate_waterings(known).select("id"), "id", "left_anti")
-        totals = touched.join(known, ["tree_id", "day"], "left").groupBy("tree_id", "day").agg(
+            known = mark_doubles(known).where(F.col("repeat_of").isNull())
+        counted = known if first else touched.join(known, key, "left")
+        totals = counted.groupBy(*key).agg(
             F.count("id").alias("n_waterings"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("liters"), F.max("timestamp").alias("last_at")
         )
         totals.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{folder}/batches/batch_id={batch_id}")

@@ -48,6 +48,20 @@ def test_any_order_and_repeats(spark, scratch, seed):
             assert {tuple(row) for row in daily_waterings_state(spark, f"{scratch}/totals").collect()} == _expected(seen)
 
 
+def test_rows_that_come_again_are_not_stored_again(spark, scratch):
+    """A late repeat changes nothing, so it costs no second copy and no new count."""
+    noon = dt.datetime(2024, 1, 10, 12)
+    rows = [(n, "ab"[n % 2], "u", float(n), noon + dt.timedelta(hours=n)) for n in range(20)]
+    for stamp, batch in enumerate([rows + rows[:3], rows[5:15]], 1):
+        folder = f"{scratch}/source/{stamp}"
+        spark.createDataFrame(batch, SCHEMA).coalesce(1).write.parquet(folder)
+        stream = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/source/*")
+        start_daily_waterings(stream, f"{scratch}/totals", f"{scratch}/checkpoint").awaitTermination()
+        assert {tuple(row) for row in daily_waterings_state(spark, f"{scratch}/totals").collect()} == _expected(rows)
+        assert spark.read.schema(SCHEMA).parquet(f"{scratch}/totals/waterings").count() == 23
+    assert not os.path.exists(f"{scratch}/totals/batches/batch_id=1")
+
+
 def test_overlay_adds_what_came_after_the_layer(spark, data_root):
     path = f"{data_root}/sf0.01"
     published = {row.id: row.total_water_sum_liters for row in layer.build_layer(spark, path).collect()}
